@@ -30,12 +30,15 @@ def months_between(earlier: str, later: str) -> str:
 
 def birth_year(text: str) -> str:
     """The year of a DD.MM.YYYY text. Day and month are ignored, since clerks often swap them."""
-    return rf"IF(substr({text}, 7) RLIKE r'\A(19|20)[0-9][0-9]\z', try_cast(substr({text}, 7) AS INT), NULL)"
+    year = f"substr({text}, 7)"
+    number = f"try_cast({year} AS INT)"
+    return f"IF({number} BETWEEN 1900 AND 2099 AND octet_length({year}) = 4, {number}, NULL)"
 
 
 def small_number(text: str) -> str:
     """One or two ASCII digits as an integer; null for anything else, such as the placeholder ``**``."""
-    return rf"IF({text} RLIKE r'\A[0-9][0-9]?\z', try_cast({text} AS INT), NULL)"
+    digits = f"ascii({text}) BETWEEN 48 AND 57 AND ascii(substr({text}, -1)) BETWEEN 48 AND 57"
+    return f"IF(octet_length({text}) <= 2 AND {digits}, try_cast({text} AS INT), NULL)"
 
 
 def full_year(short_year: str) -> str:

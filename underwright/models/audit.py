@@ -25,15 +25,16 @@ def release_audit(versions: DataFrame, trees: DataFrame) -> DataFrame:
     parsed = with_columns(
         versions.join(tree_counts, "model_version", "left"),
         n_trees="coalesce(n_trees, 0)",
-        metrics=f"{strict_json('metrics_json', dict.fromkeys(_FIGURES, 'VARIANT'))}.value",
-        dtypes=f"{strict_json('schema_json', {'dtypes': 'MAP<STRING, STRING>'})}.value.dtypes",
+        metrics=strict_json("metrics_json", dict.fromkeys(_FIGURES, "VARIANT")),
+        inputs=strict_json("schema_json", {"dtypes": "MAP<STRING, STRING>"}),
         numbers=r"CAST(split(model_version, r'\.') AS ARRAY<DECIMAL(38, 0)>)",
     )
     good_enough = f"auc >= {literal(MIN_AUC)} AND gini >= {literal(MIN_GINI)} AND psi >= 0 AND psi < {literal(DRIFT_PSI)}"
+    figures = {name: f"IF(metrics.lossy, NULL, {json_number(f'metrics.value.{name}')})" for name in _FIGURES}
     checked = with_columns(
-        with_columns(parsed, **{name: json_number(f"metrics.{name}") for name in _FIGURES}),
+        with_columns(parsed, **figures),
         files_ok=_has_all(REQUIRED_FILES, "files"),
-        schema_ok=_has_all(MODEL_FEATURES, "map_keys(dtypes)"),
+        schema_ok=_has_all(MODEL_FEATURES, "IF(inputs.lossy, NULL, map_keys(inputs.value.dtypes))"),
         metrics_ok=f"coalesce({good_enough}, false)",
     )
     return checked.selectExpr(

@@ -41,7 +41,7 @@ def check_version(version: str) -> str:
 
 def _json_field(text: str | None, name: str, kind: type | tuple[type, ...], default: Any) -> Any:
     try:
-        value = json.loads(text)[name]
+        value = json.loads(text, parse_constant=str)[name]
     except (TypeError, ValueError, KeyError):
         return default
     return value if isinstance(value, kind) and not isinstance(value, bool) else default

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from underwright.functions.criteria import (
@@ -115,16 +115,17 @@ def convergence_curves(tables: DataFrame, generation: str = "gen_demande") -> Da
     return labelled.groupBy("criterion", "h").pivot("month", sorted(row.month for row in months)).agg(F.max("risk_rate"))
 
 
+def _on_full_grid(counts: DataFrame, criteria: Sequence[str], max_horizon: int) -> GroupedData:
+    """``default_counts`` grouped by horizon and criterion, every pair of which is present even if no row is."""
+    zeros = [(h, name, 0, 0) for h in range(1, max_horizon + 1) for name in criteria]
+    grid = local_table(counts.sparkSession, zeros, "h int, criterion string, n_total bigint, n_bad bigint")
+    return counts.unionByName(grid, allowMissingColumns=True).groupBy("h", "criterion")
+
+
 def arrears_mix(df: DataFrame, criteria: Sequence[str], max_horizon: int = MAX_HORIZON) -> DataFrame:
-    """Each criterion's percentage of all defaults at each horizon. The grid is complete even without rows."""
-    grid = [(h, name, 0) for h in range(1, max_horizon + 1) for name in criteria]
-    counts = (
-        default_counts(df, [], criteria, max_horizon)
-        .select("h", "criterion", "n_bad")
-        .union(local_table(df.sparkSession, grid, "h int, criterion string, n_bad bigint"))
-        .groupBy("h", "criterion")
-        .agg(*named(n_bad="sum(n_bad)"))
-    )
+    """Each criterion's percentage of all defaults at each horizon."""
+    grid = _on_full_grid(default_counts(df, [], criteria, max_horizon), criteria, max_horizon)
+    counts = grid.agg(*named(n_bad="sum(n_bad)"))
     return with_columns(counts, pct=f"try_divide(100D * n_bad, sum(n_bad) {window(['h'])})")
 
 
@@ -138,23 +139,21 @@ def compare_criteria(
     """Rank every criterion and horizon by how closely its flag agrees with the base flag."""
     require_columns(df, event_columns(base_criterion))
     flagged = with_columns(df, meets_base=in_default(base_criterion, base_horizon))
-    overlaps = (
-        default_counts(flagged, ["meets_base"], criteria, max_horizon)
-        .groupBy(*named(criterion="concat('H', h, '_', criterion)"))
-        .agg(
-            *named(
-                n_effective="sum(n_total)",
-                n_base="sum(IF(meets_base, n_total, 0))",
-                n_var="sum(n_bad)",
-                n_both="sum(IF(meets_base, n_bad, 0))",
-            )
+    grid = _on_full_grid(default_counts(flagged, ["meets_base"], criteria, max_horizon), criteria, max_horizon)
+    counts = grid.agg(
+        *named(
+            n_effective="sum(n_total)",
+            n_base="sum(IF(meets_base, n_total, 0))",
+            n_var="sum(n_bad)",
+            n_both="sum(IF(meets_base, n_bad, 0))",
         )
-        .where(f"criterion <> {literal(flag_name(base_criterion, base_horizon))}")
     )
+    flags = with_columns(counts, criterion="concat('H', h, '_', criterion)").drop("h")
+    overlaps = flags.where(f"criterion <> {literal(flag_name(base_criterion, base_horizon))}")
     agreement = with_columns(
         overlaps,
-        rate_base="n_base / n_effective",
-        rate_var="n_var / n_effective",
+        rate_base="try_divide(n_base, n_effective)",
+        rate_var="try_divide(n_var, n_effective)",
         p_var_given_base="try_divide(n_both, n_base)",
         p_base_given_var="try_divide(n_both, n_var)",
         jaccard="try_divide(n_both, n_base + n_var - n_both)",

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, NumericType
 
 from underwright.domain import TARGET
 from underwright.functions.numbers import band_number, present, ratio
-from underwright.functions.sql import literal, named, quoted, with_columns
+from underwright.functions.sql import named, quoted, with_columns
 from underwright.functions.statistics import gini, weight_of_evidence
 from underwright.operators.binning import DECILES, assign_bins, band_edges, quantile_cuts
 from underwright.operators.checks import columns_of_type, enforce
@@ -63,7 +63,8 @@ def modality_counts(
 
 def with_risk_measures(counts: DataFrame) -> DataFrame:
     """Add shares, risk and reject rates, odds, weight of evidence and information value to ``modality_counts``."""
-    totals = with_variable_totals(counts, _rows="sum(nb_applicants)", _good="sum(nb_good)", _bad="sum(nb_bad)")
+    stored = materialize(counts)
+    totals = with_variable_totals(stored, _rows="sum(nb_applicants)", _good="sum(nb_good)", _bad="sum(nb_bad)")
     measures = with_columns(
         totals,
         freq_good="try_divide(nb_good, _good)",
@@ -187,7 +188,8 @@ def variable_power(df: DataFrame, numbers: Sequence[str], categories: Sequence[s
     )
     tally = by_value.selectExpr("variable", "value AS score", "nb_good AS n_good", "nb_bad AS n_bad")
     ranking = area_under_curve(tally, ["variable"]).selectExpr("variable", f"abs({gini('auc')}) AS gini")
-    listed = df.sparkSession.sql(f"SELECT explode({literal([*numbers, *categories])}) AS variable, 0L AS n_present")
+    unmeasured = [(name, 0) for name in [*numbers, *categories]]
+    listed = local_table(df.sparkSession, unmeasured, "variable string, n_present bigint")
     power = (
         listed.unionByName(information, allowMissingColumns=True)
         .unionByName(ranking, allowMissingColumns=True)

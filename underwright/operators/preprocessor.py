@@ -16,6 +16,7 @@ from underwright.operators.encoding import OneHotEncoding, level_table
 from underwright.operators.joins import hot_keys, lookup_join
 from underwright.operators.outliers import Quartiles, clip_outliers, fit_quartiles, outliers_to_median
 from underwright.operators.population import apply_exclusions
+from underwright.session import side_by_side
 from underwright.sources import files
 from underwright.sources.tables import local_table, materialize
 
@@ -29,9 +30,12 @@ def prepare_once(
     df: DataFrame, numbers: Sequence[str] = NUMERIC_FEATURES, categories: Sequence[str] = CATEGORIES
 ) -> DataFrame:
     """Prepare a table by its own statistics, keeping no state and every row. Outliers become the median."""
-    cleaned = MODEL_POLICY.fit(df).apply(df)
-    trimmed = outliers_to_median(cleaned, fit_quartiles(cleaned, numbers))
-    encoding = OneHotEncoding.fit(df, categories)
+
+    def trim_numbers() -> DataFrame:
+        cleaned = MODEL_POLICY.fit(df).apply(df)
+        return outliers_to_median(cleaned, fit_quartiles(cleaned, numbers))
+
+    trimmed, encoding = side_by_side(df.sparkSession, trim_numbers, lambda: OneHotEncoding.fit(df, categories))
     return encoding.encode(encoding.group(trimmed)).drop(*categories)
 
 
@@ -54,10 +58,17 @@ class Preprocessor:
         policy: CleaningPolicy = MODEL_POLICY,
     ) -> Preprocessor:
         """Learn medians from all rows, and then bounds and levels from the eligible ones."""
-        cleaner = policy.fit(df)
-        eligible = apply_exclusions(cleaner.apply(df))
-        levels = materialize(level_table(eligible, categories, rare_share).select("variable", "value", "encoded_as"))
-        return cls(cleaner, fit_quartiles(eligible, numbers), OneHotEncoding.of_levels(levels, categories), levels)
+
+        def fit_numbers() -> tuple[Cleaner, dict[str, Quartiles]]:
+            cleaner = policy.fit(df)
+            return cleaner, fit_quartiles(apply_exclusions(cleaner.apply(df)), numbers)
+
+        def fit_categories() -> tuple[OneHotEncoding, DataFrame]:
+            levels = materialize(level_table(apply_exclusions(df), categories, rare_share).drop("n", "is_rare"))
+            return OneHotEncoding.of_levels(levels, categories), levels
+
+        of_numbers, of_categories = side_by_side(df.sparkSession, fit_numbers, fit_categories)
+        return cls(*of_numbers, *of_categories)
 
     def transform(self, df: DataFrame, own_medians: bool = True, exclusions: bool = True) -> DataFrame:
         """Clean, keep the eligible rows, clip the numbers and replace the categories with indicators.

@@ -61,10 +61,12 @@ class OrderStatistics:
     """
 
     def __init__(self, values: DataFrame, weight: str | None = None):
-        self._values = with_columns(values.where("value IS NOT NULL"), magnitude=magnitude("value", _FIRST_PASS_BITS))
+        # One well-mixed long per variable and magnitude is much cheaper to group and join on than the two of them.
+        bucket = f"xxhash64(variable, {magnitude('value', _FIRST_PASS_BITS)})"
+        self._values = with_columns(values.where("value IS NOT NULL"), bucket=bucket)
         self._size = f"sum({weight})" if weight else "count(*)"
         self._ranges: dict[str, pd.DataFrame] = {}
-        self._keep(self._tally(self._values, ["variable", "magnitude"]))
+        self._keep(self._tally(self._values, ["variable", "bucket"]))
 
     @classmethod
     def of_columns(cls, df: DataFrame, columns: Sequence[str]) -> OrderStatistics:
@@ -124,7 +126,7 @@ class OrderStatistics:
 
     def _tally(self, values: DataFrame, keys: Sequence[str]) -> pd.DataFrame:
         ranges = values.groupBy(*keys).agg(*named(low="min(value)", high="max(value)", size=self._size))
-        return ranges.select("variable", "magnitude", "low", "high", "size").toArrow().to_pandas()
+        return ranges.select("variable", "bucket", "low", "high", "size").toArrow().to_pandas()
 
     def _keep(self, ranges: pd.DataFrame) -> None:
         for variable, own in ranges.groupby("variable"):
@@ -138,12 +140,12 @@ class OrderStatistics:
         parts = max(_MIN_PARTS, _RANGES_PER_PASS // len(coarse))
         targets = local_table(
             self._values.sparkSession,
-            coarse[["variable", "magnitude", "low", "high", "size"]].itertuples(index=False),
-            "variable string, magnitude double, _low double, _high double, _size bigint",
+            coarse[["bucket", "low", "high", "size"]].itertuples(index=False),
+            "bucket bigint, _low double, _high double, _size bigint",
         )
-        inside = self._values.join(F.broadcast(targets), ["variable", "magnitude"]).where("value BETWEEN _low AND _high")
+        inside = self._values.join(F.broadcast(targets), "bucket").where("value BETWEEN _low AND _high")
         part = f"IF(_size <= {parts}, value, rint((value - _low) / (_high - _low) * {parts}))"
-        finer = self._tally(with_columns(inside, _part=part), ["variable", "magnitude", "_low", "_part"])
+        finer = self._tally(with_columns(inside, _part=part), ["variable", "bucket", "_low", "_part"])
         self._keep(pd.concat([*(ranges for ranges in others if len(ranges)), finer]))
 
 

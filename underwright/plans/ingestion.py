@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from underwright.domain import DOSSIER_KEY
 from underwright.functions.sql import with_columns
 from underwright.operators import dossiers
+from underwright.session import side_by_side
 from underwright.sources.extracts import OK, faulty_headers, parse_lines
 from underwright.sources.schemas import EXTRACT_FIELDS
 from underwright.sources.snapshots import SnapshotTable
-from underwright.sources.tables import Output, materialize, read_declared, read_table
+from underwright.sources.tables import Output, materialize, read_declared, read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +29,16 @@ def load_csv_extracts(spark: SparkSession, data_dir: str, *, output: str | None
     """
     out = Output(spark, output, "load_csv_extracts")
     lines = read_declared(spark, data_dir, "extract_lines")
-    if not out.table("faulty_headers", faulty_headers(lines)).isEmpty():
-        log.warning("some headers lack required columns, see %s", out.path("faulty_headers"))
-
-    parsed = materialize(parse_lines(lines))
-    out.append_new("records", parsed.where(f"status = '{OK}'").drop("line", "status"), _LINE)
-    out.append_new("quarantine", parsed.where(f"status <> '{OK}'").select("line_id", *_LINE, "status", "line"), _LINE)
+    parsed = materialize(parse_lines(spread(lines)))
+    usable, broken = parsed.where(f"status = '{OK}'"), parsed.where(f"status <> '{OK}'")
+    faulty, *_ = side_by_side(
+        spark,
+        lambda: out.table("faulty_headers", faulty_headers(lines)).count(),
+        lambda: out.append_new("records", usable.drop("line", "status"), _LINE),
+        lambda: out.append_new("quarantine", broken.select("line_id", *_LINE, "status", "line"), _LINE),
+    )
+    if faulty:
+        log.warning("%d headers lack required columns, see %s", faulty, out.path("faulty_headers"))
     return parsed.selectExpr("line_id", "status", *EXTRACT_FIELDS)
 
 
@@ -52,7 +57,7 @@ def merge_extracts(spark: SparkSession, data_dir: str, *, output: str | None = N
         stored = with_columns(dossiers.records_of_applications(applications), in_applications="true")
         out.table("quarantined_applications", applications.where(f"NOT {dossiers.HAS_KEY}"))
 
-    parsed = materialize(parse_lines(read_declared(spark, data_dir, "extract_lines")))
+    parsed = materialize(parse_lines(spread(read_declared(spark, data_dir, "extract_lines"))))
     out.append_new("quarantined_lines", dossiers.unusable_lines(parsed), _LINE)
     delivered = with_columns(dossiers.records_of_lines(parsed), in_applications="false")
     merged = table.publish(dossiers.latest_records(stored.unionByName(delivered), in_applications="max(in_applications)"))

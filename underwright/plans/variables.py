@@ -59,7 +59,7 @@ def marginal_numeric(
 def marginal_banded(spark: SparkSession, data_dir: str, *, bands: marginal.Bands = QUANTILE_BANDS) -> DataFrame:
     """Give the full marginal table of banded variables, to see how much information and Gini a banding keeps."""
     counts = marginal.band_counts(read_table(spark, data_dir, "staged_features"), bands)
-    table = marginal.with_risk_measures(marginal.with_gini(counts))
+    table = marginal.with_gini(marginal.with_risk_measures(counts))
     return table.drop("value_no", "reject_rate").withColumnRenamed("modality", "band_no")
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +16,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_RUNTIME_SETTINGS = {
+    # The JVM never compiles a longer method, and a wide projection that it interprets is three times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams remember request ids for good, since a copy may come any time, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _SETTINGS = {
+    **_RUNTIME_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,12 +35,34 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_tuning = threading.Lock()
+_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def start_session(name: str = "underwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. The jobs also run on any other session."""
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Fill in the preferred runtime settings that the session leaves open, until the last thread leaves the block."""
+    with _tuning:
+        borrowed = [key for key in _RUNTIME_SETTINGS if _users[spark, key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            _users[spark, key] += 1
+            spark.conf.set(key, _RUNTIME_SETTINGS[key])
+    try:
+        yield
+    finally:
+        with _tuning:
+            for key in borrowed:
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    del _users[spark, key]
+                    spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

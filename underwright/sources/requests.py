@@ -18,6 +18,13 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def _cells(features: Sequence[str], kind: str) -> str:
+    """The body as ``struct(rows, lossy)``, with a list of values per record; null rows unless it is a list of objects."""
+    rows = f"transform(j.value, r -> array({', '.join(f'r.{quoted(name)}' for name in features)}))"
+    cells = f"named_struct('rows', IF(forall(j.value, r -> r IS NOT NULL), {rows}, NULL), 'lossy', j.lossy)"
+    return f"transform(array({strict_json('body', dict.fromkeys(features, kind), array=True)}), j -> {cells})[0]"
+
+
 def parse_requests(
     requests: DataFrame,
     features: Sequence[str] = MODEL_FEATURES,
@@ -30,37 +37,41 @@ def parse_requests(
     A feature is missing when no record names it or, with ``complete_records``, when any record does not.
     Values must be numbers or null; ``decimal_text`` also admits plain decimals in quotes.
     """
-    # A cell is SQL null where a record lacks the key, and JSON null where the key has no value.
-    cells = f"transform(_json.value, r -> array({', '.join(f'r.{quoted(name)}' for name in features)}))"
-    only_objects = "forall(_json.value, r -> r IS NOT NULL) AND (NOT _json.lossy OR json_array_length(body) >= 0)"
-    is_absent = f"{'exists' if complete_records else 'forall'}(_cells, r -> r[i] IS NULL)"
-    unconverted = "filter(_cells, (r, n) -> _values[n][i] IS NULL AND r[i] IS NOT NULL AND NOT is_variant_null(r[i]))"
+    some_or_all = "forall" if complete_records else "exists"
+    parsed = with_columns(requests, _numbers=_cells(features, "DOUBLE"))
+
+    # Read as doubles, an absent key, a null and a wrong type look alike. Only the few bodies where that matters are
+    # read a second time, as variants, in which an absent key is SQL null and a null is JSON null.
+    is_plain = f"NOT _numbers.lossy AND {some_or_all}(_numbers.rows, r -> forall(r, v -> v IS NOT NULL))"
+    parsed = with_columns(parsed, _raw=f"IF({is_plain}, NULL, {_cells(features, 'VARIANT')})")
+    converted = f"transform(_raw.rows, r -> transform(r, v -> {json_number('v', decimal_text)}))"
+    parsed = with_columns(parsed, _values=f"IF(_numbers.lossy, {converted}, _numbers.rows)")
+
+    names = literal(list(features))
+    unconverted = "_values[n][i] IS NULL AND r[i] IS NOT NULL AND NOT is_variant_null(r[i])"
+    parsed = with_columns(
+        parsed,
+        _absent=f"filter({names}, (f, i) -> NOT {some_or_all}(_raw.rows, r -> r[i] IS NOT NULL))",
+        _bad=f"filter({names}, (f, i) -> _numbers.lossy AND size(filter(_raw.rows, (r, n) -> {unconverted})) > 0)",
+    )
     status = first_match(
         [
-            ("_cells IS NULL", "'malformed'"),
-            ("size(_cells) = 0", "'empty'"),
-            ("_json.lossy", "'bad_value'"),
+            ("_values IS NULL", "'malformed'"),
+            ("size(_values) = 0", "'empty'"),
+            ("_raw.lossy", "IF(json_array_length(body) IS NULL, 'malformed', 'bad_value')"),
             ("size(_absent) > 0", "'missing_features'"),
             ("size(_bad) > 0", "'bad_value'"),
         ],
         otherwise=literal(OK),
     )
-
-    parsed = with_columns(requests, _json=strict_json("body", dict.fromkeys(features, "VARIANT"), array=True))
-    parsed = with_columns(parsed, _cells=f"IF({only_objects}, {cells}, NULL)")
-    parsed = with_columns(parsed, _values=f"transform(_cells, r -> transform(r, v -> {json_number('v', decimal_text)}))")
-    parsed = with_columns(
-        parsed,
-        _absent=f"sort_array(filter({literal(list(features))}, (f, i) -> {is_absent}))",
-        _bad=f"sort_array(filter({literal(list(features))}, (f, i) -> size({unconverted}) > 0))",
-    )
+    at_fault = "CASE status WHEN 'missing_features' THEN _absent WHEN 'bad_value' THEN _bad END"
     # Exploding a one-element array keeps a later filter on the status from parsing the body all over again.
     return parsed.selectExpr("*", f"explode(array({status})) AS status").select(
         *(name for name in requests.columns if name != "body"),
         "status",
         *named(
             n_records="array_size(_values)",
-            faulty_features="CASE status WHEN 'missing_features' THEN _absent WHEN 'bad_value' THEN _bad END",
+            faulty_features=f"sort_array({at_fault})",
             records=f"IF(status = '{OK}', _values, NULL)",
             body=f"IF(status = '{OK}', NULL, body)",
         ),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from underwright.sources import files
+from underwright.sources.tables import write_table
 
 _MARKER = "_COMPLETE"
 
@@ -45,6 +46,6 @@ class SnapshotTable:
     def publish(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Write the next snapshot, or the one of that number, and put it in force."""
         number = self.latest_number() + 1 if number is None else number
-        df.write.mode("overwrite").parquet(self._path(number))
+        write_table(df, self._path(number), "overwrite")
         files.write_text(self._spark, f"{self._path(number)}/{_MARKER}", "")
         return self.read(df.schema, number)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from underwright.errors import DataError
 from underwright.functions.sql import named, quoted
-from underwright.session import shared_folder
+from underwright.session import shared_folder, tuned
 from underwright.sources import files
 from underwright.sources.schemas import TABLE_FIELDS, ddl
 
@@ -79,10 +79,17 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), **options: str) -> None:
+    # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
+    arranged = df.hint("rebalance", *partition_by) if partition_by else df
+    with tuned(df.sparkSession):
+        arranged.write.options(**options).mode(mode).partitionBy(*partition_by).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, so that several passes can read it and survive lost executors."""
     path = files.scratch_folder(df.sparkSession)
-    df.write.mode("append").parquet(path)
+    write_table(df, path, "append")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -104,16 +111,14 @@ class Output:
         self, name: str, df: DataFrame, partition_by: Sequence[str] = (), keep_other_partitions: bool = False
     ) -> DataFrame:
         """Write one of the job's tables in place of an earlier run's, and return it as stored."""
-        # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
-        arranged = df.hint("rebalance", *partition_by) if partition_by else df
-        writer = arranged.write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        writer.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        replaced = "dynamic" if keep_other_partitions else "static"
+        write_table(df, self.path(name), "overwrite", partition_by, partitionOverwriteMode=replaced)
         return self.read(name, df.schema.toDDL())
 
     def append_new(self, name: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the rows whose key the table does not hold yet, so that a repeated or resumed load adds no copies."""
         new_rows = df.join(self.read(name, df.schema.toDDL()).select(*key), list(key), "left_anti")
-        new_rows.select(*map(quoted, df.columns)).write.mode("append").parquet(self.path(name))
+        write_table(new_rows.selectExpr(*map(quoted, df.columns)), self.path(name), "append")
         return self.read(name, df.schema.toDDL())
 
     def read(self, name: str, schema: str) -> DataFrame:

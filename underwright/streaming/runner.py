@@ -8,17 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from underwright.session import tuned
 from underwright.sources.schemas import TABLE_FIELDS, ddl
 from underwright.sources.snapshots import SnapshotTable
-from underwright.sources.tables import Output, local_table
-
-# Request ids are remembered for good, since a copy may come any time, so state lives on disk and not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from underwright.sources.tables import Output, local_table, write_table
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,23 +23,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, for as long as it takes to start a stream."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def run(writer: DataStreamWriter, out: Output, follow: bool = False) -> None:
     """Run a stream from its checkpoint in the output folder: until it has caught up or, to ``follow``, until stopped."""
     writer = writer.option("checkpointLocation", out.path("checkpoint"))
-    with _state_on_disk(out.spark):
+    with tuned(out.spark):
         query = (writer if follow else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
@@ -56,7 +36,7 @@ def run(writer: DataStreamWriter, out: Output, follow: bool = False) -> None:
 
 def write_batch(out: Output, name: str, batch: DataFrame, batch_id: int) -> None:
     """Write a batch as its own partition of a table. A batch that is replayed after a failure replaces itself."""
-    batch.write.mode("overwrite").parquet(f"{out.path(name)}/batch_id={batch_id}")
+    write_table(batch, f"{out.path(name)}/batch_id={batch_id}", "overwrite")
 
 
 @contextmanager
