@@ -1,4 +1,4 @@
-"""Running a job's SQL statement on DuckDB, and comparing tables regardless of row order."""
+"""Independent answers to hold the jobs against, and a comparison of tables that ignores row order."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 
@@ -21,6 +22,11 @@ def run_sql(statement: str, data_dir: str | Path) -> tuple[list[str], list[tuple
         return [column[0] for column in result.description], result.fetchall()
 
 
+def pairwise_auc(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The AUC by its definition: every good row against every bad one."""
+    return float(np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
+
+
 def _sort_key(row: Sequence[Any]) -> tuple:
     exact = [str(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]

@@ -79,7 +79,7 @@ def csv_line(**fields: Any) -> str:
     return ",".join(str(values.get(name, "")) for name in EXTRACT_FIELDS)
 
 
-def delivery(file_name: str, extracted_on: date, first_id: int, lines: list[str], header: str | None = None) -> pa.Table:
+def delivery(file_name: str, extracted_on: date, first_id: int, lines: list[str], header: str = "") -> pa.Table:
     """One delivered file as rows of ``extract_lines``."""
     texts = [header or ",".join(EXTRACT_FIELDS).upper(), *lines]
     common = {"file_name": file_name, "extracted_on": extracted_on, "delivered_at": datetime(2018, 1, 1)}
@@ -93,7 +93,7 @@ def record(*without: str, **changes: Any) -> str:
 
 
 def roughen(source: Path, target: Path) -> None:
-    """Copy a data folder with nulls and NaNs added, hot values, extra copies, and its rows shuffled over three files."""
+    """Copy a data folder with nulls and NaNs added, hot values, extra copies, and rows shuffled over three files."""
     random = np.random.default_rng(7)
     copy_tables(source, target, MODEL_TABLES)
     for name, (holed, hot) in _ROUGHENING.items():

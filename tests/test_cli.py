@@ -78,7 +78,8 @@ def test_a_drift_rerun_replaces_only_its_months(spark, tiny_data, tmp_path):
     def report(name, months):
         copy_tables(tiny_data, tmp_path / name, [*MODEL_TABLES, "model_rows"])
         requests = [
-            {"request_id": i, "sent_at": datetime(2017, month, 9), "body": f"[{record()}]"} for i, month in enumerate(months)
+            {"request_id": i, "sent_at": datetime(2017, month, 9), "body": f"[{record()}]"}
+            for i, month in enumerate(months)
         ]
         add_file(tmp_path / name, "score_requests", arrow_table("score_requests", requests))
         drift = production_drift_report(spark, str(tmp_path / name), output=str(tmp_path / "out"))
@@ -89,7 +90,8 @@ def test_a_drift_rerun_replaces_only_its_months(spark, tiny_data, tmp_path):
 
 
 def test_a_callers_settings_are_kept_and_restored(spark):
-    own, limit, provider = spark.newSession(), "spark.sql.codegen.hugeMethodLimit", "spark.sql.streaming.stateStore.providerClass"
+    limit, provider = "spark.sql.codegen.hugeMethodLimit", "spark.sql.streaming.stateStore.providerClass"
+    own = spark.newSession()
     own.conf.unset(limit)
     own.conf.set(provider, "chosen.by.the.Caller")
 

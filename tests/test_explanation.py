@@ -6,8 +6,8 @@ from math import inf, isnan, nan
 import numpy as np
 import pytest
 
+from tests.comparison import pairwise_auc
 from tests.tables import columns, read_arrow
-from tests.test_metrics import pairwise_auc
 from underwright.domain import MODEL_FEATURES
 from underwright.errors import DataError
 from underwright.models import trees as trees_module
@@ -98,7 +98,8 @@ def test_shapley_values_equal_the_average_over_all_orders(spark):
         row, player = matrix[line.id], FEATURES.index(line.feature)
         before = [order[: order.index(player)] for order in orders]
         exact = np.mean([worth(row, (*others, player)) - worth(row, others) for others in before])
-        assert (line.contribution, line.margin, line.base_value) == pytest.approx((exact, walk(model, row), worth(row, ())))
+        assert line.contribution == pytest.approx(exact)
+        assert (line.margin, line.base_value) == pytest.approx((walk(model, row), worth(row, ())))
 
 
 def test_a_model_of_lone_leaves_explains_nothing(spark):

@@ -1,7 +1,6 @@
 """Derived variables, exclusions and time windows."""
 
 import json
-from datetime import date
 from math import inf, nan
 
 import pytest

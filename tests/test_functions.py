@@ -17,7 +17,8 @@ def evaluate(spark, expression, **inputs):
 
 
 def test_literals_survive_the_sql_parser(spark):
-    values = ["it's", "back\\slash", "${spark.app.name}", "é\n", "", 0.1 + 0.2, 5e-324, -inf, 7, date(2016, 2, 29), [1.5]]
+    texts = ["it's", "back\\slash", "${spark.app.name}", "é\n", ""]
+    values = [*texts, 0.1 + 0.2, 5e-324, -inf, 7, date(2016, 2, 29), [1.5]]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
@@ -49,7 +50,8 @@ def test_short_years_pivot_after_23(spark):
 
 
 def test_ratio_of_a_zero_divisor(spark):
-    found = evaluate(spark, numbers.ratio("a", "b"), a=[1.0, -1.0, 1.0, 0.0, 4.0, None], b=[0.0, 0.0, -0.0, 0.0, 2.0, 0.0])
+    numerators, divisors = [1.0, -1.0, 1.0, 0.0, 4.0, None], [0.0, 0.0, -0.0, 0.0, 2.0, 0.0]
+    found = evaluate(spark, numbers.ratio("a", "b"), a=numerators, b=divisors)
     assert found == [inf, -inf, inf, None, 2.0, None]
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.tables import add_file, arrow_table, csv_line, delivery, frame
+from underwright.operators import dossiers
 from underwright.plans.ingestion import load_csv_extracts, merge_extracts
 from underwright.sources.extracts import parse_lines, read_applications
 from underwright.sources.schemas import EXTRACT_FIELDS
@@ -55,7 +56,9 @@ def test_loading_a_file_again_adds_no_rows(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{output}/faulty_headers"), [("b.csv", ["nb_obs"])])
 
 
-def test_a_late_older_extract_never_overwrites_a_newer_one(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [1000, 0])
+def test_a_late_older_extract_never_overwrites_a_newer_one(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(dossiers, "MAX_BROADCAST_KEYS", broadcast_keys)
     key = {"tdprnfoy": 1, "tdprncarte": 1, "tdprndt": 1}
     applications = [
         {"app_id": 900, **key, "tdprncont": 1, "tdprcposa": "ENC", "nb_obs": 5},

@@ -5,7 +5,7 @@ from math import log, nan
 import numpy as np
 import pytest
 
-from tests.comparison import assert_rows, run_sql
+from tests.comparison import assert_rows, pairwise_auc, run_sql
 from tests.tables import columns, read_arrow
 from underwright.errors import DataError
 from underwright.operators import metrics, stability
@@ -15,10 +15,6 @@ from underwright.plans import backtesting, profiling
 from underwright.sources.tables import read_table
 
 
-def pairwise_auc(scores, labels):
-    return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
-
-
 def scored_groups(size):
     random = np.random.default_rng(4)
     labels = (random.random(size) < 0.9).astype(int)

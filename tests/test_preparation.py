@@ -21,7 +21,8 @@ def test_fills_are_the_medians_of_the_corrected_columns(spark):
     random = np.random.default_rng(3)
     values = {f"x{i}": np.where(random.random(12) < 0.2, nan, random.integers(0, 20, 12)) for i in range(18)}
     rules = {
-        name: Plausible(float(i % 9), float(17 - i // 2), marker=(None, 99.0, -99.0)[i % 3]) for i, name in enumerate(values)
+        name: Plausible(float(i % 9), float(17 - i // 2), marker=(None, 99.0, -99.0)[i % 3])
+        for i, name in enumerate(values)
     }
     values["all_out"], rules["all_out"] = np.arange(12.0), Plausible(highest=-1.0)
     df = columns(spark, **values)

@@ -66,7 +66,8 @@ def test_running_totals_cross_slices(spark, many_tasks):
     sliced = cut_in_slices(columns(spark, g=groups, x=order, n=sizes), "x")
     rows = list(zip(groups, order, sizes))
     expected = [
-        (g, x, sum(n for h, y, n in rows if h == g and y <= x), sum(n for h, _, n in rows if h == g)) for g, x, _ in rows
+        (g, x, sum(n for h, y, n in rows if h == g and y <= x), sum(n for h, _, n in rows if h == g))
+        for g, x, _ in rows
     ]
     assert_rows(running_totals(sliced, ["g"], "x", n="n").select("g", "x", "cum_n", "all_n"), expected)
     assert sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] < 90

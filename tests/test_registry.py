@@ -76,12 +76,13 @@ def test_training_stops_on_unfit_input(spark, small_data, tmp_path):
         "two_classes": applications.where("hmin_r3_min IS NULL AND hmin_ctx_min IS NULL"),
         "lacks the columns mclfchab1_p": applications.where("mclfchab1 <> 'P'"),
     }
+    registry = str(tmp_path / "models")
     for number, (message, table) in enumerate(unfit.items()):
         table.write.parquet(str(tmp_path / str(number)))
         with pytest.raises(DataError, match=message):
-            train_and_publish_model(spark, "unused", source=str(tmp_path / str(number)), registry=str(tmp_path / "models"))
+            train_and_publish_model(spark, "unused", source=str(tmp_path / str(number)), registry=registry)
     with pytest.raises(ValueError, match="three dot-separated numbers"):
-        train_and_publish_model(spark, small_data, version="../1.0.0", registry=str(tmp_path / "models"))
+        train_and_publish_model(spark, small_data, version="../1.0.0", registry=registry)
     assert not (tmp_path / "models").exists()
 
 
@@ -97,9 +98,11 @@ def test_scoring_stops_without_a_model(spark, tiny_data, tmp_path):
 def test_the_audit_trusts_only_whole_json(spark, tiny_data):
     # The damaged metrics files are made up for the test.
     whole = '{"auc": 0.7, "gini": 0.3, "psi": 0}'
-    texts = [whole, whole[:-1], whole + "}", f"[{whole}]", whole.replace("0.7", '"0.7"'), whole.replace(": 0}", ": NaN}")]
+    texts = [whole, whole[:-1], whole + "}", f"[{whole}]"]
+    texts += [whole.replace("0.7", '"0.7"'), whole.replace(": 0}", ": NaN}")]
     rows = [(f"1.{i}.0", None, text, ["model"]) for i, text in enumerate(texts)]
-    versions = spark.createDataFrame(rows, "model_version string, schema_json string, metrics_json string, files array<string>")
+    schema = "model_version string, schema_json string, metrics_json string, files array<string>"
+    versions = spark.createDataFrame(rows, schema)
     audit = release_audit(versions, ModelTables(spark, tiny_data).trees()).orderBy("model_version")
     unread = (None, None, False)
     expected = [(0.7, 0.3, True), unread, unread, unread, (None, 0.3, False), unread]

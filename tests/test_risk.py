@@ -78,7 +78,8 @@ def test_marginal_analysis_of_a_number_with_totals(spark):
         ("Infinity", 1, 0.0, 0.0, inf, 0.0, 0.889),
         ("TOTAL", 7, 0.5, 0.143, None, 0.889, None),
     ]
-    assert_rows(table.select("modality", "nb_applicants", "risk_rate", "reject_rate", "odds", "p_gini", "gini"), expected)
+    figures = table.select("modality", "nb_applicants", "risk_rate", "reject_rate", "odds", "p_gini", "gini")
+    assert_rows(figures, expected)
 
 
 def test_weights_count_like_repeated_rows(spark):
@@ -92,7 +93,12 @@ def test_weights_count_like_repeated_rows(spark):
 
 @pytest.mark.parametrize(
     ("target", "weight", "message"),
-    [([0, 2], [1, 1], "bp fails"), ([0.4, None], [1, 1], "bp fails"), ([0, 1], [1, 0], "w fails"), ([0, 1], ["1", "2"], "numeric")],
+    [
+        ([0, 2], [1, 1], "bp fails"),
+        ([0.4, None], [1, 1], "bp fails"),
+        ([0, 1], [1, 0], "w fails"),
+        ([0, 1], ["1", "2"], "numeric"),
+    ],
 )
 def test_unfit_targets_and_weights_are_refused(spark, target, weight, message):
     with pytest.raises(DataError, match=message):
@@ -128,5 +134,6 @@ def test_the_risk_study_writes_every_report_it_lists(spark, tiny_data, tmp_path)
     summary = {row.report: row for row in studies.risk_study_run(spark, tiny_data, output=str(tmp_path)).collect()}
     assert sorted(summary) == sorted(path.name for path in tmp_path.iterdir())
     assert all(row.n_rows > 0 and row.value is not None for row in summary.values())
-    assert_rows(spark.read.parquet(str(tmp_path / "bad_rates")), risk.bad_rate_by_generation(spark, tiny_data).collect())
+    on_its_own = risk.bad_rate_by_generation(spark, tiny_data).collect()
+    assert_rows(spark.read.parquet(str(tmp_path / "bad_rates")), on_its_own)
     assert summary["exclusions"].value == portfolio.exclusion_funnel(spark, tiny_data).collect()[-1].rows_after

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.comparison import pairwise_auc
 from tests.tables import add_file, columns
-from tests.test_metrics import pairwise_auc
 from underwright.domain import INDICATOR_FEATURES, NUMERIC_FEATURES
 from underwright.errors import DataError
 from underwright.models import search, selection
@@ -123,7 +123,8 @@ def test_the_stack_is_linear_in_its_base_scores(spark, made_up_data, tmp_path):
 
 
 def test_impurity_finds_the_telling_features(spark, made_up_data):
-    ranked = training.forest_feature_importance(spark, made_up_data, learner=SMALL_FOREST).toPandas().set_index("feature")
+    importance = training.forest_feature_importance(spark, made_up_data, learner=SMALL_FOREST)
+    ranked = importance.toPandas().set_index("feature")
     assert set(ranked.index[ranked.importance_rank <= 3]) == TELLING
     assert ranked.importance.sum() == pytest.approx(1) and ranked.importance["charge"] == 0
 
@@ -153,7 +154,8 @@ def test_of_equal_sizes_elimination_takes_the_smaller(spark):
 
 def test_the_model_study_compares_and_explains(spark, made_up_data, tmp_path):
     settings = dict(draws=2, folds=2, boosting_ranges=BOOSTING_RANGES, forest_ranges=FOREST_RANGES, kept_importance=0.8)
-    models = studies.model_selection_run(spark, made_up_data, **settings, output=str(tmp_path)).toPandas().set_index("model")
+    comparison = studies.model_selection_run(spark, made_up_data, **settings, output=str(tmp_path))
+    models = comparison.toPandas().set_index("model")
     assert sorted(models.index) == ["benchmark", "boosted", "forest", "stack"]
     assert list(models.index[models.is_winner]) == [models.cv_auc.idxmax()]
     assert models.improvement_pct["benchmark"] == 0 and (models.psi < 0.2).all()

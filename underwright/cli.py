@@ -124,7 +124,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(run=_run_job, job=job)
         command.add_argument("--data", default=".", help="folder of the input tables (default: the current one)")
         command.add_argument("--save", help="new folder for the result: CSV if its name ends in .csv, else Parquet")

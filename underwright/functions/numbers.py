@@ -41,11 +41,6 @@ def logistic(margin: str) -> str:
     return f"(1D / (1D + exp(-({margin}))))"
 
 
-def softplus(value: str) -> str:
-    """ln(1 + exp(value)), without overflow."""
-    return f"(greatest({value}, 0D) + log1p(exp(-abs({value}))))"
-
-
 def cuts_below(value: str, cuts: str, max_cuts: int) -> str:
     """How many elements of the sorted array ``cuts`` lie strictly below the value; null for a null value.
 

@@ -29,13 +29,14 @@ def release_audit(versions: DataFrame, trees: DataFrame) -> DataFrame:
         inputs=strict_json("schema_json", {"dtypes": "MAP<STRING, STRING>"}),
         numbers=r"CAST(split(model_version, r'\.') AS ARRAY<DECIMAL(38, 0)>)",
     )
-    good_enough = f"auc >= {literal(MIN_AUC)} AND gini >= {literal(MIN_GINI)} AND psi >= 0 AND psi < {literal(DRIFT_PSI)}"
+    discriminates = f"auc >= {literal(MIN_AUC)} AND gini >= {literal(MIN_GINI)}"
+    is_stable = f"psi >= 0 AND psi < {literal(DRIFT_PSI)}"
     figures = {name: f"IF(metrics.lossy, NULL, {json_number(f'metrics.value.{name}')})" for name in _FIGURES}
     checked = with_columns(
         with_columns(parsed, **figures),
         files_ok=_has_all(REQUIRED_FILES, "files"),
         schema_ok=_has_all(MODEL_FEATURES, "IF(inputs.lossy, NULL, map_keys(inputs.value.dtypes))"),
-        metrics_ok=f"coalesce({good_enough}, false)",
+        metrics_ok=f"coalesce({discriminates} AND {is_stable}, false)",
     )
     return checked.selectExpr(
         "model_version",

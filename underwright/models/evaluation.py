@@ -12,23 +12,23 @@ from underwright.domain import DECISION_THRESHOLD, EVALUATION_THRESHOLD, MODEL_F
 from underwright.functions.numbers import logistic
 from underwright.functions.sql import literal, named, quoted, with_columns
 from underwright.functions.statistics import gini
-from underwright.models.trees import TreeEnsemble, as_doubles, decision, feature_matrix, with_missing_as_null
+from underwright.models.trees import Tree, TreeEnsemble, as_doubles, decision, feature_matrix, with_missing_as_null
 from underwright.operators.checks import require_columns
 from underwright.operators.metrics import area_under_curve, score_tally
 from underwright.operators.ordering import window
 from underwright.operators.reshape import melt
-from underwright.operators.splits import TEST, TRAIN
-from underwright.operators.stability import score_stability
-from underwright.sources.tables import spread
+from underwright.operators.splits import IS_TEST, IS_TRAIN
+from underwright.operators.stability import Baseline, score_stability
+from underwright.sources.tables import materialize, spread
 
 # Training stops once this many trees in a row have failed to lower the log loss by more than the tolerance.
 PATIENCE = 10
 TOLERANCE = 1e-4
 
 
-def quality(tally: DataFrame, groups: Sequence[str], probability: str = "{}") -> DataFrame:
-    """The standard figures from a tally, whose scores become probabilities by the template ``probability``."""
-    score = probability.format("score")
+def quality(tally: DataFrame, groups: Sequence[str], log_odds: bool = False) -> DataFrame:
+    """The standard figures per group of a ``score_tally``, whose scores are probabilities or else ``log_odds``."""
+    score, lowest, highest = (logistic(name) if log_odds else name for name in ("score", "min_score", "max_score"))
     totals = area_under_curve(
         tally,
         groups,
@@ -44,8 +44,8 @@ def quality(tally: DataFrame, groups: Sequence[str], probability: str = "{}") ->
         "coalesce(try_divide(good_passed, all_passed), 0) AS precision_good",
         "coalesce(try_divide(good_passed, n_good), 0) AS recall_good",
         "all_accepted / (n_good + n_bad) AS accept_rate",
-        f"{probability.format('min_score')} AS min_score",
-        f"{probability.format('max_score')} AS max_score",
+        f"{lowest} AS min_score",
+        f"{highest} AS max_score",
     )
 
 
@@ -54,9 +54,10 @@ def evaluate_versions(
 ) -> DataFrame:
     """AUC, Gini, precision, recall and acceptance of several boosted models, from one scan of the rows."""
     columns = {version: f"margin_{number}" for number, version in enumerate(models)}
-    margins = with_missing_as_null(rows, features).withColumns({columns[v]: model.margin() for v, model in models.items()})
-    scored = melt(margins, columns, keep=[TARGET]).withColumnRenamed("variable", "model_version")
-    return quality(score_tally(scored, ["model_version"], score="value"), ["model_version"], logistic("{}"))
+    margins = {columns[version]: model.margin() for version, model in models.items()}
+    wide = with_missing_as_null(rows, features).withColumns(margins)
+    scored = melt(wide, columns, keep=[TARGET]).withColumnRenamed("variable", "model_version")
+    return quality(score_tally(scored, ["model_version"], score="value"), ["model_version"], log_odds=True)
 
 
 def holdout_quality(scored: DataFrame, scores: Mapping[str, str]) -> DataFrame:
@@ -68,24 +69,24 @@ def holdout_quality(scored: DataFrame, scores: Mapping[str, str]) -> DataFrame:
     long = long.withColumnsRenamed({"variable": "model", "value": "score"})
 
     def on(subset: str, figure: str) -> str:
-        return f"max(IF(subset = '{subset}', {figure}, NULL))"
+        return f"max(IF({subset}, {figure}, NULL))"
 
     figures = (
         quality(score_tally(long, ["model", "subset"]), ["model", "subset"])
         .groupBy("model")
         .agg(
             *named(
-                auc=on(TEST, "auc"),
-                gini=on(TEST, "gini"),
-                precision=on(TEST, "precision_good"),
-                recall=on(TEST, "recall_good"),
+                auc=on(IS_TEST, "auc"),
+                gini=on(IS_TEST, "gini"),
+                precision=on(IS_TEST, "precision_good"),
+                recall=on(IS_TEST, "recall_good"),
                 threshold=literal(EVALUATION_THRESHOLD),
-                train_auc=on(TRAIN, "auc"),
-                train_gini=on(TRAIN, "gini"),
+                train_auc=on(IS_TRAIN, "auc"),
+                train_gini=on(IS_TRAIN, "gini"),
             )
         )
     )
-    stability = score_stability(long, "model", f"subset = '{TRAIN}'", f"subset = '{TEST}'")
+    stability = score_stability(long, "model", IS_TRAIN, IS_TEST)
     return figures.join(stability.select("model", "psi"), "model", "left")
 
 
@@ -94,51 +95,64 @@ def holdout_metrics(scored: DataFrame) -> dict[str, float | None]:
     return holdout_quality(scored, {"model": "score"}).drop("model").first().asDict()
 
 
-def learning_curve(
-    rows: DataFrame,
-    model: TreeEnsemble,
-    patience: int = PATIENCE,
-    tolerance: float = TOLERANCE,
-    features: Sequence[str] = MODEL_FEATURES,
-) -> DataFrame:
-    """Exact AUC and log loss after each tree of a boosted model, marking where early stopping would have ended it."""
-    trees = model.trees
+def score_baseline(rows: DataFrame, model: TreeEnsemble) -> Baseline:
+    """The distribution of the model's ``score`` over these rows, which are scored only once."""
+    return Baseline.of(materialize(model.score(rows).select("score")), ["score"])
+
+
+def _staged_tally(rows: DataFrame, trees: Sequence[Tree], features: Sequence[str]) -> DataFrame:
+    """A ``score_tally`` of the margins after each tree, numbered ``round_no``, with the rows' summed log ``loss``.
+
+    A lone leaf moves all margins alike and leaves their order as it was, so after it all rows share one line.
+    """
 
-    def stage_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, matrix = batch[0].to_numpy(), feature_matrix(batch.columns[1:])
             margins = np.zeros(len(labels))
             for number, tree in enumerate(trees, start=1):
                 margins = margins + tree.leaf_values(matrix, features)
-                # A lone leaf moves all margins alike, so it leaves the AUC as it was and its rows need no ranking.
-                scores, tie = np.unique(margins * (not tree.is_constant), return_inverse=True)
-                good = np.bincount(tie[labels == 1], minlength=len(scores))
+                scores, line = np.unique(margins * (not tree.is_constant), return_inverse=True)
+                good = np.bincount(line[labels == 1], minlength=len(scores))
                 yield pa.record_batch(
                     {
                         "round_no": np.full(len(scores), number, np.int32),
                         "score": scores,
                         "n_good": good,
-                        "n_bad": np.bincount(tie) - good,
-                        "loss": np.bincount(tie, np.logaddexp(0, margins * (1 - 2 * labels))),
+                        "n_bad": np.bincount(line) - good,
+                        "loss": np.bincount(line, np.logaddexp(0, margins * (1 - 2 * labels))),
                     }
                 )
 
-    tally = (
+    return (
         spread(require_columns(rows, [TARGET, *features]).select(TARGET, *as_doubles(features)))
-        .mapInArrow(stage_tallies, "round_no int, score double, n_good bigint, n_bad bigint, loss double")
+        .mapInArrow(tally, "round_no int, score double, n_good bigint, n_bad bigint, loss double")
         .groupBy("round_no", "score")
         .agg(*named(n_good="sum(n_good)", n_bad="sum(n_bad)", loss="sum(loss)"))
     )
-    is_ranked = f"round_no = 1 OR NOT {literal([tree.is_constant for tree in trees])}[round_no - 1]"
-    curve = area_under_curve(tally, ["round_no"], loss="loss").selectExpr(
+
+
+def learning_curve(
+    rows: DataFrame,
+    model: TreeEnsemble,
+    patience: int = PATIENCE,
+    tolerance: float = TOLERANCE,
+    features: Sequence[str] = MODEL_FEATURES,
+) -> DataFrame:
+    """Exact AUC and log loss after each tree of a boosted model, marking where early stopping would have ended it."""
+    per_tree = area_under_curve(_staged_tally(rows, model.trees, features), ["round_no"], loss="loss")
+
+    # From here on there is one row per tree. A lone leaf keeps the AUC of the tree before it.
+    is_ranked = f"round_no = 1 OR NOT {literal([tree.is_constant for tree in model.trees])}[round_no - 1]"
+    curve = per_tree.selectExpr(
         "round_no",
         f"last(IF({is_ranked}, auc, NULL), true) {window([], 'round_no')} AS auc",
         "loss / (n_good + n_bad) AS log_loss",
     )
-    # The curve has one row per tree. Walking it finds the last tree that improved before patience ran out.
+    in_time = f"next.round_no <= best.round_no + {patience:d}"
+    improves = f"next.log_loss < best.log_loss - {literal(tolerance)}"
     last_improvement = f"""aggregate(
         sort_array(collect_list(struct(round_no, log_loss)) OVER ()),
         named_struct('round_no', 0, 'log_loss', double('inf')),
-        (best, next) -> IF(
-            next.round_no <= best.round_no + {patience} AND next.log_loss < best.log_loss - {literal(tolerance)}, next, best))"""
-    return with_columns(curve, stops_here=f"round_no = least({last_improvement}.round_no + {patience}, {len(trees)})")
+        (best, next) -> IF({in_time} AND {improves}, next, best)).round_no"""
+    return with_columns(curve, stops_here=f"round_no = least({last_improvement} + {patience:d}, {len(model.trees)})")

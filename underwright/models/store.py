@@ -192,7 +192,8 @@ class ModelRegistry(ModelStore):
         paths = [self.path(version, part) for part in (*_FOLDER_PARTS, *(f"{name}.json" for name in _JSON_PARTS))]
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         contents = reader.load([path for path in paths if files.exists(self.spark, path)])
-        return contents.selectExpr(f"substring_index(path, '/model_v{version}/', -1) AS file", "sha2(content, 256) AS sha256")
+        relative_path = f"substring_index(path, '/model_v{version}/', -1)"
+        return contents.selectExpr(f"{relative_path} AS file", "sha2(content, 256) AS sha256")
 
     def altered_files(self, version: str) -> DataFrame:
         """The files that were changed, added or lost since the version was published."""

@@ -20,8 +20,8 @@ LEAF = -1
 # Up to this many nodes an ensemble becomes one SQL expression. A larger one would take longer to plan than to run.
 MAX_COMPILED_NODES = 4000
 
-# Adds nothing, but a lambda takes its projection out of whole-stage code generation. There all trees would form one
-# method too long for the JVM to compile; on its own the projection is split into small methods and runs six times faster.
+# Adds nothing, but a lambda takes its projection out of whole-stage code generation, where all trees would form one
+# method too long for the JVM to compile. On its own the projection is split into small methods, and six times faster.
 _SEPARATE_CODE = "aggregate(array(0D), 0D, (total, term) -> total)"
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from underwright.functions.numbers import cuts_below
 from underwright.functions.sql import first_match, literal, with_columns
 from underwright.operators.quantiles import OrderStatistics, even_steps
+from underwright.sources.tables import local_table
 
 DECILES = 10
 
@@ -32,6 +34,12 @@ def band_edges(statistics: OrderStatistics, bands: Mapping[str, int | Sequence[f
     return edges
 
 
+def band_table(spark: SparkSession, edges: Cuts) -> DataFrame:
+    """A row per variable and band, numbered from 1, between neighbouring edges."""
+    bands = [(name, number, *ends) for name, own in edges.items() for number, ends in enumerate(pairwise(own), start=1)]
+    return local_table(spark, bands, "variable string, band_no int, lower_edge double, upper_edge double")
+
+
 def quantile_cuts(statistics: OrderStatistics, bins: Mapping[str, int]) -> dict[str, list[float]]:
     """The distinct finite quantiles strictly between each variable's extremes. The outer bins are open-ended."""
     return {name: list(filter(math.isfinite, edges[1:-1])) for name, edges in band_edges(statistics, bins).items()}

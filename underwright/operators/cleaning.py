@@ -15,6 +15,9 @@ from underwright.operators.checks import require_numeric
 from underwright.operators.quantiles import HALF, OrderStatistics, interpolate, ranks_around
 from underwright.operators.reshape import melt
 
+# A number per column; None where the column had no value to take it from.
+_Values = Mapping[str, float | None]
+
 
 @dataclass(frozen=True)
 class Plausible:
@@ -29,9 +32,6 @@ class Plausible:
     marker: float | None = None
     like: str | None = None
 
-    def is_broken_by(self, column: str) -> str:
-        return is_outside(quoted(column), self.lowest, self.highest)
-
 
 @dataclass(frozen=True)
 class CleaningPolicy:
@@ -52,56 +52,68 @@ class CleaningPolicy:
         """The numeric columns that the policy touches."""
         return list(dict.fromkeys([*self.rules, *self.median_filled, *self.constant_filled]))
 
-    def fit(self, df: DataFrame) -> Cleaner:
-        """Find the table's exact medians.
+    def is_implausible(self, column: str) -> str:
+        """A condition that holds where the column's value breaks its rule, if it has one."""
+        rule = self.rules.get(column)
+        return is_outside(quoted(column), rule.lowest, rule.highest) if rule else "false"
 
-        A corrected column is its plausible values plus copies of one replacement. Its median therefore follows from
-        a few ranks of the plausible values, and is found in the same passes as the median before correction.
-        """
+    def fit(self, df: DataFrame) -> Cleaner:
+        """Find the table's exact medians, before and after correction, in the same few passes."""
         require_numeric(df, self.columns)
         series = {f"raw {name}": present(quoted(name)) for name, rule in self.rules.items() if not rule.like}
         for name in self.median_filled:
-            broken = self.rules.get(name, Plausible()).is_broken_by(name)
-            series[f"plausible {name}"] = f"IF({broken}, NULL, {present(quoted(name))})"
+            series[f"plausible {name}"] = f"IF({self.is_implausible(name)}, NULL, {present(quoted(name))})"
         statistics = OrderStatistics(melt(df, series))
-
-        # Per series, how many copies of the replacement join it, and the middle ranks of the whole.
-        copies = {key: 0 for key in series}
-        for name in self.rules.keys() & set(self.median_filled):
-            copies[f"plausible {name}"] = statistics.count(f"raw {name}") - statistics.count(f"plausible {name}")
-        sizes = {key: statistics.count(key) + copies[key] for key in series}
-        middles = {key: ranks_around(HALF, size) for key, size in sizes.items() if size}
-        found = statistics.at_ranks(
-            (key, rank - shift)
-            for key, (low, high, _) in middles.items()
-            for rank in (low, high)
-            for shift in (0, copies[key])
-            if 0 <= rank - shift < statistics.count(key)
-        )
-
-        def median(key: str, replacement: float | None = None) -> float | None:
-            if key not in middles:
-                return None
-            *ranks, weight = middles[key]
-            low, high = (
-                min(max(replacement or 0.0, found.get((key, rank - copies[key]), -math.inf)), found.get((key, rank), math.inf))
-                for rank in ranks
-            )
-            return interpolate(low, high, weight)
-
-        replacements = {
-            name: median(f"raw {name}") if rule.marker is None else rule.marker for name, rule in self.rules.items()
+        replaced = {
+            f"plausible {name}": statistics.count(f"raw {name}") - statistics.count(f"plausible {name}")
+            for name in self.median_filled
+            if name in self.rules
         }
-        fills = {name: median(f"plausible {name}", replacements.get(name)) for name in self.median_filled}
-        replacements.update({name: fills[rule.like] for name, rule in self.rules.items() if rule.like})
-        return Cleaner(self, replacements, {**fills, **self.constant_filled})
+        medians = _Medians(statistics, {key: replaced.get(key, 0) for key in series})
+
+        replacements = self._replacements({name: medians.of(f"raw {name}") for name in self.rules})
+        fills = {name: medians.of(f"plausible {name}", replacements.get(name)) for name in self.median_filled}
+        return self._cleaner(replacements, fills)
 
     def with_medians(self, medians: Mapping[str, float]) -> Cleaner:
         """A cleaner that uses stored medians, so that a row's result never depends on other rows."""
-        replacements = {
-            name: medians[rule.like or name] if rule.marker is None else rule.marker for name, rule in self.rules.items()
-        }
-        return Cleaner(self, replacements, {**{name: medians[name] for name in self.median_filled}, **self.constant_filled})
+        return self._cleaner(self._replacements(medians), {name: medians[name] for name in self.median_filled})
+
+    def _replacements(self, medians: _Values) -> _Values:
+        return {name: medians.get(name) if rule.marker is None else rule.marker for name, rule in self.rules.items()}
+
+    def _cleaner(self, replacements: _Values, fills: _Values) -> Cleaner:
+        borrowed = {name: fills[rule.like] for name, rule in self.rules.items() if rule.like}
+        return Cleaner(self, {**replacements, **borrowed}, {**fills, **self.constant_filled})
+
+
+class _Medians:
+    """Medians of series that are each joined by a known number of copies of a value that is only known later.
+
+    With k copies, the merged value at rank r is that value, held between the series' own ranks r - k and r.
+    """
+
+    def __init__(self, statistics: OrderStatistics, copies: Mapping[str, int]):
+        sizes = {series: statistics.count(series) + count for series, count in copies.items()}
+        self._copies = copies
+        self._middles = {series: ranks_around(HALF, size) for series, size in sizes.items() if size}
+        self._values = statistics.at_ranks(
+            (series, rank)
+            for series, (low, high, _) in self._middles.items()
+            for rank in (low, high, low - copies[series], high - copies[series])
+            if 0 <= rank < statistics.count(series)
+        )
+
+    def of(self, series: str, copied: float | None = None) -> float | None:
+        if series not in self._middles:
+            return None
+        low, high, weight = self._middles[series]
+        return interpolate(self._merged(series, low, copied), self._merged(series, high, copied), weight)
+
+    def _merged(self, series: str, rank: int, copied: float | None) -> float:
+        least = self._values.get((series, rank - self._copies[series]), -math.inf)
+        most = self._values.get((series, rank), math.inf)
+        return most if copied is None else min(max(copied, least), most)
 
 
 @dataclass(frozen=True)
@@ -109,17 +121,16 @@ class Cleaner:
     """A cleaning policy with the values that it puts in."""
 
     policy: CleaningPolicy
-    replacements: Mapping[str, float | None]
-    fills: Mapping[str, float | None]
+    replacements: _Values
+    fills: _Values
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Clean the columns in place. This is a plain projection, so it works on a stream too."""
         require_numeric(df, self.policy.columns)
         cleaned = {}
         for name in self.policy.columns:
-            value = present(quoted(name))
-            if name in self.policy.rules:
-                value = f"IF({self.policy.rules[name].is_broken_by(name)}, {literal(self.replacements[name])}, {value})"
+            replacement = literal(self.replacements.get(name))
+            value = f"IF({self.policy.is_implausible(name)}, {replacement}, {present(quoted(name))})"
             cleaned[name] = f"coalesce({value}, {literal(self.fills.get(name))})"
         for name in self.policy.categories:
             if name in df.columns:
@@ -131,7 +142,7 @@ class Cleaner:
         lines = ", ".join(
             f"""struct(
                 {literal(name)} AS variable,
-                count_if({self.policy.rules.get(name, Plausible()).is_broken_by(name)}) AS n_implausible,
+                count_if({self.policy.is_implausible(name)}) AS n_implausible,
                 double({literal(self.replacements.get(name))}) AS replacement,
                 count_if({present(quoted(name))} IS NULL) AS n_missing,
                 double({literal(self.fills.get(name))}) AS fill_value)"""

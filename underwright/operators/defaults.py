@@ -26,7 +26,10 @@ from underwright.sources.tables import collect_at_most, local_table
 _MAX_GENERATIONS = 2400
 
 
-def _required_events(df: DataFrame, criteria: Sequence[str], max_horizon: int, months_observed: str | None) -> list[str]:
+def _required_events(
+    df: DataFrame, criteria: Sequence[str], max_horizon: int, months_observed: str | None
+) -> list[str]:
+    """The event columns that the criteria look at, after checking the settings and that the table has them."""
     if not criteria or max_horizon < 1:
         raise ValueError("at least one criterion and one month of horizon are needed")
     events = list(dict.fromkeys(column for criterion in criteria for column in event_columns(criterion)))
@@ -63,7 +66,8 @@ def default_counts(
     with the same history are counted together, and only those counts are expanded over criteria and horizons.
     """
     events = _required_events(df, criteria, max_horizon, months_observed)
-    onsets = {name: f"IF({name} <= {max_horizon}, int(ceil(greatest({name}, 1))), {max_horizon + 1})" for name in events}
+    never = max_horizon + 1
+    onsets = {name: f"IF({name} <= {max_horizon}, int(ceil(greatest({name}, 1))), {never})" for name in events}
     observed = f"least(greatest({months_observed}, 0), {max_horizon})" if months_observed else f"int({max_horizon})"
     histories = df.groupBy(*by, *named(**onsets, observed=observed)).count()
 
@@ -112,7 +116,8 @@ def convergence_curves(tables: DataFrame, generation: str = "gen_demande") -> Da
     """Risk tables with one row per criterion and horizon, and one rate column ``m<yyyy_MM>`` per generation."""
     labelled = with_columns(tables, month=f"concat('m', date_format({quoted(generation)}, 'yyyy_MM'))")
     months = collect_at_most(labelled.select("month").distinct(), _MAX_GENERATIONS, "generations")
-    return labelled.groupBy("criterion", "h").pivot("month", sorted(row.month for row in months)).agg(F.max("risk_rate"))
+    columns = sorted(row.month for row in months)
+    return labelled.groupBy("criterion", "h").pivot("month", columns).agg(F.max("risk_rate"))
 
 
 def _on_full_grid(counts: DataFrame, criteria: Sequence[str], max_horizon: int) -> GroupedData:

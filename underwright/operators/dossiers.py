@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from underwright.domain import DOSSIER_KEY
 from underwright.functions.numbers import present
@@ -15,6 +16,9 @@ from underwright.sources.schemas import EXTRACT_FIELDS
 NO_KEY = "no_key"
 HAS_KEY = "(" + " AND ".join(f"{part} IS NOT NULL" for part in DOSSIER_KEY) + ")"
 
+# The keys of a delivery are broadcast up to this many lines, which is 64 MB of keys.
+MAX_BROADCAST_KEYS = 2_000_000
+
 _DETAILS = [name for name in EXTRACT_FIELDS if name not in DOSSIER_KEY]
 
 
@@ -39,7 +43,8 @@ def records_of_applications(applications: DataFrame) -> DataFrame:
 
 def records_of_lines(parsed: DataFrame) -> DataFrame:
     """The usable lines that have a full key, as records dated by their extract."""
-    return parsed.where(f"status = '{OK}' AND {HAS_KEY}").selectExpr(*EXTRACT_FIELDS, "extracted_on", "line_id AS source_id")
+    usable = parsed.where(f"status = '{OK}' AND {HAS_KEY}")
+    return usable.selectExpr(*EXTRACT_FIELDS, "extracted_on", "line_id AS source_id")
 
 
 def unusable_lines(parsed: DataFrame) -> DataFrame:
@@ -57,3 +62,15 @@ def latest_records(records: DataFrame, **history: str) -> DataFrame:
     winner = f"max_by(struct({', '.join(_DETAILS)}, extracted_on, source_id), struct(extracted_on, source_id))"
     latest = records.groupBy(*DOSSIER_KEY).agg(*named(winner=winner, **history))
     return latest.select(*DOSSIER_KEY, "winner.*", *history)
+
+
+def upsert(stored: DataFrame, delivered: DataFrame, **history: str) -> DataFrame:
+    """``latest_records`` of a table that already has one record per dossier, together with a delivery.
+
+    If the delivery is small, the dossiers that it does not touch pass through without being sorted or shuffled.
+    """
+    if delivered.count() > MAX_BROADCAST_KEYS:
+        return latest_records(stored.unionByName(delivered), **history)
+    keys = F.broadcast(delivered.select(*DOSSIER_KEY).distinct())
+    touched, untouched = (stored.join(keys, list(DOSSIER_KEY), how) for how in ("left_semi", "left_anti"))
+    return latest_records(touched.unionByName(delivered), **history).unionByName(untouched)

@@ -31,13 +31,14 @@ def rare_level_report(df: DataFrame, columns: Sequence[str], rare_share: float =
 
     The list is one cell of a report. For a column with millions of levels, read ``level_table`` instead.
     """
+    is_others = f"encoded_as = '{OTHERS_LEVEL}'"
     summary = (
         level_table(df, columns, rare_share, null_level=None)
         .groupBy("variable")
         .agg(
             *named(
                 levels_before="count(*)",
-                levels_after=f"count_if(encoded_as <> '{OTHERS_LEVEL}') + max({flag(f"encoded_as = '{OTHERS_LEVEL}'")})",
+                levels_after=f"count_if(NOT {is_others}) + max({flag(is_others)})",
                 n_rows_grouped="sum(IF(is_rare, n, 0))",
                 grouped_levels="sort_array(collect_list(IF(is_rare, value, NULL)))",
             )

@@ -21,7 +21,8 @@ _GRAINS = {"Y": "year", "Q": "quarter", "M": "month"}
 
 def _by_segment(counts: DataFrame, segment: str) -> DataFrame:
     """Repeat each row for the whole portfolio and, if it has one, for its own segment."""
-    return with_columns(counts, segment=f"explode(array_compact(array('{WHOLE_PORTFOLIO}', string({quoted(segment)}))))")
+    segments = f"array('{WHOLE_PORTFOLIO}', string({quoted(segment)}))"
+    return with_columns(counts, segment=f"explode(array_compact({segments}))")
 
 
 def generation_volumes(df: DataFrame, segment: str = "entite") -> DataFrame:
@@ -41,7 +42,8 @@ def generation_volumes(df: DataFrame, segment: str = "entite") -> DataFrame:
 def decision_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_requests``, ``n_acp``, ``n_ss``, ``n_ref`` and ``n_undecided`` per group. Works on a stream too."""
     decided = {f"n_{name.lower()}": f"count_if(decision_finale = '{name}')" for name in DECISION_STATUSES}
-    return df.groupBy(*by).agg(*named(n_requests="count(*)", **decided, n_undecided="count_if(decision_finale IS NULL)"))
+    undecided = "count_if(decision_finale IS NULL)"
+    return df.groupBy(*by).agg(*named(n_requests="count(*)", **decided, n_undecided=undecided))
 
 
 def decision_rates(df: DataFrame, require_entity: bool = True) -> DataFrame:
@@ -50,9 +52,8 @@ def decision_rates(df: DataFrame, require_entity: bool = True) -> DataFrame:
     A month in which one of the decisions never occurs points to a faulty extract, so it gets no rates.
     """
     known = df.dropna(subset=["gen_demande", "decision_finale", *(["entite"] if require_entity else [])])
-    rates = {
-        f"rate_{name}": f"IF(least(n_acp, n_ss, n_ref) > 0, n_{name} / n_requests, NULL)" for name in ("acp", "ss", "ref")
-    }
+    complete = "least(n_acp, n_ss, n_ref) > 0"
+    rates = {f"rate_{name}": f"IF({complete}, n_{name} / n_requests, NULL)" for name in ("acp", "ss", "ref")}
     return decision_counts(known, ["gen_demande"]).select("gen_demande", "n_acp", "n_ss", "n_ref", *named(**rates))
 
 

@@ -15,7 +15,7 @@ from underwright.domain import TARGET
 from underwright.functions.numbers import band_number, present, ratio
 from underwright.functions.sql import named, quoted, with_columns
 from underwright.functions.statistics import gini, weight_of_evidence
-from underwright.operators.binning import DECILES, assign_bins, band_edges, quantile_cuts
+from underwright.operators.binning import DECILES, assign_bins, band_edges, band_table, quantile_cuts
 from underwright.operators.checks import columns_of_type, enforce
 from underwright.operators.joins import with_variable_totals
 from underwright.operators.metrics import area_under_curve
@@ -148,13 +148,10 @@ def band_counts(
 ) -> DataFrame:
     """``modality_counts`` of banded variables: the modality is the band's number from 1, and empty bands are kept."""
     edges = band_edges(OrderStatistics.of_columns(df, list(bands)), bands)
-    grid = local_table(
-        df.sparkSession,
-        [(name, band, *points[band - 1 : band + 1]) for name, points in edges.items() for band in range(1, len(points))],
-        "variable string, modality int, lower_edge double, upper_edge double",
-    )
+    grid = band_table(df.sparkSession, edges).withColumnRenamed("band_no", "modality")
     banded = with_columns(df, **{name: band_number(quoted(name), points) for name, points in edges.items()})
     counts = with_columns(modality_counts(banded, list(bands), target, weight, numeric=True), modality="int(modality)")
+    # The counts have at most one row per band.
     return grid.join(F.broadcast(counts), ["variable", "modality"], "left").fillna(0, list(_COUNTS))
 
 

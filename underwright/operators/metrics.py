@@ -140,7 +140,7 @@ def confusion(
 def score_bands(scored: DataFrame, model: str, bands: int = DECILES, label: str = TARGET) -> DataFrame:
     """Observed against predicted risk in the quantile bands of each model's scores, which are clipped to 0..1."""
     tally = score_tally(with_columns(scored, score=clip("score", 0.0, 1.0)), [model], label=label)
-    values = materialize(tally.selectExpr(f"{quoted(model)} AS variable", "score AS value", "n_good + n_bad AS n", "n_bad"))
+    values = materialize(tally.select("n_bad", *named(variable=quoted(model), value="score", n="n_good + n_bad")))
     statistics = OrderStatistics(values, weight="n")
     per_band = (
         assign_bins(values, quantile_cuts(statistics, dict.fromkeys(statistics.variables, bands)))

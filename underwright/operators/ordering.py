@@ -1,4 +1,4 @@
-"""Running totals and ranks.
+"""Ordered work: running totals, ranks and a repeatable row order.
 
 A window ordered within a group sends the whole group through one task. For tables that grow with the data, the
 order is cut into slices instead: each slice is summed on its own, and then shifted by the totals of those before it.
@@ -6,6 +6,7 @@ order is cut into slices instead: each slice is summed on its own, and then shif
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,11 @@ from underwright.sources.tables import materialize
 # More slices than tasks, so that hashing slices to tasks evens out.
 _SLICES_PER_TASK = 4
 
+# A table in fixed order has a few partitions as soon as they are worth a task, and more once those are full.
+_FEW_PARTITIONS = 8
+_MIN_PARTITION_ROWS = 2_000
+_MAX_PARTITION_ROWS = 1_000_000
+
 
 def window(groups: Sequence[str], order: str | None = None) -> str:
     """An OVER clause that spans the group or, given an order, runs from its first row to the current one."""
@@ -31,6 +37,16 @@ def rank_report(report: DataFrame, name: str, order: str, groups: Sequence[str]
     return with_columns(report, **{name: f"row_number() {window(groups, order)}"})
 
 
+def in_fixed_order(df: DataFrame, key: str, size: int) -> DataFrame:
+    """Deal ``size`` rows to partitions by a unique key, and sort each partition by it.
+
+    The number of partitions follows from the size alone. Whatever is seeded per partition or batch is therefore
+    repeatable on any cluster, however the table is stored.
+    """
+    partitions = max(math.ceil(size / _MAX_PARTITION_ROWS), min(size // _MIN_PARTITION_ROWS, _FEW_PARTITIONS), 1)
+    return df.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def cut_in_slices(df: DataFrame, order: str) -> DataFrame:
     """Prepare a table for ``running_totals`` by adding ``_slice``, which never falls as the numeric ``order`` rises.
 

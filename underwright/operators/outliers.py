@@ -70,7 +70,8 @@ def outlier_report(df: DataFrame, quartiles: Mapping[str, Quartiles]) -> DataFra
         lower, upper = own.bounds
         figures = dict(q1=own.q1, median_value=own.median, q3=own.q3, iqr=own.iqr, lower_bound=lower, upper_bound=upper)
         fields = ", ".join(f"double({literal(_finite(value))}) AS {field}" for field, value in figures.items())
-        return f"struct({literal(name)} AS variable, {fields}, count_if({is_outside(quoted(name), lower, upper)}) AS n_outliers)"
+        outliers = f"count_if({is_outside(quoted(name), lower, upper)})"
+        return f"struct({literal(name)} AS variable, {fields}, {outliers} AS n_outliers)"
 
     lines = ", ".join(line(name, own) for name, own in quartiles.items())
     counted = df.selectExpr("count(*) AS n", f"array({lines}) AS lines").selectExpr("n", "inline(lines)")

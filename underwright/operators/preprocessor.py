@@ -82,7 +82,8 @@ class Preprocessor:
         """Clip and encode cleaned rows, naming the indicators as model features: lower case, ``_`` for a blank."""
         encoded = self._clip_and_encode(cleaned).drop("indicators")
         features = {name: name.lower().replace(" ", "_") for name in self.encoding.indicators}
-        return with_columns(encoded, **{name: f"double({quoted(name)})" for name in features}).withColumnsRenamed(features)
+        as_doubles = with_columns(encoded, **{name: f"double({quoted(name)})" for name in features})
+        return as_doubles.withColumnsRenamed(features)
 
     def _clip_and_encode(self, df: DataFrame) -> DataFrame:
         clipped = clip_outliers(df, {name: own for name, own in self.quartiles.items() if name in df.columns})
@@ -150,7 +151,7 @@ class Preprocessor:
 
 @dataclass(frozen=True)
 class ModelInput:
-    """How one feature is made: a number clipped to bounds or, if it has another source column, an indicator of levels."""
+    """How one feature is made: a number clipped to bounds, or an indicator of some levels of another column."""
 
     feature: str
     source_column: str

@@ -14,8 +14,11 @@ from underwright.operators.checks import columns_of_type
 from underwright.operators.ordering import rank_report, window
 from underwright.operators.quantiles import QUARTILES, OrderStatistics
 from underwright.operators.reshape import melt_levels, melt_numbers
+from underwright.sources.schemas import ddl
 from underwright.sources.tables import local_table
 
+_FIVE_NUMBERS = ("min_value", "q1", "median_value", "q3", "max_value")
+
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -23,9 +26,8 @@ _SKETCH_BITS = 14
 def missing_values(df: DataFrame) -> DataFrame:
     """The null or NaN rows of every column, most first."""
     fractional = columns_of_type(df, FractionalType)
-    counts = ", ".join(
-        f"{literal(name)}, count({present(quoted(name)) if name in fractional else quoted(name)})" for name in df.columns
-    )
+    values = {name: present(quoted(name)) if name in fractional else quoted(name) for name in df.columns}
+    counts = ", ".join(f"{literal(name)}, count({value})" for name, value in values.items())
     summary = (
         df.selectExpr("count(*) AS n", f"map({counts}) AS filled")
         .selectExpr("n", "explode(filled) AS (column_name, n_filled)")
@@ -42,11 +44,11 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ordered = local_table(
         df.sparkSession,
         [(name, statistics.count(name), *five_numbers[name]) for name in columns],
-        "variable string, n_present bigint, min_value double, q1 double, median_value double, q3 double, max_value double",
+        ddl({"variable": "string", "n_present": "bigint", **dict.fromkeys(_FIVE_NUMBERS, "double")}),
     )
     moments = values.groupBy("variable").agg(*named(mean_value="avg(value)", std_value="stddev_samp(value)"))
     return ordered.join(F.broadcast(moments), "variable", "left").selectExpr(
-        "variable AS column_name", "n_present", "mean_value", "std_value", *ordered.columns[2:]
+        "variable AS column_name", "n_present", "mean_value", "std_value", *_FIVE_NUMBERS
     )
 
 
@@ -63,12 +65,14 @@ def top_values(df: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     totals = counts.groupBy("variable").agg(*named(n_present="sum(n)", n_distinct="count(*)"))
     # A filter directly on the rank lets Spark keep only k rows per variable and task before it shuffles.
     ranked = with_columns(counts, value_rank=f"row_number() {window(['variable'], 'n DESC, value')}")
-    return (
-        ranked.where(f"value_rank <= {k}")
-        .join(F.broadcast(totals), "variable")
-        .selectExpr(
-            "variable AS column_name", "value_rank", "value AS value_text", "n AS n_rows", "n / n_present AS share", "n_distinct"
-        )
+    top = ranked.where(f"value_rank <= {k:d}").join(F.broadcast(totals), "variable")
+    return top.selectExpr(
+        "variable AS column_name",
+        "value_rank",
+        "value AS value_text",
+        "n AS n_rows",
+        "n / n_present AS share",
+        "n_distinct",
     )
 
 
@@ -86,10 +90,11 @@ def approx_distinct(df: DataFrame, period: str, keys: Mapping[str, Sequence[str]
     sketches = df.groupBy(*named(own=quoted(period))).agg(
         *named(n_rows="count(*)", **{name: sketch(columns) for name, columns in keys.items()})
     )
+    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}, true))" for name in keys}
     overall = local_table(df.sparkSession, [("ALL", 0)], "period string, n_rows bigint")
     return (
         with_columns(sketches, period="explode(array_compact(array('ALL', string(own))))")
         .unionByName(overall, allowMissingColumns=True)
         .groupBy("period")
-        .agg(*named(n_rows="sum(n_rows)", **{name: f"hll_sketch_estimate(hll_union_agg({name}, true))" for name in keys}))
+        .agg(*named(n_rows="sum(n_rows)", **estimates))
     )

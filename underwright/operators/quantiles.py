@@ -117,7 +117,8 @@ class OrderStatistics:
 
     def quantiles(self, wanted: Mapping[str, Sequence[Fraction]]) -> dict[str, list[float | None]]:
         """Each variable's quantiles, interpolated linearly at position p(n-1); None if it has no value."""
-        around = {name: [ranks_around(p, self.count(name)) for p in wanted[name]] for name in wanted if self.count(name)}
+        counts = {name: self.count(name) for name in wanted}
+        around = {name: [ranks_around(p, count) for p in wanted[name]] for name, count in counts.items() if count}
         values = self.at_ranks((name, rank) for name in around for *ranks, _ in around[name] for rank in ranks)
         quantiles = {name: [None] * len(probabilities) for name, probabilities in wanted.items()}
         for name, positions in around.items():

@@ -53,6 +53,10 @@ class Baseline:
         cuts.update(dict.fromkeys(indicators, [0.5]))
         return cls(cuts, _bin_counts(melt_numbers(df, list(cuts)), cuts))
 
+    def together_with(self, other: Baseline) -> Baseline:
+        """One baseline for the variables of both."""
+        return Baseline({**self.cuts, **other.cuts}, self.counts.union(other.counts))
+
     def bin_counts(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Rows ``n`` per group, ``variable`` and ``bin``. This is a plain aggregation, so it works on a stream too."""
         return _bin_counts(melt_numbers(df, list(self.cuts), by), self.cuts, by)

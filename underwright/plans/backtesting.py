@@ -33,7 +33,8 @@ def model_comparison(
 
     Writes ``comparison``, which also holds each model's score stability.
     """
-    ranked = metrics.against_benchmark(metrics.auc_by(_outcomes(spark, data_dir), ["model_version"]), "model_version", benchmark)
+    measured = metrics.auc_by(_outcomes(spark, data_dir), ["model_version"])
+    ranked = metrics.against_benchmark(measured, "model_version", benchmark)
     comparison = ranked.join(score_stability(spark, data_dir).select("model_version", "psi"), "model_version", "left")
     return Output(spark, output, "model_comparison").table("comparison", comparison).drop("psi")
 
@@ -52,7 +53,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_at_thresholds(
     spark: SparkSession, data_dir: str, *, thresholds: Sequence[float] = (EVALUATION_THRESHOLD, DECISION_THRESHOLD)
 ) -> DataFrame:
-    """Give each logged model's confusion matrix and its rates, by default at the evaluation and the deployed threshold."""
+    """Give each logged model's confusion matrix and its rates at the evaluation and the deployed threshold."""
     return metrics.confusion(_outcomes(spark, data_dir), thresholds, ["model_version"])
 
 
@@ -62,7 +63,11 @@ def score_band_risk(spark: SparkSession, data_dir: str, *, bands: int = DECILES)
 
 
 def monthly_backtest(
-    spark: SparkSession, data_dir: str, *, threshold: float = DECISION_THRESHOLD, months_observed: int = MODELLING_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = DECISION_THRESHOLD,
+    months_observed: int = MODELLING_HORIZON,
 ) -> DataFrame:
     """Track each model's AUC, and the effect of the threshold, over the request months whose outcomes are known.
 

@@ -79,6 +79,7 @@ def export_modelling_sets(
     windows = {"model": model_window, "monitoring": monitoring_window}
     requested = applications.where(" OR ".join(in_months_of("tdprdcreat", period) for period in windows.values()))
     own_sets = ", ".join(f"IF({in_period('gen_demande', period)}, '{name}', NULL)" for name, period in windows.items())
-    sets = with_columns(eligible_applications(requested, ["gen_demande", TARGET]), set_name=f"explode(array({own_sets}))")
+    eligible = eligible_applications(requested, ["gen_demande", TARGET])
+    sets = with_columns(eligible, set_name=f"explode(array({own_sets}))")
     stored = out.table("sets", sets.where("set_name IS NOT NULL"), partition_by=["set_name", "gen_demande"])
     return stored.select("app_id", "set_name", "gen_demande", "horizon_activ", TARGET)

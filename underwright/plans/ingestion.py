@@ -51,16 +51,18 @@ def merge_extracts(spark: SparkSession, data_dir: str, *, output: str | None = N
     """
     out = Output(spark, output, "merge_extracts")
     table = SnapshotTable(spark, out.path("dossiers"))
-    stored = table.read()
-    if stored is None:
-        applications = read_table(spark, data_dir, "applications")
-        stored = with_columns(dossiers.records_of_applications(applications), in_applications="true")
-        out.table("quarantined_applications", applications.where(f"NOT {dossiers.HAS_KEY}"))
-
     parsed = materialize(parse_lines(spread(read_declared(spark, data_dir, "extract_lines"))))
     out.append_new("quarantined_lines", dossiers.unusable_lines(parsed), _LINE)
     delivered = with_columns(dossiers.records_of_lines(parsed), in_applications="false")
-    merged = table.publish(dossiers.latest_records(stored.unionByName(delivered), in_applications="max(in_applications)"))
+
+    history = {"in_applications": "max(in_applications)"}
+    if (stored := table.read()) is not None:
+        merged = table.publish(dossiers.upsert(stored, delivered, **history))
+    else:
+        applications = read_table(spark, data_dir, "applications")
+        seed = with_columns(dossiers.records_of_applications(applications), in_applications="true")
+        out.table("quarantined_applications", applications.where(f"NOT {dossiers.HAS_KEY}"))
+        merged = table.publish(dossiers.latest_records(seed.unionByName(delivered), **history))
 
     outcome = "CASE WHEN extracted_on IS NULL THEN 'kept' WHEN in_applications THEN 'updated' ELSE 'inserted' END"
     return merged.selectExpr(

@@ -11,7 +11,6 @@ from underwright.domain import (
     DRIFT_PSI,
     INDICATOR_FEATURES,
     MISSING_LEVEL,
-    MODEL_FEATURES,
     MODELLING_WINDOW,
     MONITORING_WINDOW,
     NUMERIC_FEATURES,
@@ -21,12 +20,14 @@ from underwright.domain import (
 from underwright.functions.dates import in_period
 from underwright.functions.sql import literal
 from underwright.models.audit import release_audit
+from underwright.models.evaluation import score_baseline
 from underwright.models.store import open_store
 from underwright.operators import stability
 from underwright.operators.population import apply_exclusions, filter_period
 from underwright.operators.profile import value_counts
+from underwright.session import side_by_side
 from underwright.sources.requests import first_deliveries, parse_requests, request_records
-from underwright.sources.tables import Output, materialize, read_declared, read_table
+from underwright.sources.tables import Output, read_declared, read_table
 
 
 def model_release_audit(spark: SparkSession, data_dir: str, *, registry: str | None = None) -> DataFrame:
@@ -40,7 +41,8 @@ def score_stability(
 ) -> DataFrame:
     """Give the population stability index of each logged model's scores between two periods of scoring."""
     in_expected, in_actual = in_period("scored_at", expected), in_period("scored_at", actual)
-    entries = read_table(spark, data_dir, "score_log").select("log_id", "model_version", "scored_at", "score").distinct()
+    log = read_table(spark, data_dir, "score_log")
+    entries = log.select("log_id", "model_version", "scored_at", "score").distinct()
     return stability.score_stability(entries, "model_version", in_expected, in_actual)
 
 
@@ -77,8 +79,13 @@ def production_drift_report(
     """
     store = open_store(spark, data_dir, registry)
     model = store.model(version)
-    reference = materialize(model.score(store.reference_set(version).selectExpr(*MODEL_FEATURES)))
-    baseline = stability.Baseline.of(reference, [*NUMERIC_FEATURES, "score"], INDICATOR_FEATURES)
+    reference = store.reference_set(version)
+    of_features, of_scores = side_by_side(
+        spark,
+        lambda: stability.Baseline.of(reference, NUMERIC_FEATURES, INDICATOR_FEATURES),
+        lambda: score_baseline(reference, model),
+    )
+    baseline = of_features.together_with(of_scores)
 
     dated = read_declared(spark, data_dir, "score_requests").where("sent_at IS NOT NULL")
     requests = first_deliveries(dated.selectExpr("request_id", "trunc(date(sent_at), 'month') AS sent_month", "body"))

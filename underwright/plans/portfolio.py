@@ -57,7 +57,8 @@ def cumulative_activation(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.75, include_inactive: bool = False
 ) -> DataFrame:
     """Accumulate activations over the months since the request, and mark the first month that reaches the threshold."""
-    return generations.cumulative_activation(_applications(spark, data_dir, "horizon_activ"), threshold, include_inactive)
+    cards = _applications(spark, data_dir, "horizon_activ")
+    return generations.cumulative_activation(cards, threshold, include_inactive)
 
 
 def exclusion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

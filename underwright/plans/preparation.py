@@ -138,4 +138,5 @@ def stratified_split(
 
 def stratified_folds(spark: SparkSession, data_dir: str, *, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Deal the model rows at random into cross-validation folds of equal size and class balance."""
-    return with_folds(read_table(spark, data_dir, "model_rows").select("row_id", TARGET), "row_id", folds=folds, seed=seed)
+    labels = read_table(spark, data_dir, "model_rows").select("row_id", TARGET)
+    return with_folds(labels, "row_id", folds=folds, seed=seed)

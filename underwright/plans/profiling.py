@@ -39,7 +39,8 @@ def missing_value_summary(spark: SparkSession, data_dir: str, *, table: str = "a
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every measure of the extract: count, mean, spread, extremes and exact quartiles."""
     applications = read_table(spark, data_dir, "applications")
-    return profile.describe(applications, [*columns_of_type(applications, DoubleType), "mdcomdma", "mdprmdeco", "nb_obs"])
+    measures = [*columns_of_type(applications, DoubleType), "mdcomdma", "mdprmdeco", "nb_obs"]
+    return profile.describe(applications, measures)
 
 
 def top_values(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:

@@ -40,19 +40,30 @@ def bad_rate_by_generation(
 
 
 def default_flags(
-    spark: SparkSession, data_dir: str, *, max_stage: int = MAX_STAGE, max_horizon: int = MAX_HORIZON, observed: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_stage: int = MAX_STAGE,
+    max_horizon: int = MAX_HORIZON,
+    observed: bool = True,
 ) -> DataFrame:
     """Flag each application under every criterion and horizon, as candidate targets ``H<h>_<criterion>``.
 
     With ``observed``, a flag is null where the account is younger than the horizon.
     """
     applications = read_table(spark, data_dir, "applications")
-    flagged = defaults.with_default_flags(applications, all_criteria(max_stage), max_horizon, "nb_obs" if observed else None)
+    months_observed = "nb_obs" if observed else None
+    flagged = defaults.with_default_flags(applications, all_criteria(max_stage), max_horizon, months_observed)
     return flagged.selectExpr("app_id", *default_flag_columns(flagged.columns))
 
 
 def risk_tables(
-    spark: SparkSession, data_dir: str, *, max_stage: int = MAX_STAGE, max_horizon: int = MAX_HORIZON, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_stage: int = MAX_STAGE,
+    max_horizon: int = MAX_HORIZON,
+    output: str | None = None,
 ) -> DataFrame:
     """Count defaults per request month, criterion and horizon, and write ``risk_tables`` partitioned by criterion."""
     tables = defaults.risk_tables(_dated(spark, data_dir), all_criteria(max_stage), max_horizon)

@@ -77,7 +77,12 @@ def predict_requests(
 
 
 def predict_batch_latest_model(
-    spark: SparkSession, data_dir: str, *, by_number: bool = False, registry: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by_number: bool = False,
+    registry: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Score the requests with the latest stored model, converting by its schema and deciding at its own threshold.
 

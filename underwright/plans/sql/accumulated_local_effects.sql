@@ -13,7 +13,8 @@ vectors AS (
     (VALUES (1), (-1)) AS sides(side)
 ),
 effects AS (
-    SELECT id.variable, id.band_no, count(*) // 2 AS n, sum(id.side * score) / n AS effect FROM @production_scores GROUP BY 1, 2
+    SELECT id.variable, id.band_no, count(*) // 2 AS n, sum(id.side * score) / n AS effect
+    FROM @production_scores GROUP BY 1, 2
 ),
 curve AS (
     SELECT

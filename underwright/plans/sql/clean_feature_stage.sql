@@ -14,4 +14,5 @@ PIVOT (max(final) FOR variable IN (
     'dma', 'age_tit', 'zcom_sr_cl_mimpots', 'mrev_tit', 'mrev_cj', 'ancien_prof_tit', 'ancbanc_tit', 'ancien_banc_tit',
     'ratio_ress_rav', 'rav_rev', 'tx_edt', 'nb_enf'
 ))
-JOIN (SELECT stage_id, ifnull(COLUMNS(['mclfchab1', 'mclfcsitfam', 'csp_tit']), 'Missing') FROM staged_features) USING (stage_id)
+JOIN (SELECT stage_id, ifnull(COLUMNS(['mclfchab1', 'mclfcsitfam', 'csp_tit']), 'Missing') FROM staged_features)
+    USING (stage_id)

@@ -1,11 +1,13 @@
 WITH levels AS (
     SELECT stage_id, variable, coalesce(modality, 'nan') AS level
     FROM (SELECT COLUMNS(*)::VARCHAR FROM staged_features)
-    UNPIVOT INCLUDE NULLS (modality FOR variable IN (bp, csp_tit, flag_finance, fraudeur, mclfchab1, mclfcsitfam, mdprcprodcom))
+    UNPIVOT INCLUDE NULLS (modality FOR variable
+        IN (bp, csp_tit, flag_finance, fraudeur, mclfchab1, mclfcsitfam, mdprcprodcom))
 ),
 margins AS (SELECT variable, level, count(*) AS total FROM levels GROUP BY ALL),
 seen AS (
-    SELECT a.variable AS variable_1, b.variable AS variable_2, a.level AS level_1, b.level AS level_2, count(*) AS observed
+    SELECT a.variable AS variable_1, b.variable AS variable_2, a.level AS level_1, b.level AS level_2,
+        count(*) AS observed
     FROM levels AS a JOIN levels AS b ON a.stage_id = b.stage_id AND a.variable < b.variable
     GROUP BY ALL
 ),

@@ -1,5 +1,6 @@
 WITH exits AS (
-    SELECT CASE WHEN NOT financed THEN 1 WHEN fraud THEN 2 WHEN NOT active THEN 3 WHEN NOT eligible THEN 4 ELSE 5 END AS exit_step
+    SELECT CASE WHEN NOT financed THEN 1 WHEN fraud THEN 2 WHEN NOT active THEN 3 WHEN NOT eligible THEN 4 ELSE 5 END
+        AS exit_step
     FROM @derived
 )
 SELECT

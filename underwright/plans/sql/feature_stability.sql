@@ -1,7 +1,8 @@
 WITH numbers AS (SELECT * FROM @staged_model_numbers WHERE eligible),
 series AS (SELECT *, 10 AS q FROM numbers WHERE window_name = 'model'),
 binned AS (
-    SELECT gen_demande, window_name, variable, @bin::VARCHAR AS bin FROM numbers LEFT JOIN @quantile_cuts USING (variable)
+    SELECT gen_demande, window_name, variable, @bin::VARCHAR AS bin
+    FROM numbers LEFT JOIN @quantile_cuts USING (variable)
     UNION ALL
     SELECT gen_demande, window_name, variable, modality FROM @staged_model_levels WHERE eligible
 ),

@@ -11,7 +11,8 @@ WITH shares AS (
     WINDOW own AS (PARTITION BY variable), ascending AS (PARTITION BY variable ORDER BY x)
 ),
 parts AS (
-    SELECT *, (cum_bad - cum_good + lag(cum_bad - cum_good, 1, 0) OVER (PARTITION BY variable ORDER BY x)) * freq_bad AS part
+    SELECT *, (cum_bad - cum_good + lag(cum_bad - cum_good, 1, 0) OVER (PARTITION BY variable ORDER BY x)) * freq_bad
+        AS part
     FROM shares
 ),
 signed AS (SELECT *, if(sum(part) OVER (PARTITION BY variable) < 0, -part, part) AS p_gini FROM parts)

@@ -8,4 +8,5 @@ SELECT
     files_ok AND schema_ok AND metrics_ok AND n_trees > 0 AS releasable,
     rank() OVER (ORDER BY model_version DESC) = 1 AS last_by_text,
     rank() OVER (ORDER BY string_split(model_version, '.')::BIGINT[] DESC) = 1 AS last_by_number
-FROM model_versions LEFT JOIN (SELECT model_version, count(*) AS trees FROM model_trees GROUP BY ALL) USING (model_version)
+FROM model_versions
+LEFT JOIN (SELECT model_version, count(*) AS trees FROM model_trees GROUP BY ALL) USING (model_version)

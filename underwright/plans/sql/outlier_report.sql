@@ -9,7 +9,9 @@ bounds AS (
     FROM quartiles
 ),
 counts AS (
-    SELECT variable, count(*) FILTER (x < lower_bound OR x > upper_bound) AS n_outliers, 100 * n_outliers / count(*) AS pct_outliers
+    SELECT variable, count(*) FILTER (x < lower_bound OR x > upper_bound) AS n_outliers,
+        100 * n_outliers / count(*) AS pct_outliers
     FROM @staged_numbers JOIN bounds USING (variable) GROUP BY variable
 )
-SELECT *, row_number() OVER (ORDER BY n_outliers DESC, variable) AS outlier_rank FROM bounds JOIN counts USING (variable)
+SELECT *, row_number() OVER (ORDER BY n_outliers DESC, variable) AS outlier_rank
+FROM bounds JOIN counts USING (variable)

@@ -1,5 +1,6 @@
 SELECT
-    period_name, min(gen_demande) AS first_month, max(gen_demande) AS last_month, count(DISTINCT gen_demande) AS n_months,
+    period_name, min(gen_demande) AS first_month, max(gen_demande) AS last_month,
+    count(DISTINCT gen_demande) AS n_months,
     count(app_id) AS n_total, count(*) FILTER (in_default) AS n_bad, n_bad / nullif(n_total, 0) AS risk_rate
 FROM (VALUES
     ('DF1', DATE '2014-05-01', DATE '2015-12-01'),

@@ -3,7 +3,8 @@ WITH series AS (
     FROM @reference_scores
 ),
 live AS (
-    SELECT date_trunc('month', sent_at)::DATE AS period, unnest(@feature_names || ['score']) AS variable, unnest(v || [score]) AS x
+    SELECT date_trunc('month', sent_at)::DATE AS period, unnest(@feature_names || ['score']) AS variable,
+        unnest(v || [score]) AS x
     FROM @record_scores WHERE sent_at IS NOT NULL
 ),
 limits AS (SELECT variable, if(list_contains(@feature_names[9:], variable), [0.5], cuts) AS cuts FROM @quantile_cuts),

@@ -1,6 +1,7 @@
 WITH decided AS (SELECT id AS row_id, score, (score >= 0.915)::INT AS pred FROM @reference_scores),
 pinned AS (
-    SELECT *, pred = 0 AND count(*) OVER (PARTITION BY pred) >= 2 AND rank() OVER (PARTITION BY pred ORDER BY row_id) <= 2 AS first
+    SELECT *, pred = 0 AND count(*) OVER (PARTITION BY pred) >= 2
+        AND rank() OVER (PARTITION BY pred ORDER BY row_id) <= 2 AS first
     FROM decided
 )
 SELECT

@@ -2,6 +2,7 @@
 SELECT
     *, if(encoded_as > min(encoded_as) OVER (PARTITION BY variable), variable || '_' || encoded_as, NULL) AS indicator
 FROM (
-    SELECT variable, modality, if(20 * count(*) < sum(count(*)) OVER (PARTITION BY variable), 'others', modality) AS encoded_as
+    SELECT variable, modality,
+        if(20 * count(*) < sum(count(*)) OVER (PARTITION BY variable), 'others', modality) AS encoded_as
     FROM levels GROUP BY variable, modality
 )

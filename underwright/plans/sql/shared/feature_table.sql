@@ -6,7 +6,8 @@ SELECT
     year(gen_demande) - ancbanc_tit AS ancien_banc_tit,
     year(gen_demande) - job_year - if(job_year > 23, 1900, 2000) AS ancien_prof_tit,
     mrev_tit, ressource, charge,
-    nullif(if(ressource = charge, ressource * 'inf'::DOUBLE, ressource / (ressource - charge)), 'nan') AS ratio_ress_rav,
+    nullif(if(ressource = charge, ressource * 'inf'::DOUBLE, ressource / (ressource - charge)), 'nan')
+        AS ratio_ress_rav,
     if(isnan(zcom_sr_cl_mimpots), NULL, zcom_sr_cl_mimpots) AS zcom_sr_cl_mimpots,
     financed::INT AS flag_finance, fraud::INT AS fraudeur, active::INT AS flag_actif,
     bp, csp_tit, mclfchab1, mclfcsitfam

@@ -1,10 +1,12 @@
 -- Each request once, with its records and status.
 WITH arrays AS (
-    SELECT *, CASE WHEN json_valid(body) THEN if(json_type(body) = 'ARRAY', json_extract(body, '$[*]'), NULL) END AS items
+    SELECT *, CASE WHEN json_valid(body) THEN if(json_type(body) = 'ARRAY', json_extract(body, '$[*]'), NULL) END
+        AS items
     FROM (SELECT DISTINCT * FROM score_requests)
 ),
 shaped AS (
-    SELECT *, if(len([r FOR r IN items IF json_type(r) IS DISTINCT FROM 'OBJECT']) = 0, items, NULL) AS records FROM arrays
+    SELECT *, if(len([r FOR r IN items IF json_type(r) IS DISTINCT FROM 'OBJECT']) = 0, items, NULL) AS records
+    FROM arrays
 ),
 checked AS (
     SELECT

@@ -2,5 +2,6 @@
 SELECT *
 FROM cells
 PIVOT (max(final) FOR variable IN (
-    'age_tit', 'ressource', 'ancien_banc_tit', 'mrev_tit', 'ancien_prof_tit', 'zcom_sr_cl_mimpots', 'charge', 'ratio_ress_rav'
+    'age_tit', 'ressource', 'ancien_banc_tit', 'mrev_tit', 'ancien_prof_tit', 'zcom_sr_cl_mimpots', 'charge',
+    'ratio_ress_rav'
 ))

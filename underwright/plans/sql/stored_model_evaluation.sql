@@ -9,4 +9,5 @@ decisions AS (
         avg((p >= 0.915)::INT) AS accept_rate, min(p) AS min_score, max(p) AS max_score
     FROM scored GROUP BY grp
 )
-SELECT grp AS model_version, n_scored AS n_rows, auc, gini, decisions.* EXCLUDE (grp) FROM @auc JOIN decisions USING (grp)
+SELECT grp AS model_version, n_scored AS n_rows, auc, gini, decisions.* EXCLUDE (grp)
+FROM @auc JOIN decisions USING (grp)

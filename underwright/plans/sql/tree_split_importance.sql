@@ -1,11 +1,13 @@
 WITH nodes AS (
-    SELECT model_version, unnest(features) AS feature, unnest(left_children) AS child, unnest(gains) AS gain, unnest(covers) AS cover
+    SELECT model_version, unnest(features) AS feature, unnest(left_children) AS child, unnest(gains) AS gain,
+        unnest(covers) AS cover
     FROM model_trees
 ),
 totals AS (
     SELECT
         model_version, feature, count(child) AS n_splits, coalesce(sum(gain), 0) AS total_gain,
-        coalesce(sum(cover), 0) AS total_cover, coalesce(avg(gain), 0) AS mean_gain, coalesce(avg(cover), 0) AS mean_cover
+        coalesce(sum(cover), 0) AS total_cover, coalesce(avg(gain), 0) AS mean_gain,
+        coalesce(avg(cover), 0) AS mean_cover
     FROM (SELECT DISTINCT model_version, unnest(@feature_names) AS feature FROM model_trees)
     LEFT JOIN (SELECT * FROM nodes WHERE child <> -1) USING (model_version, feature)
     GROUP BY model_version, feature

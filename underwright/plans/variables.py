@@ -47,7 +47,11 @@ def marginal_categorical(
 
 
 def marginal_numeric(
-    spark: SparkSession, data_dir: str, *, variables: Sequence[str] = ("age_tit", "ratio_ress_rav"), target: str = TARGET
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    variables: Sequence[str] = ("age_tit", "ratio_ress_rav"),
+    target: str = TARGET,
 ) -> DataFrame:
     """Give the cumulative shares and the partial and cumulated Gini over every distinct value of numeric variables."""
     counts = marginal.modality_counts(read_table(spark, data_dir, "staged_features"), variables, target, numeric=True)
@@ -89,7 +93,7 @@ def marginal_weighted(
 def reject_rate_analysis(
     spark: SparkSession, data_dir: str, *, variables: Sequence[str] = ("csp_tit", "entite", "mclfchab1")
 ) -> DataFrame:
-    """Put the reject rate beside the risk rate of each modality, given that only financed applications have an outcome."""
+    """Put the reject rate beside the risk rate of each modality, as only financed applications have an outcome."""
     applications = derive(read_table(spark, data_dir, "applications"), [*variables, "flag_finance", TARGET])
     outcomes = with_columns(applications, outcome=f"IF(flag_finance = 1, {TARGET}, NULL)")
     table = marginal.with_risk_measures(marginal.modality_counts(outcomes, variables, "outcome"))
@@ -115,7 +119,8 @@ def variable_power_ranking(
     categories: Sequence[str] = STAGED_CATEGORIES,
 ) -> DataFrame:
     """Screen candidate variables by their total information value and Gini among the eligible staged rows."""
-    return marginal.variable_power(apply_exclusions(read_table(spark, data_dir, "staged_features")), numbers, categories)
+    eligible = apply_exclusions(read_table(spark, data_dir, "staged_features"))
+    return marginal.variable_power(eligible, numbers, categories)
 
 
 def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
 
 
 def _cells(features: Sequence[str], kind: str) -> str:
-    """The body as ``struct(rows, lossy)``, with a list of values per record; null rows unless it is a list of objects."""
+    """The body as ``struct(rows, lossy)``: a list of values per record, or null unless it is a list of objects."""
     rows = f"transform(j.value, r -> array({', '.join(f'r.{quoted(name)}' for name in features)}))"
     cells = f"named_struct('rows', IF(forall(j.value, r -> r IS NOT NULL), {rows}, NULL), 'lossy', j.lossy)"
     return f"transform(array({strict_json('body', dict.fromkeys(features, kind), array=True)}), j -> {cells})[0]"
@@ -87,7 +87,8 @@ def request_records(
     """
     explode = "posexplode_outer" if keep_invalid else "posexplode"
     records = parsed.selectExpr(*keep, f"{explode}(records) AS (record_no, _record)")
-    return records.selectExpr(*keep, "record_no", *(f"_record[{i}] AS {quoted(name)}" for i, name in enumerate(features)))
+    values = (f"_record[{position}] AS {quoted(name)}" for position, name in enumerate(features))
+    return records.selectExpr(*keep, "record_no", *values)
 
 
 def refused_requests(parsed: DataFrame) -> DataFrame:

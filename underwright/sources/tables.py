@@ -10,6 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,7 +81,7 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), **options: str) -> None:
-    # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
+    """Write Parquet. Each partition is gathered into few files, yet one too large for a task is split."""
     arranged = df.hint("rebalance", *partition_by) if partition_by else df
     with tuned(df.sparkSession):
         arranged.write.options(**options).mode(mode).partitionBy(*partition_by).parquet(path)
@@ -93,6 +94,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the partitions and the order of rows exactly."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
 class Output:
     """The folder into which a job writes its tables and reports.
 
@@ -115,11 +124,15 @@ class Output:
         write_table(df, self.path(name), "overwrite", partition_by, partitionOverwriteMode=replaced)
         return self.read(name, df.schema.toDDL())
 
-    def append_new(self, name: str, df: DataFrame, key: Sequence[str]) -> DataFrame:
+    def append_new(self, name: str, df: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key the table does not hold yet, so that a repeated or resumed load adds no copies."""
-        new_rows = df.join(self.read(name, df.schema.toDDL()).select(*key), list(key), "left_anti")
-        write_table(new_rows.selectExpr(*map(quoted, df.columns)), self.path(name), "append")
-        return self.read(name, df.schema.toDDL())
+        new_rows = df
+        if files.exists(self.spark, self.path(name)):
+            # The range of the leading key column lets the scan skip what earlier loads have stored.
+            lowest, highest = df.agg(F.min(key[0]), F.max(key[0])).first()
+            stored = self.read(name, df.select(*key).schema.toDDL()).where(F.col(key[0]).between(lowest, highest))
+            new_rows = df.join(stored, list(key), "left_anti").selectExpr(*map(quoted, df.columns))
+        write_table(new_rows, self.path(name), "append")
 
     def read(self, name: str, schema: str) -> DataFrame:
         """The given columns of one of the job's tables; empty if nothing has been written to it."""

@@ -15,16 +15,21 @@ from underwright.sources.snapshots import SnapshotTable
 from underwright.sources.tables import Output
 from underwright.streaming.runner import computed_once, keep_current, read_stream, run, write_batch
 
-_CHANGES_SCHEMA = (
-    f"{ddl(EXTRACT_FIELDS)}, extracted_on date, source_id bigint, n_lines bigint, first_extracted_on date, batch_id bigint"
-)
+_CHANGE_FIELDS = {
+    **EXTRACT_FIELDS,
+    "extracted_on": "date",
+    "source_id": "bigint",
+    "n_lines": "bigint",
+    "first_extracted_on": "date",
+    "batch_id": "bigint",
+}
 
 
 def current_dossiers(out: Output) -> DataFrame:
     """The table that ``stream_merge_extracts`` keeps, with all columns: its last snapshot and the changes since."""
     snapshots = SnapshotTable(out.spark, out.path("dossiers"))
     folded = snapshots.latest_number()
-    parts = out.read("changes", _CHANGES_SCHEMA).where(f"batch_id > {folded}").drop("batch_id")
+    parts = out.read("changes", ddl(_CHANGE_FIELDS)).where(f"batch_id > {folded}").drop("batch_id")
     if folded >= 0:
         parts = parts.unionByName(snapshots.read(number=folded))
     return latest_records(parts, n_lines="sum(n_lines)", first_extracted_on="min(first_extracted_on)")
@@ -50,23 +55,29 @@ def stream_merge_extracts(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with computed_once(parse_lines(batch)) as parsed:
-            changes = latest_records(records_of_lines(parsed), n_lines="count(*)", first_extracted_on="min(extracted_on)")
+            records = records_of_lines(parsed)
+            changes = latest_records(records, n_lines="count(*)", first_extracted_on="min(extracted_on)")
             write_batch(out, "changes", changes, batch_id)
             write_batch(out, "quarantine", unusable_lines(parsed), batch_id)
         if batch_id - snapshots.latest_number() >= max(batches_per_snapshot, 1):
             snapshots.publish(current_dossiers(out), batch_id)
 
     run(read_stream(spark, data_dir, "extract_lines", files_per_batch).writeStream.foreachBatch(upsert), out, follow)
-    return current_dossiers(out).selectExpr(
-        *DOSSIER_KEY, "n_lines", "first_extracted_on", "source_id AS line_id", "extracted_on", "tdprcposa", "hmin_r1_min", "nb_obs"
-    )
+    history = ["n_lines", "first_extracted_on", "source_id AS line_id", "extracted_on"]
+    return current_dossiers(out).selectExpr(*DOSSIER_KEY, *history, "tdprcposa", "hmin_r1_min", "nb_obs")
 
 
 def stream_generation_decisions(
-    spark: SparkSession, data_dir: str, *, files_per_batch: int | None = None, follow: bool = False, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int | None = None,
+    follow: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep the volume and decision mix per request month and entity current in ``monthly`` as applications arrive."""
-    arriving = derive(read_stream(spark, data_dir, "applications", files_per_batch), ["gen_demande", "entite", "decision_finale"])
+    applications = read_stream(spark, data_dir, "applications", files_per_batch)
+    arriving = derive(applications, ["gen_demande", "entite", "decision_finale"])
     dated = with_columns(arriving.where("gen_demande IS NOT NULL"), entite="coalesce(entite, 'none')")
     counts = decision_counts(dated, ["gen_demande", "entite"])
     monthly = with_columns(counts, accept_rate="try_divide(n_acp, n_requests - n_undecided)")

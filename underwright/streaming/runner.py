@@ -24,7 +24,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def run(writer: DataStreamWriter, out: Output, follow: bool = False) -> None:
-    """Run a stream from its checkpoint in the output folder: until it has caught up or, to ``follow``, until stopped."""
+    """Run a stream from its checkpoint in the output folder, until it has caught up or, to ``follow``, for good."""
     writer = writer.option("checkpointLocation", out.path("checkpoint"))
     with tuned(out.spark):
         query = (writer if follow else writer.trigger(availableNow=True)).start()

@@ -1,4 +1,4 @@
-"""Streaming jobs of the scoring service: answering requests, scoring applications, and watching both volume and drift."""
+"""Streaming jobs of the scoring service: answering requests, scoring applications, and watching volume and drift."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from underwright.domain import DECISION_THRESHOLD, DRIFT_PSI, PRODUCTION_VERSION
 from underwright.functions.sql import literal, named, with_columns
+from underwright.models.evaluation import score_baseline
 from underwright.models.store import open_store
 from underwright.models.trees import TreeEnsemble, decision
 from underwright.operators.population import apply_exclusions
-from underwright.operators.stability import Baseline
 from underwright.sources.requests import first_deliveries, parse_requests, refused_requests, request_records
 from underwright.sources.tables import Output, materialize
 from underwright.streaming.runner import computed_once, keep_current, read_stream, run, write_batch
@@ -122,7 +122,7 @@ def stream_score_drift(
     """Keep the drift of live scores against the reference set current in ``weekly``, with an alert per week."""
     store = open_store(spark, data_dir, registry)
     model = store.model(version)
-    baseline = Baseline.of(materialize(model.score(store.reference_set(version)).select("score")), ["score"])
+    baseline = score_baseline(store.reference_set(version), model)
     baseline = replace(baseline, counts=materialize(baseline.counts))
 
     dated = read_stream(spark, data_dir, "score_requests", files_per_batch).where("sent_at IS NOT NULL")
