@@ -148,7 +148,9 @@ def test_elimination_keeps_the_telling_features(spark, made_up_data, tmp_path):
 
 
 def test_of_equal_sizes_elimination_takes_the_smaller(spark):
-    table = selection.Elimination(list("abcd"), {1: 0.6, 2: 0.8, 3: 0.8, 4: 0.7}).table(spark).collect()
+    aucs = {4: 0.7, 3: 0.8, 2: 0.8, 1: 0.6}
+    assert selection.best_size(aucs) == 2
+    table = selection.Elimination(["a", "b"], ["c", "d"], aucs).table(spark).collect()
     assert [row[:3] for row in table] == [("a", True, 1), ("b", True, 1), ("c", False, 2), ("d", False, 3)]
 
 
