@@ -49,6 +49,13 @@ def test_an_unfit_setting_gives_a_message_and_status_1(spark, tiny_data, capsys)
     assert "probability" in capsys.readouterr().err
 
 
+def test_a_folder_with_other_files_is_not_written_to(spark, tiny_data, tmp_path, capsys):
+    (tmp_path / "flags").mkdir()
+    (tmp_path / "flags" / "notes.txt").write_text("keep me")
+    assert main(["application_flags", "--data", tiny_data, "--output", str(tmp_path)]) == 1
+    assert "no job wrote" in capsys.readouterr().err and (tmp_path / "flags" / "notes.txt").exists()
+
+
 def test_the_review_queue_is_read_by_index(spark, tiny_data, tmp_path, capsys):
     size = reference_review_queue(spark, tiny_data, output=str(tmp_path)).count()
 

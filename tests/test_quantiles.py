@@ -26,7 +26,7 @@ def awkward_series(size=3001):
     }
 
 
-@pytest.mark.parametrize("ranges_per_pass", [250_000, 1])
+@pytest.mark.parametrize("ranges_per_pass", [100_000, 1])
 def test_quantiles_equal_those_of_a_sort(spark, monkeypatch, ranges_per_pass):
     monkeypatch.setattr(quantiles, "_RANGES_PER_PASS", ranges_per_pass)
     monkeypatch.setattr(quantiles, "_MIN_PARTS", 8)

@@ -83,7 +83,7 @@ def test_training_stops_on_unfit_input(spark, small_data, tmp_path):
             train_and_publish_model(spark, "unused", source=str(tmp_path / str(number)), registry=registry)
     with pytest.raises(ValueError, match="three dot-separated numbers"):
         train_and_publish_model(spark, small_data, version="../1.0.0", registry=registry)
-    assert not (tmp_path / "models").exists()
+    assert not list((tmp_path / "models").glob("model_v*"))
 
 
 def test_scoring_stops_without_a_model(spark, tiny_data, tmp_path):

@@ -132,7 +132,7 @@ def test_cramers_v_of_degenerate_and_perfect_tables(spark):
 
 def test_the_risk_study_writes_every_report_it_lists(spark, tiny_data, tmp_path):
     summary = {row.report: row for row in studies.risk_study_run(spark, tiny_data, output=str(tmp_path)).collect()}
-    assert sorted(summary) == sorted(path.name for path in tmp_path.iterdir())
+    assert sorted(summary) == sorted(path.name for path in tmp_path.iterdir() if path.is_dir())
     assert all(row.n_rows > 0 and row.value is not None for row in summary.values())
     on_its_own = risk.bad_rate_by_generation(spark, tiny_data).collect()
     assert_rows(spark.read.parquet(str(tmp_path / "bad_rates")), on_its_own)

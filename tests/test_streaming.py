@@ -40,7 +40,7 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, tiny_data, tmp_path, na
     # As if the job had died after writing its second batch but before recording that.
     for commit in (output / "checkpoint" / "commits").glob("*1*"):
         commit.unlink()
-    redelivered = first if source == "score_requests" else []
+    redelivered = [*first, *[late[0]] * 500] if source == "score_requests" else []
     add_file(data, source, table.take([*late, *redelivered]))
     assert_matches_sql(catch_up(), statements()[name], tiny_data)
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, NumericType
+from pyspark.sql.types import DoubleType, FractionalType, NumericType
 
 from underwright.domain import TARGET
 from underwright.functions.numbers import band_number, present, ratio
@@ -41,7 +41,7 @@ def modality_counts(
     A row with a missing target is an applicant without outcome; a fractional target counts partly as good and partly
     as bad. Modalities are text, or doubles if ``numeric``.
     """
-    is_fractional = target in columns_of_type(df, DoubleType)
+    is_fractional = target in columns_of_type(df, FractionalType)
     rows = with_columns(
         df,
         _good=present(quoted(target)) if is_fractional else quoted(target),
@@ -143,9 +143,7 @@ def marginal_analysis(
     return table
 
 
-def band_counts(
-    df: DataFrame, bands: Bands, target: str = TARGET, weight: str | None = None
-) -> DataFrame:
+def band_counts(df: DataFrame, bands: Bands, target: str = TARGET, weight: str | None = None) -> DataFrame:
     """``modality_counts`` of banded variables: the modality is the band's number from 1, and empty bands are kept."""
     edges = band_edges(OrderStatistics.of_columns(df, list(bands)), bands)
     grid = band_table(df.sparkSession, edges).withColumnRenamed("band_no", "modality")
@@ -155,9 +153,7 @@ def band_counts(
     return grid.join(F.broadcast(counts), ["variable", "modality"], "left").fillna(0, list(_COUNTS))
 
 
-def risk_by_band(
-    df: DataFrame, bands: Bands, target: str = TARGET, weight: str | None = None
-) -> DataFrame:
+def risk_by_band(df: DataFrame, bands: Bands, target: str = TARGET, weight: str | None = None) -> DataFrame:
     """Volume and risk per band of each variable, against the variable's average risk."""
     own_bands = window(["variable"])
     return band_counts(df, bands, target, weight).selectExpr(

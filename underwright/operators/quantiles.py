@@ -3,7 +3,7 @@
 Spark's ``percentile`` gathers all distinct values of a variable in one task. Here a first pass counts the values in
 narrow ranges, which tells the range that each wanted rank lies in. Later passes look only inside those ranges and
 divide them further. Each pass is a map-side aggregation with a bounded result, so neither volume nor ties matter.
-Whole numbers and amounts take one or two passes; a trillion distinct values take four.
+Whole numbers and amounts take one or two passes; a trillion distinct values take four or five.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ QUARTILES = (Fraction(1, 4), HALF, Fraction(3, 4))
 _FIRST_PASS_BITS = 7
 
 # A later pass returns about this many ranges in all, but divides each range it looks into at least _MIN_PARTS ways.
-_RANGES_PER_PASS = 250_000
+_RANGES_PER_PASS = 100_000
 _MIN_PARTS = 64
 
 

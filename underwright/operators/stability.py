@@ -70,7 +70,7 @@ def level_stability(expected: DataFrame, actual: DataFrame, by: Sequence[str] =
     """``Baseline.stability`` for categories with any number of levels, from counts ``n`` per variable and ``value``.
 
     No grid of groups and levels is built. A group starts from the index it would have if it held none of the expected
-    levels, and each level that it does hold corrects that figure. Both inputs are read more than once.
+    levels, and each level that it does hold corrects that figure. Only totals per variable and group are broadcast.
     """
     empty = literal(EMPTY_SHARE)
     shares = with_variable_totals(expected, n_expected="sum(n)").selectExpr("*", "n / n_expected AS e").drop("n")
@@ -78,8 +78,9 @@ def level_stability(expected: DataFrame, actual: DataFrame, by: Sequence[str] =
     baseline = shares.groupBy("variable", "n_expected").agg(*named(all_absent="sum(if_absent)", levels="count(*)"))
 
     keys = [*by, "variable"]
+    sizes = actual.groupBy(*keys).agg(*named(n_actual="sum(n)"))
     held = (
-        actual.join(actual.groupBy(*keys).agg(*named(n_actual="sum(n)")), keys)
+        actual.join(F.broadcast(sizes), keys)
         .join(shares, ["variable", "value"], "left")
         .groupBy(*keys, "n_actual")
         .agg(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from underwright.domain import MODEL_FEATURES
@@ -13,9 +15,20 @@ from underwright.functions.sql import first_match, literal, named, quoted, with_
 OK = "ok"
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
+        yield batch if len(firsts) == batch.num_rows else batch.take(firsts)
+
+
 def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request once, however often it was delivered. On a stream the ids seen are kept as state."""
-    return requests.dropDuplicates(["request_id"])
+    """Each request once, however often it was delivered. On a stream the ids seen are kept as state.
+
+    Spark drops copies before the shuffle only in a batch job. On a stream each task first thins out its own, so that
+    a storm of retries does not all land on the one task that owns the request's id.
+    """
+    thinned = requests.mapInArrow(_drop_nearby_copies, requests.schema) if requests.isStreaming else requests
+    return thinned.dropDuplicates(["request_id"])
 
 
 def _cells(features: Sequence[str], kind: str) -> str:

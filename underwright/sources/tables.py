@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 # Header line, and quotes inside quoted fields doubled.
 _CSV_OPTIONS = {"header": "true", "escape": '"'}
 
+_OUTPUT_MARKER = "_UNDERWRIGHT"
 _MAX_REPORT_LINES = 10_000
 
 
@@ -105,12 +106,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
 class Output:
     """The folder into which a job writes its tables and reports.
 
-    Without a folder of the caller's choice, each run gets a new one inside the shared folder.
+    Without a folder of the caller's choice, each run gets a new one inside the shared folder. A chosen folder must be
+    new, empty or the output of an earlier job, so that replacing a table can never destroy anyone else's files.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, job: str):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+        contents = files.list_names(spark, self.folder)
+        if _OUTPUT_MARKER not in contents:
+            if contents:
+                raise DataError(f"{self.folder} holds files that no job wrote; choose a new or empty output folder")
+            files.write_text(spark, self.path(_OUTPUT_MARKER), "")
         log.info("%s writes to %s", job, self.folder)
 
     def path(self, name: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from underwright.domain import DOSSIER_KEY
 from underwright.functions.sql import with_columns
-from underwright.operators.dossiers import latest_records, records_of_lines, unusable_lines
+from underwright.operators.dossiers import latest_records, records_of_lines, unusable_lines, upsert
 from underwright.operators.features import derive
 from underwright.operators.generations import decision_counts
 from underwright.sources.extracts import parse_lines
@@ -25,14 +25,17 @@ _CHANGE_FIELDS = {
 }
 
 
-def current_dossiers(out: Output) -> DataFrame:
-    """The table that ``stream_merge_extracts`` keeps, with all columns: its last snapshot and the changes since."""
-    snapshots = SnapshotTable(out.spark, out.path("dossiers"))
+def _fold_changes(out: Output, snapshots: SnapshotTable) -> DataFrame:
+    """Merge the changes since the last snapshot into a new one, which bears the number of its last batch."""
     folded = snapshots.latest_number()
-    parts = out.read("changes", ddl(_CHANGE_FIELDS)).where(f"batch_id > {folded}").drop("batch_id")
-    if folded >= 0:
-        parts = parts.unionByName(snapshots.read(number=folded))
-    return latest_records(parts, n_lines="sum(n_lines)", first_extracted_on="min(first_extracted_on)")
+    changes = out.read("changes", ddl(_CHANGE_FIELDS)).where(f"batch_id > {folded}")
+    last_batch = changes.selectExpr("max(batch_id)").first()[0]
+    stored, delivered = snapshots.read(number=folded), changes.drop("batch_id")
+    if last_batch is None:
+        return delivered if stored is None else stored
+    history = {"n_lines": "sum(n_lines)", "first_extracted_on": "min(first_extracted_on)"}
+    merged = latest_records(delivered, **history) if stored is None else upsert(stored, delivered, **history)
+    return snapshots.publish(merged, last_batch)
 
 
 def stream_merge_extracts(
@@ -46,25 +49,25 @@ def stream_merge_extracts(
 ) -> DataFrame:
     """Keep the latest state of every delivered dossier as extract lines arrive, in whatever order.
 
-    A batch is upserted by writing one row per dossier it touches to ``changes``, so its cost does not grow with the
-    table. Every ``batches_per_snapshot`` batches the changes are folded into a snapshot of ``dossiers``. Unusable lines
-    and lines without a full key go to ``quarantine``.
+    A batch writes one row per dossier it touches to ``changes``, so its cost does not grow with the table. The changes
+    are merged into a new snapshot of ``dossiers``, with all columns, every ``batches_per_snapshot`` batches and when
+    the job has caught up. Unusable lines and lines without a full key go to ``quarantine``.
     """
     out = Output(spark, output, "stream_merge_extracts")
     snapshots = SnapshotTable(spark, out.path("dossiers"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def take_in(batch: DataFrame, batch_id: int) -> None:
         with computed_once(parse_lines(batch)) as parsed:
             records = records_of_lines(parsed)
             changes = latest_records(records, n_lines="count(*)", first_extracted_on="min(extracted_on)")
             write_batch(out, "changes", changes, batch_id)
             write_batch(out, "quarantine", unusable_lines(parsed), batch_id)
-        if batch_id - snapshots.latest_number() >= max(batches_per_snapshot, 1):
-            snapshots.publish(current_dossiers(out), batch_id)
+        if batch_id - snapshots.latest_number() >= batches_per_snapshot:
+            _fold_changes(out, snapshots)
 
-    run(read_stream(spark, data_dir, "extract_lines", files_per_batch).writeStream.foreachBatch(upsert), out, follow)
+    run(read_stream(spark, data_dir, "extract_lines", files_per_batch).writeStream.foreachBatch(take_in), out, follow)
     history = ["n_lines", "first_extracted_on", "source_id AS line_id", "extracted_on"]
-    return current_dossiers(out).selectExpr(*DOSSIER_KEY, *history, "tdprcposa", "hmin_r1_min", "nb_obs")
+    return _fold_changes(out, snapshots).selectExpr(*DOSSIER_KEY, *history, "tdprcposa", "hmin_r1_min", "nb_obs")
 
 
 def stream_generation_decisions(
