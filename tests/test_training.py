@@ -62,6 +62,7 @@ def test_fits_are_repeatable_and_convert_to_stored_trees(spark, made_up_data, le
     rows = read_table(spark, made_up_data, "model_rows")
     fitted = learner.fit(TrainingSet.of(rows, "row_id"))
     refitted = learner.fit(TrainingSet.of(rows.repartition(5), "row_id"))
+    assert len(fitted.model.trees) == fitted.model.getNumTrees
     scores = fitted.ensemble(spark).score(refitted.score(fitted.score(rows, "first"), "again"), "stored").toPandas()
     np.testing.assert_allclose(scores.again, scores["first"], atol=1e-12)
     np.testing.assert_allclose(scores.stored, scores["first"], atol=1e-12)

@@ -13,7 +13,6 @@ from underwright.functions.numbers import is_outside, present
 from underwright.functions.sql import literal, quoted, with_columns
 from underwright.operators.checks import require_numeric
 from underwright.operators.quantiles import HALF, OrderStatistics, interpolate, ranks_around
-from underwright.operators.reshape import melt
 
 # A number per column; None where the column had no value to take it from.
 _Values = Mapping[str, float | None]
@@ -63,7 +62,7 @@ class CleaningPolicy:
         series = {f"raw {name}": present(quoted(name)) for name, rule in self.rules.items() if not rule.like}
         for name in self.median_filled:
             series[f"plausible {name}"] = f"IF({self.is_implausible(name)}, NULL, {present(quoted(name))})"
-        statistics = OrderStatistics(melt(df, series))
+        statistics = OrderStatistics.of_expressions(df, series)
         replaced = {
             f"plausible {name}": statistics.count(f"raw {name}") - statistics.count(f"plausible {name}")
             for name in self.median_filled

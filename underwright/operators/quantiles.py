@@ -9,16 +9,17 @@ Whole numbers and amounts take one or two passes; a trillion distinct values tak
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from underwright.functions.numbers import magnitude
-from underwright.functions.sql import named, with_columns
-from underwright.operators.reshape import melt_numbers
+from underwright.functions.numbers import magnitude, present
+from underwright.functions.sql import named, quoted, with_columns
+from underwright.operators.checks import require_numeric
+from underwright.operators.reshape import melt
 from underwright.sources.tables import local_table
 
 HALF = Fraction(1, 2)
@@ -53,24 +54,37 @@ def interpolate(low: float, high: float, weight: float) -> float | None:
     return None if math.isnan(value) else value
 
 
+def _in_buckets(values: DataFrame) -> DataFrame:
+    """Add the range of the first pass. As one well-mixed long it is cheap to group and to join on."""
+    bucket = f"xxhash64(variable, {magnitude('value', _FIRST_PASS_BITS)})"
+    return with_columns(values.where("value IS NOT NULL"), bucket=bucket)
+
+
 class OrderStatistics:
     """Counts, extremes and values at exact ranks for each variable of a long ``variable, value`` table.
 
     Nulls are skipped. ``weight`` names a column of row counts if the table is already aggregated.
-    The table is scanned once per pass, so materialize it first if it is costly to compute.
+    The table is scanned once per pass, so materialize it first if it is costly to compute. ``only`` may give the same
+    table for just some variables, which lets later passes skip the columns whose ranks are already settled.
     """
 
-    def __init__(self, values: DataFrame, weight: str | None = None):
-        # One well-mixed long per variable and magnitude is much cheaper to group and join on than the two of them.
-        bucket = f"xxhash64(variable, {magnitude('value', _FIRST_PASS_BITS)})"
-        self._values = with_columns(values.where("value IS NOT NULL"), bucket=bucket)
+    def __init__(
+        self, values: DataFrame, weight: str | None = None, only: Callable[[Iterable[str]], DataFrame] | None = None
+    ):
+        self._only = only or (lambda variables: values)
         self._size = f"sum({weight})" if weight else "count(*)"
         self._ranges: dict[str, pd.DataFrame] = {}
-        self._keep(self._tally(self._values, ["variable", "bucket"]))
+        self._keep(self._tally(_in_buckets(values), ["variable", "bucket"]))
+
+    @classmethod
+    def of_expressions(cls, df: DataFrame, expressions: Mapping[str, str]) -> OrderStatistics:
+        """The statistics of named expressions over a wide table, each a double that is null where missing."""
+        return cls(melt(df, expressions), only=lambda names: melt(df, {name: expressions[name] for name in names}))
 
     @classmethod
     def of_columns(cls, df: DataFrame, columns: Sequence[str]) -> OrderStatistics:
-        return cls(melt_numbers(df, columns))
+        require_numeric(df, columns)
+        return cls.of_expressions(df, {name: present(quoted(name)) for name in columns})
 
     @property
     def variables(self) -> list[str]:
@@ -139,12 +153,13 @@ class OrderStatistics:
         coarse = pd.concat(self._ranges[name].loc[sorted(indexes)] for name, indexes in chosen.items())
         others = [self._ranges[name].drop(index=indexes) for name, indexes in chosen.items()]
         parts = max(_MIN_PARTS, _RANGES_PER_PASS // len(coarse))
+        values = _in_buckets(self._only(sorted(chosen)))
         targets = local_table(
-            self._values.sparkSession,
+            values.sparkSession,
             coarse[["bucket", "low", "high", "size"]].itertuples(index=False),
             "bucket bigint, _low double, _high double, _size bigint",
         )
-        inside = self._values.join(F.broadcast(targets), "bucket").where("value BETWEEN _low AND _high")
+        inside = values.join(F.broadcast(targets), "bucket").where("value BETWEEN _low AND _high")
         part = f"IF(_size <= {parts}, value, rint((value - _low) / (_high - _low) * {parts}))"
         finer = self._tally(with_columns(inside, _part=part), ["variable", "bucket", "_low", "_part"])
         self._keep(pd.concat([*(ranges for ranges in others if len(ranges)), finer]))
