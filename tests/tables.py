@@ -57,10 +57,11 @@ def columns(spark: SparkSession, **values: Any) -> DataFrame:
 
 
 def add_file(folder: Path, name: str, table: pa.Table) -> None:
-    """Add one more file to a table of a data folder."""
+    """Add one more file to a table of a data folder. It appears whole, as a running stream needs it to."""
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, target / f"part-{len(list(target.iterdir())):03d}.parquet")
+    pq.write_table(table, folder / "_incoming")
+    (folder / "_incoming").rename(target / f"part-{len(list(target.iterdir())):03d}.parquet")
 
 
 def read_arrow(folder: str | Path, name: str) -> pa.Table:

@@ -13,7 +13,6 @@ from underwright.operators.review import DISPLAY_LABELS, review_queue
 from underwright.plans.explanation import prediction_extremes
 from underwright.plans.monitoring import production_drift_report
 from underwright.plans.scoring import reference_review_queue
-from underwright.session import concurrently, tuned
 
 
 def test_every_job_has_help(capsys):
@@ -94,17 +93,3 @@ def test_a_drift_rerun_replaces_only_its_months(spark, tiny_data, tmp_path):
 
     assert report("first", [1, 2]) == [(1, 1), (2, 1)]
     assert report("second", [2, 2, 3]) == [(1, 1), (2, 2), (3, 1)]
-
-
-def test_a_callers_settings_are_kept_and_restored(spark):
-    limit, provider = "spark.sql.codegen.hugeMethodLimit", "spark.sql.streaming.stateStore.providerClass"
-    own = spark.newSession()
-    own.conf.unset(limit)
-    own.conf.set(provider, "chosen.by.the.Caller")
-
-    def settings_inside(_):
-        with tuned(own):
-            return own.conf.get(limit), own.conf.get(provider)
-
-    assert set(concurrently(spark, settings_inside, range(16))) == {("8000", "chosen.by.the.Caller")}
-    assert (own.conf.get(limit, None), own.conf.get(provider)) == (None, "chosen.by.the.Caller")

@@ -1,15 +1,19 @@
 """The streaming jobs reach the result of one batch when fed piecemeal, stopped, and made to replay."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.tables import MODEL_TABLES, add_file, copy_tables, read_arrow
+from tests.tables import MODEL_TABLES, add_file, arrow_table, copy_tables, read_arrow
 from underwright.cli import jobs
 from underwright.plans.ingestion import load_csv_extracts
 from underwright.plans.scoring import validate_requests
+from underwright.sources.snapshots import SnapshotTable
 from underwright.statements import statements
-from underwright.streaming.portfolio import stream_merge_extracts
+from underwright.streaming.portfolio import stream_generation_decisions, stream_merge_extracts
 from underwright.streaming.scoring import stream_score_requests
 
 STREAMS = {
@@ -45,6 +49,31 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, tiny_data, tmp_path, na
     assert_matches_sql(catch_up(), statements()[name], tiny_data)
 
 
+def test_a_following_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "out"
+    monthly = SnapshotTable(spark, str(output / "monthly"))
+    application = arrow_table("applications", [{"app_id": 1, "tdprdcreat": 20150101}])
+
+    def wait_for_snapshot(number):
+        deadline = time.monotonic() + 120
+        while monthly.latest_number() < number:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    add_file(data, "applications", application)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_generation_decisions, spark, str(data), follow=True, output=str(output))
+        try:
+            wait_for_snapshot(0)
+            add_file(data, "applications", application)
+            wait_for_snapshot(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_rows(job.result().select("entite", "n_requests"), [("none", 2)])
+
+
 def test_invalid_requests_are_quarantined_with_their_bodies(spark, small_data, tmp_path):
     stream_score_requests(spark, small_data, output=str(tmp_path / "stream"))
     validate_requests(spark, small_data, output=str(tmp_path / "batch"))
