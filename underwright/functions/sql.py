@@ -64,3 +64,12 @@ def named(**expressions: str) -> list[Column]:
 def with_columns(df: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns in one projection."""
     return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def spare_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with no column of the table."""
+    taken = {column.lower() for column in df.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name

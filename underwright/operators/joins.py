@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from underwright.functions.sql import is_one_of, named, quoted, with_columns
+from underwright.functions.sql import is_one_of, named, quoted, spare_name, with_columns
 from underwright.session import shuffle_partitions
 
 # A key is salted from this share of the rows on. Lighter skew is left to adaptive execution.
@@ -25,6 +25,19 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     return df.selectExpr(f"{_fingerprint(keys)} AS fingerprint").freqItems(["fingerprint"], _HOT_SHARE).first()[0]
 
 
+def _keyed_like(lookup: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lookup with the facts' key types, since equal numbers of different types hash differently.
+
+    A key that the facts' type cannot hold matches no fact, so its row is left out.
+    """
+    for key in keys:
+        wanted = facts.schema[key].dataType
+        if lookup.schema[key].dataType != wanted:
+            original = F.col(quoted(key))
+            lookup = lookup.where(original.try_cast(wanted) == original).withColumn(key, original.try_cast(wanted))
+    return lookup
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -36,15 +49,16 @@ def lookup_join(
     """Inner or left join to a table with one row per key, however large that table is.
 
     The facts of a hot key are spread over all tasks by a hash of ``spread_by``, and only that key's lookup row is
-    replicated. Pass ``hot`` if the hot keys are cheaper to find on another table than on ``facts``.
+    replicated. Pass ``hot`` if the hot keys are cheaper to find on another table with the key types of ``facts``.
     """
     if how not in ("inner", "left"):
         raise ValueError("a lookup join is either 'inner' or 'left'")
     is_hot = is_one_of(_fingerprint(keys), hot_keys(facts, keys) if hot is None else hot)
-    salts = shuffle_partitions(facts.sparkSession)
-    salted = with_columns(facts, _salt=f"IF({is_hot}, int(pmod({_fingerprint(spread_by)}, {salts})), 0)")
-    replicated = with_columns(lookup, _salt=f"explode(IF({is_hot}, sequence(0, {salts - 1}), array(0)))")
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    salt, salts = spare_name(facts, "salt"), shuffle_partitions(facts.sparkSession)
+    salted = with_columns(facts, **{salt: f"IF({is_hot}, int(pmod({_fingerprint(spread_by)}, {salts})), 0)"})
+    copies = f"explode(IF({is_hot}, sequence(0, {salts - 1}), array(0)))"
+    replicated = with_columns(_keyed_like(lookup, facts, keys), **{salt: copies})
+    return salted.join(replicated, [*keys, salt], how).drop(salt)
 
 
 def with_variable_totals(counts: DataFrame, **totals: str) -> DataFrame:

@@ -46,13 +46,13 @@ def start_session(name: str = "underwright", settings: Mapping[str, str] | None
 
 
 @contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
+def tuned(spark: SparkSession, settings: Mapping[str, str] = _RUNTIME_SETTINGS) -> Iterator[None]:
     """Fill in the preferred runtime settings that the session leaves open, until the last thread leaves the block."""
     with _tuning:
-        borrowed = [key for key in _RUNTIME_SETTINGS if _users[spark, key] or spark.conf.get(key, None) is None]
+        borrowed = [key for key in settings if _users[spark, key] or spark.conf.get(key, None) is None]
         for key in borrowed:
             _users[spark, key] += 1
-            spark.conf.set(key, _RUNTIME_SETTINGS[key])
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -72,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="underwright-")
         context.setCheckpointDir(folder)

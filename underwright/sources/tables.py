@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ from underwright.sources.schemas import TABLE_FIELDS, ddl
 
 log = logging.getLogger(__name__)
 
+Store = Callable[[DataFrame], DataFrame]
+
 # Header line, and quotes inside quoted fields doubled.
 _CSV_OPTIONS = {"header": "true", "escape": '"'}
 
@@ -88,13 +91,23 @@ def write_table(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]
         arranged.write.options(**options).mode(mode).partitionBy(*partition_by).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once into the shared folder, so that several passes can read it and survive lost executors."""
-    path = files.scratch_folder(df.sparkSession)
+def _stored(df: DataFrame, path: str) -> DataFrame:
     write_table(df, path, "append")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a table once into the shared folder, so that several passes can read it and survive lost executors."""
+    return _stored(df, files.scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A ``materialize`` for tables that no result depends on: they are removed at the end of the block."""
+    with files.temporary_folder(spark) as folder:
+        yield lambda df: _stored(df, f"{folder}/{uuid.uuid4().hex}")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but keeping the partitions and the order of rows exactly."""
     context = df.sparkSession.sparkContext
