@@ -9,6 +9,7 @@ import pytest
 from tests.tables import columns
 from underwright.domain import Period
 from underwright.functions import criteria, dates, numbers
+from underwright.functions.permutations import permuted
 from underwright.functions.sql import literal, quoted
 
 
@@ -92,3 +93,11 @@ def test_a_period_counts_its_last_month_whole():
     for text in ("2016-02..2016-01", "2016-01", "2016-13.."):
         with pytest.raises(ValueError):
             Period.parse(text)
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 64, 65, 1000])
+def test_permutations_are_one_to_one_and_favour_no_place(size):
+    found = permuted(np.arange(size), size, np.array([7], np.uint64)).tolist()
+    assert sorted(found) == list(range(size)) and (size < 10 or found != sorted(found))
+    firsts = np.bincount(permuted(np.zeros(1), size, np.arange(500 * size, dtype=np.uint64)), minlength=size)
+    assert 380 < firsts.min() and firsts.max() < 620
