@@ -6,12 +6,16 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.tables import add_file, arrow_table, csv_line, delivery, frame
+from underwright.cli import main
+from underwright.errors import DataError
 from underwright.operators import dossiers
+from underwright.operators.dossier_table import DossierTable
 from underwright.plans.ingestion import load_csv_extracts, merge_extracts
+from underwright.sources.csv_files import write_csv
 from underwright.sources.extracts import parse_lines, read_applications
 from underwright.sources.schemas import EXTRACT_FIELDS
 from underwright.sources.snapshots import SnapshotTable
-from underwright.sources.tables import read_table, write_csv
+from underwright.sources.tables import read_table
 
 SEPTEMBER, OCTOBER = date(2017, 9, 1), date(2017, 10, 1)
 
@@ -52,10 +56,49 @@ def test_loading_a_file_again_adds_no_rows(spark, tmp_path):
 
     records, quarantine = (spark.read.parquet(f"{output}/{name}") for name in ("records", "quarantine"))
     assert_rows(records.select("file_name", "line_no"), [("a.csv", 2), ("a.csv", 3), ("b.csv", 2)])
-    assert_rows(quarantine, [(4, "a.csv", 4, "bad_shape", "cut")])
+    assert_rows(quarantine.drop("line_hash"), [(4, "a.csv", 4, "bad_shape", "cut", SEPTEMBER)])
     assert_rows(spark.read.parquet(f"{output}/faulty_headers"), [("b.csv", ["nb_obs"])])
 
 
+def test_a_reused_file_name_loses_no_line_and_a_double_delivery_adds_none(spark, tmp_path):
+    data, loaded, merged = tmp_path / "data", str(tmp_path / "loaded"), str(tmp_path / "merged")
+    add_file(data, "applications", arrow_table("applications", []))
+    for first_id, month in ((1, SEPTEMBER), (21, OCTOBER)):
+        lines = [csv_line(tdprndt=month.month), f"cut in month {month.month}"]
+        add_file(data, "extract_lines", delivery("a.csv", month, first_id, lines))
+        add_file(data, "extract_lines", delivery("a.csv", month, first_id + 10, lines))
+        returned = load_csv_extracts(spark, str(data), output=loaded)
+        current = merge_extracts(spark, str(data), output=merged)
+    assert returned.count() == 8
+    assert_rows(spark.read.parquet(f"{loaded}/records").select("line_id", "tdprndt"), [(2, 9), (22, 10)])
+    assert_rows(current.select("tdprndt", "source_id"), [(9, 12), (10, 32)])
+    for quarantine in (f"{loaded}/quarantine", f"{merged}/quarantined_lines"):
+        assert_rows(spark.read.parquet(quarantine).select("line_id"), [(3,), (23,)])
+
+
+def test_a_merge_writes_only_what_was_delivered(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "out"
+    key = {"tdprnfoy": 1, "tdprncont": 1, "tdprncarte": 1}
+    add_file(data, "applications", arrow_table("applications", [{"app_id": n, **key, "tdprndt": n} for n in range(12)]))
+
+    def merge(*drawings: int) -> tuple[list[int], int]:
+        """Deliver a line for each drawing. Returns the sizes of the files' folders in force, and how many are new."""
+        if drawings:
+            lines = [csv_line(tdprndt=drawing, nb_obs=7) for drawing in drawings]
+            add_file(data, "extract_lines", delivery(f"{drawings}.csv", OCTOBER, 100 * drawings[0], lines))
+        before = {path: path.stat().st_mtime_ns for path in output.glob("dossiers/*/*.parquet")}
+        merge_extracts(spark, str(data), runs_per_compaction=2, output=str(output))
+        after = {path: path.stat().st_mtime_ns for path in output.glob("dossiers/*/*.parquet")}
+        assert before.items() <= after.items()
+        sizes = [spark.read.parquet(folder).count() for folder in table.folders_in_force()]
+        return sizes, len({path.parent for path in after.keys() - before.keys()})
+
+    table = DossierTable(spark, str(output / "dossiers"))
+    assert [merge(1), merge(2), merge()] == [([12], 1), ([12, 1], 1), ([12, 1], 0)]
+    assert [merge(3), merge(4, 20)] == [([12, 2], 2), ([13], 2)]
+    assert_rows(table.read().where("nb_obs = 7").select("tdprndt"), [(1,), (2,), (3,), (4,), (20,)])
+
+
 @pytest.mark.parametrize("broadcast_keys", [1000, 0])
 def test_a_late_older_extract_never_overwrites_a_newer_one(spark, tmp_path, monkeypatch, broadcast_keys):
     monkeypatch.setattr(dossiers, "MAX_BROADCAST_KEYS", broadcast_keys)
@@ -77,7 +120,7 @@ def test_a_late_older_extract_never_overwrites_a_newer_one(spark, tmp_path, monk
         merged = merge_extracts(spark, str(second), output=output)
         assert_rows(merged.select("tdprncont", "outcome", "source_id", "tdprcposa", "nb_obs"), expected)
 
-    assert set(EXTRACT_FIELDS) <= set(SnapshotTable(spark, f"{output}/dossiers").read().columns)
+    assert set(EXTRACT_FIELDS) <= set(DossierTable(spark, f"{output}/dossiers").read().columns)
     assert_rows(spark.read.parquet(f"{output}/quarantined_applications").select("app_id"), [(903,)])
     assert_rows(spark.read.parquet(f"{output}/quarantined_lines").select("line_id", "status"), [(3, "no_key")])
 
@@ -101,7 +144,25 @@ def test_applications_survive_a_csv_round_trip(spark, tiny_data, tmp_path):
     assert_rows(reloaded, applications.collect())
 
 
-def test_a_spreadsheet_export_gets_ids_and_whole_numbers(spark, tmp_path):
-    (tmp_path / "export.csv").write_text("NOTE,ACTIVITE_DATE_min\nx,20150312.0\ny,soon\n")
+def test_a_spreadsheet_export_gets_ids_whole_numbers_and_its_line_breaks(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('NOTE,ACTIVITE_DATE_min\n"two\nlines, ""so""",20150312.0\ny,NA\n')
     rows = read_applications(spark, "unused", str(tmp_path / "export.csv")).orderBy("app_id").collect()
-    assert [tuple(row) for row in rows] == [("x", 20150312, 0), ("y", None, 1)]
+    assert [tuple(row) for row in rows] == [('two\nlines, "so"', 20150312, 0), ("y", None, 1)]
+
+
+def test_unreadable_rows_stop_a_job_or_are_set_aside(spark, tmp_path):
+    source, folder = tmp_path / "export.csv", tmp_path / "data"
+    source.write_text('app_id,hmin_r3_min,nb_obs\n1,3.0,\n2,"3,0",5\n3,,soon\n4,,2.5\n5,1\n6,1,2,3\n')
+    with pytest.raises(DataError, match="1 for hmin_r3_min, 2 for nb_obs, 2 for the number of fields"):
+        read_applications(spark, "unused", str(source))
+    assert main(["convert", str(source), str(folder)]) == 0
+    assert_rows(read_table(spark, str(folder), "applications"), [(1, 3.0, None)])
+    quarantined = [row.line for row in spark.read.parquet(str(folder / "quarantine")).collect()]
+    assert sorted(quarantined) == source.read_text().splitlines()[2:]
+
+
+@pytest.mark.parametrize("rest", ['2,"closed"\n', "2,plain\n"])
+def test_an_open_quote_cannot_swallow_rows(spark, tmp_path, rest):
+    (tmp_path / "export.csv").write_text(f'app_id,note\n1,"open\n{rest}')
+    with pytest.raises(DataError, match="not closed"):
+        read_applications(spark, "unused", str(tmp_path / "export.csv"))

@@ -2,13 +2,15 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import numpy as np
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.tables import MODEL_TABLES, add_file, arrow_table, copy_tables, read_arrow
+from tests.tables import MODEL_TABLES, add_file, arrow_table, copy_tables, csv_line, delivery, read_arrow
 from underwright.cli import jobs
+from underwright.operators.dossier_table import DossierTable
 from underwright.plans.ingestion import load_csv_extracts
 from underwright.plans.scoring import validate_requests
 from underwright.sources.snapshots import SnapshotTable
@@ -21,7 +23,7 @@ STREAMS = {
     "stream_daily_acceptance": ("score_requests", {}),
     "stream_score_drift": ("score_requests", {}),
     "stream_score_applications": ("staged_features", {}),
-    "stream_merge_extracts": ("extract_lines", {"batches_per_snapshot": 2}),
+    "stream_merge_extracts": ("extract_lines", {"batches_per_compaction": 2}),
     "stream_generation_decisions": ("applications", {}),
 }
 
@@ -74,6 +76,34 @@ def test_a_following_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_pa
     assert_rows(job.result().select("entite", "n_requests"), [("none", 2)])
 
 
+def test_readers_see_each_arrival_while_the_merge_is_still_following(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "out"
+    table = DossierTable(spark, str(output / "dossiers"))
+
+    def deliver(month):
+        add_file(data, "extract_lines", delivery("a.csv", date(2017, month, 1), 10 * month, [csv_line(nb_obs=month)]))
+
+    def current_after(commits):
+        deadline = time.monotonic() + 120
+        while len(table.folders_in_force()) < commits:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+        return table.read().select("nb_obs", "n_lines")
+
+    deliver(4)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_merge_extracts, spark, str(data), follow=True, output=str(output))
+        try:
+            assert_rows(current_after(1), [(4, 1)])
+            deliver(5)
+            assert_rows(current_after(2), [(5, 2)])
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().count() == 1
+
+
 def test_invalid_requests_are_quarantined_with_their_bodies(spark, small_data, tmp_path):
     stream_score_requests(spark, small_data, output=str(tmp_path / "stream"))
     validate_requests(spark, small_data, output=str(tmp_path / "batch"))

@@ -10,7 +10,7 @@ from underwright.functions.numbers import present
 from underwright.functions.sql import named, with_columns
 from underwright.operators.checks import require_columns
 from underwright.operators.features import derive
-from underwright.sources.extracts import OK
+from underwright.sources.extracts import OK, quarantine_entries
 from underwright.sources.schemas import EXTRACT_FIELDS
 
 NO_KEY = "no_key"
@@ -19,7 +19,8 @@ HAS_KEY = "(" + " AND ".join(f"{part} IS NOT NULL" for part in DOSSIER_KEY) + ")
 # The keys of a delivery are broadcast up to this many lines, which is 64 MB of keys.
 MAX_BROADCAST_KEYS = 2_000_000
 
-_DETAILS = [name for name in EXTRACT_FIELDS if name not in DOSSIER_KEY]
+# The columns that describe all records of a dossier rather than its current one, and how each is combined.
+_HISTORY = {"in_applications": "max", "n_lines": "sum", "first_extracted_on": "min"}
 
 
 def duplicate_dossiers(applications: DataFrame) -> DataFrame:
@@ -50,27 +51,28 @@ def records_of_lines(parsed: DataFrame) -> DataFrame:
 def unusable_lines(parsed: DataFrame) -> DataFrame:
     """The lines that ``records_of_lines`` leaves out, with the reason as ``status``."""
     rejected = with_columns(parsed.where(f"NOT {HAS_KEY}"), status=f"IF(status = '{OK}', '{NO_KEY}', status)")
-    return rejected.select("line_id", "file_name", "line_no", "status", "line")
+    return quarantine_entries(rejected)
 
 
-def latest_records(records: DataFrame, **history: str) -> DataFrame:
+def latest_records(records: DataFrame) -> DataFrame:
     """The whole record with the latest ``extracted_on``, then the greatest ``source_id``, of each dossier.
 
-    Keywords name aggregates over all the dossier's records. The order in which records arrive plays no part, and a
-    dossier with very many of them is reduced before the shuffle.
+    The order in which records arrive plays no part, and a dossier with very many of them is reduced before the shuffle.
     """
-    winner = f"max_by(struct({', '.join(_DETAILS)}, extracted_on, source_id), struct(extracted_on, source_id))"
+    history = {name: f"{combine}({name})" for name, combine in _HISTORY.items() if name in records.columns}
+    details = [name for name in records.columns if name not in DOSSIER_KEY and name not in history]
+    winner = f"max_by(struct({', '.join(details)}), struct(extracted_on, source_id))"
     latest = records.groupBy(*DOSSIER_KEY).agg(*named(winner=winner, **history))
     return latest.select(*DOSSIER_KEY, "winner.*", *history)
 
 
-def upsert(stored: DataFrame, delivered: DataFrame, **history: str) -> DataFrame:
+def upsert(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """``latest_records`` of a table that already has one record per dossier, together with a delivery.
 
     If the delivery is small, the dossiers that it does not touch pass through without being sorted or shuffled.
     """
     if delivered.count() > MAX_BROADCAST_KEYS:
-        return latest_records(stored.unionByName(delivered), **history)
+        return latest_records(stored.unionByName(delivered))
     keys = F.broadcast(delivered.select(*DOSSIER_KEY).distinct())
     touched, untouched = (stored.join(keys, list(DOSSIER_KEY), how) for how in ("left_semi", "left_anti"))
-    return latest_records(touched.unionByName(delivered), **history).unionByName(untouched)
+    return latest_records(touched.unionByName(delivered)).unionByName(untouched)

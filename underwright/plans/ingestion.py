@@ -9,63 +9,89 @@ from pyspark.sql import DataFrame, SparkSession
 from underwright.domain import DOSSIER_KEY
 from underwright.functions.sql import with_columns
 from underwright.operators import dossiers
+from underwright.operators.dossier_table import DossierTable
 from underwright.session import side_by_side
-from underwright.sources.extracts import OK, faulty_headers, parse_lines
+from underwright.sources.extracts import (
+    DELIVERY,
+    LINE_IDENTITY,
+    OK,
+    copied_lines,
+    deliveries,
+    faulty_headers,
+    parse_lines,
+    quarantine_entries,
+    with_line_hash,
+)
 from underwright.sources.schemas import EXTRACT_FIELDS
 from underwright.sources.snapshots import SnapshotTable
-from underwright.sources.tables import Output, materialize, read_declared, read_table, spread
+from underwright.sources.tables import Output, materialize, read_declared, read_table, scratch, spread
 
 log = logging.getLogger(__name__)
 
-# What identifies a line even when its file is delivered again.
-_LINE = ("file_name", "line_no")
-
 
 def load_csv_extracts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load delivered CSV lines into a typed table, setting broken lines aside.
 
-    Appends to ``records`` and ``quarantine``; lines that are already there are skipped, so loading a file again adds
-    nothing. Files whose header lacks a column are listed in ``faulty_headers``. Returns every line with its status.
+    Appends to ``records`` and ``quarantine``. A line that came before, with the same text at the same place of the same
+    extract, is skipped, so loading a file again adds nothing. Files whose header lacks a column are listed in
+    ``faulty_headers``. Returns every line with its status.
     """
     out = Output(spark, output, "load_csv_extracts")
     lines = read_declared(spark, data_dir, "extract_lines")
-    parsed = materialize(parse_lines(spread(lines)))
-    usable, broken = parsed.where(f"status = '{OK}'"), parsed.where(f"status <> '{OK}'")
+    parsed = materialize(with_line_hash(parse_lines(spread(lines))))
+    firsts = parsed.join(materialize(copied_lines(parsed)), "line_id", "left_anti")
+    usable, broken = firsts.where(f"status = '{OK}'"), firsts.where(f"status <> '{OK}'")
     faulty, *_ = side_by_side(
         spark,
         lambda: out.table("faulty_headers", faulty_headers(lines)).count(),
-        lambda: out.append_new("records", usable.drop("line", "status"), _LINE),
-        lambda: out.append_new("quarantine", broken.select("line_id", *_LINE, "status", "line"), _LINE),
+        lambda: out.append_new("records", usable.drop("line", "status"), LINE_IDENTITY),
+        lambda: out.append_new("quarantine", quarantine_entries(broken), LINE_IDENTITY),
     )
     if faulty:
         log.warning("%d headers lack required columns, see %s", faulty, out.path("faulty_headers"))
     return parsed.selectExpr("line_id", "status", *EXTRACT_FIELDS)
 
 
-def merge_extracts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Upsert the delivered lines into the table of dossiers, which the first run seeds from the applications.
-
-    The newest extract of a dossier wins, whenever it arrived. Each run publishes a new snapshot of ``dossiers``, so one
-    that dies leaves the previous table readable. Unusable lines and rows without a full key are quarantined.
-    Returns what happened to each dossier: ``kept``, ``inserted`` or ``updated``.
+def _merge_lines(out: Output, table: DossierTable, lines: DataFrame, applications: DataFrame | None) -> None:
+    with scratch(out.spark) as store:
+        parsed = store(parse_lines(lines))
+        records = with_columns(dossiers.records_of_lines(parsed), in_applications="false")
+        unusable = dossiers.unusable_lines(parsed)
+        firsts = unusable.join(copied_lines(unusable), "line_id", "left_anti")
+        if applications is not None:
+            seed = with_columns(dossiers.records_of_applications(applications), in_applications="true")
+            records = seed.unionByName(records)
+            out.table("quarantined_applications", applications.where(f"NOT {dossiers.HAS_KEY}"))
+        side_by_side(
+            out.spark, lambda: out.append_new("quarantined_lines", firsts, LINE_IDENTITY), lambda: table.merge(records)
+        )
+
+
+def merge_extracts(
+    spark: SparkSession, data_dir: str, *, runs_per_compaction: int = 20, output: str | None = None
+) -> DataFrame:
+    """Upsert the delivered lines into the table ``dossiers``, which the first run seeds from the applications.
+
+    The newest extract of a dossier wins, whenever it arrived. Files that are listed in ``deliveries`` as merged are not
+    parsed again, and a run writes only the dossiers that it touches; one that dies leaves the table as it was. Unusable
+    lines and rows without a full key are quarantined. Returns what happened to each dossier: ``kept``, ``inserted`` or
+    ``updated``.
     """
     out = Output(spark, output, "merge_extracts")
-    table = SnapshotTable(spark, out.path("dossiers"))
-    parsed = materialize(parse_lines(spread(read_declared(spark, data_dir, "extract_lines"))))
-    out.append_new("quarantined_lines", dossiers.unusable_lines(parsed), _LINE)
-    delivered = with_columns(dossiers.records_of_lines(parsed), in_applications="false")
-
-    history = {"in_applications": "max(in_applications)"}
-    if (stored := table.read()) is not None:
-        merged = table.publish(dossiers.upsert(stored, delivered, **history))
-    else:
-        applications = read_table(spark, data_dir, "applications")
-        seed = with_columns(dossiers.records_of_applications(applications), in_applications="true")
-        out.table("quarantined_applications", applications.where(f"NOT {dossiers.HAS_KEY}"))
-        merged = table.publish(dossiers.latest_records(seed.unionByName(delivered), **history))
+    table, ledger = DossierTable(spark, out.path("dossiers")), SnapshotTable(spark, out.path("deliveries"))
+    lines = read_declared(spark, data_dir, "extract_lines")
+    # The ledger is written last. Merging a file twice is harmless, skipping one is not.
+    if (merged := ledger.read()) is None:
+        seed = read_table(spark, data_dir, "applications") if table.read() is None else None
+        _merge_lines(out, table, spread(lines), seed)
+        ledger.publish(deliveries(lines))
+    elif not (new := materialize(deliveries(lines).subtract(merged))).isEmpty():
+        _merge_lines(out, table, spread(lines).join(new, list(DELIVERY), "left_semi"), None)
+        ledger.publish(merged.union(new).hint("rebalance"))
+    table.compact(runs_per_compaction)
 
     outcome = "CASE WHEN extracted_on IS NULL THEN 'kept' WHEN in_applications THEN 'updated' ELSE 'inserted' END"
-    return merged.selectExpr(
+    return table.read().selectExpr(
         *DOSSIER_KEY, f"{outcome} AS outcome", "source_id", "tdprcposa", "tdprdcreat", "hmin_r1_min", "nb_obs"
     )
 

@@ -1,4 +1,4 @@
-"""Tables that are replaced as a whole and must stay readable meanwhile."""
+"""Things that are replaced as a whole and must stay readable meanwhile."""
 
 from __future__ import annotations
 
@@ -13,39 +13,55 @@ from underwright.sources.tables import write_table
 _MARKER = "_COMPLETE"
 
 
-class SnapshotTable:
-    """A folder of numbered Parquet snapshots, of which the highest complete one is the table.
+class NumberedFolders:
+    """Folders named ``<prefix>-<number>``, of which the highest complete one is in force.
 
-    A snapshot counts only once its marker file exists, so a writer that dies leaves the previous one in force.
-    Superseded snapshots are left for the storage's retention policy, since readers may still be scanning them.
+    A folder counts only once its marker file exists, so a writer that dies leaves the previous one in force.
+    Superseded folders are left for the storage's retention policy, since readers may still be scanning them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, folder: str, prefix: str):
+        self.spark = spark
         self._folder = folder
+        self._prefix = prefix
+
+    def path(self, number: int) -> str:
+        return f"{self._folder}/{self._prefix}-{number:010d}"
 
-    def _path(self, number: int) -> str:
-        return f"{self._folder}/snapshot-{number:010d}"
+    def _numbers(self) -> list[int]:
+        names = files.list_names(self.spark, self._folder)
+        return [int(match[1]) for name in names if (match := re.fullmatch(rf"{self._prefix}-([0-9]{{10}})", name))]
 
     def latest_number(self) -> int:
-        """The number of the snapshot in force, or -1 if there is none."""
-        for name in reversed(files.list_names(self._spark, self._folder)):
-            match = re.fullmatch(r"snapshot-([0-9]{10})", name)
-            if match and files.exists(self._spark, f"{self._folder}/{name}/{_MARKER}"):
-                return int(match[1])
-        return -1
+        """The number of the folder in force, or -1 if there is none."""
+        complete = (n for n in reversed(self._numbers()) if files.exists(self.spark, f"{self.path(n)}/{_MARKER}"))
+        return next(complete, -1)
+
+    def unused_number(self) -> int:
+        """A number above those of all folders, unfinished ones included."""
+        return max(self._numbers(), default=-1) + 1
+
+    def commit(self, number: int) -> None:
+        files.write_text(self.spark, f"{self.path(number)}/{_MARKER}", "")
+
+
+class SnapshotTable(NumberedFolders):
+    """A small table that is published whole, as one Parquet snapshot after another."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, "snapshot")
 
     def read(self, schema: StructType | None = None, number: int | None = None) -> DataFrame | None:
         """The snapshot in force, or the one of that number; None if there is none."""
         number = self.latest_number() if number is None else number
         if number < 0:
             return None
-        reader = self._spark.read.schema(schema) if schema else self._spark.read
-        return reader.parquet(self._path(number))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(number))
 
     def publish(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Write the next snapshot, or the one of that number, and put it in force."""
         number = self.latest_number() + 1 if number is None else number
-        write_table(df, self._path(number), "overwrite")
-        files.write_text(self._spark, f"{self._path(number)}/{_MARKER}", "")
+        write_table(df, self.path(number), "overwrite")
+        self.commit(number)
         return self.read(df.schema, number)

@@ -1,11 +1,11 @@
-"""Parquet and CSV tables: the jobs' inputs, their outputs and their intermediate results."""
+"""Parquet tables: the jobs' inputs, their outputs and their intermediate results."""
 
 from __future__ import annotations
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from underwright.errors import DataError
-from underwright.functions.sql import named, quoted
+from underwright.functions.sql import quoted
 from underwright.session import shared_folder, tuned
 from underwright.sources import files
 from underwright.sources.schemas import TABLE_FIELDS, ddl
@@ -25,9 +25,6 @@ log = logging.getLogger(__name__)
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Header line, and quotes inside quoted fields doubled.
-_CSV_OPTIONS = {"header": "true", "escape": '"'}
-
 _OUTPUT_MARKER = "_UNDERWRIGHT"
 _MAX_REPORT_LINES = 10_000
 
@@ -42,27 +39,6 @@ def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLE_FIELDS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
-    """CSV files with a header, typed by column name without an inference pass.
-
-    Names are lower-cased, undeclared columns stay text, and a value that does not fit its type becomes null.
-    """
-    text = spark.read.options(**_CSV_OPTIONS, enforceSchema="false").csv(path)
-
-    def typed(column: str) -> str:
-        kind = fields.get(column.lower(), "string")
-        # Spreadsheet exports write whole numbers as 20150312.0, which only converts by way of a decimal.
-        source = f"try_cast({quoted(column)} AS DECIMAL(38, 6))" if kind.endswith("int") else quoted(column)
-        return f"try_cast({source} AS {kind})"
-
-    return text.select(*named(**{column.lower(): typed(column) for column in text.columns}))
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Export a table to a new folder of CSV files that ``read_csv`` reads back."""
-    df.write.options(**_CSV_OPTIONS, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a table that is stored in too few files. Larger tables are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

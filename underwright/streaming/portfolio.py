@@ -6,68 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from underwright.domain import DOSSIER_KEY
 from underwright.functions.sql import with_columns
-from underwright.operators.dossiers import latest_records, records_of_lines, unusable_lines, upsert
+from underwright.operators.dossier_table import DossierTable
+from underwright.operators.dossiers import records_of_lines, unusable_lines
 from underwright.operators.features import derive
 from underwright.operators.generations import decision_counts
 from underwright.sources.extracts import parse_lines
-from underwright.sources.schemas import EXTRACT_FIELDS, ddl
-from underwright.sources.snapshots import SnapshotTable
-from underwright.sources.tables import Output
+from underwright.sources.tables import Output, local_table
 from underwright.streaming.runner import computed_once, keep_current, read_stream, run, write_batch
 
-_CHANGE_FIELDS = {
-    **EXTRACT_FIELDS,
-    "extracted_on": "date",
-    "source_id": "bigint",
-    "n_lines": "bigint",
-    "first_extracted_on": "date",
-    "batch_id": "bigint",
-}
 
-
-def _fold_changes(out: Output, snapshots: SnapshotTable) -> DataFrame:
-    """Merge the changes since the last snapshot into a new one, which bears the number of its last batch."""
-    folded = snapshots.latest_number()
-    changes = out.read("changes", ddl(_CHANGE_FIELDS)).where(f"batch_id > {folded}")
-    last_batch = changes.selectExpr("max(batch_id)").first()[0]
-    stored, delivered = snapshots.read(number=folded), changes.drop("batch_id")
-    if last_batch is None:
-        return delivered if stored is None else stored
-    history = {"n_lines": "sum(n_lines)", "first_extracted_on": "min(first_extracted_on)"}
-    merged = latest_records(delivered, **history) if stored is None else upsert(stored, delivered, **history)
-    return snapshots.publish(merged, last_batch)
+def _counted_records(parsed: DataFrame) -> DataFrame:
+    return with_columns(records_of_lines(parsed), n_lines="1L", first_extracted_on="extracted_on")
 
 
 def stream_merge_extracts(
     spark: SparkSession,
     data_dir: str,
     *,
-    batches_per_snapshot: int = 20,
+    batches_per_compaction: int = 20,
     files_per_batch: int | None = None,
     follow: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Keep the latest state of every delivered dossier as extract lines arrive, in whatever order.
 
-    A batch writes one row per dossier it touches to ``changes``, so its cost does not grow with the table. The changes
-    are merged into a new snapshot of ``dossiers``, with all columns, every ``batches_per_snapshot`` batches and when
-    the job has caught up. Unusable lines and lines without a full key go to ``quarantine``.
+    A batch commits one row, with all columns, for each dossier that it touches to the table ``dossiers``, whose readers
+    see it at once. So its cost does not grow with the table. Unusable lines and lines without a full key go to
+    ``quarantine``.
     """
     out = Output(spark, output, "stream_merge_extracts")
-    snapshots = SnapshotTable(spark, out.path("dossiers"))
+    table = DossierTable(spark, out.path("dossiers"))
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         with computed_once(parse_lines(batch)) as parsed:
-            records = records_of_lines(parsed)
-            changes = latest_records(records, n_lines="count(*)", first_extracted_on="min(extracted_on)")
-            write_batch(out, "changes", changes, batch_id)
             write_batch(out, "quarantine", unusable_lines(parsed), batch_id)
-        if batch_id - snapshots.latest_number() >= batches_per_snapshot:
-            _fold_changes(out, snapshots)
+            table.merge(_counted_records(parsed), batch_id)
+        table.compact(batches_per_compaction)
 
-    run(read_stream(spark, data_dir, "extract_lines", files_per_batch).writeStream.foreachBatch(take_in), out, follow)
+    lines = read_stream(spark, data_dir, "extract_lines", files_per_batch)
+    run(lines.writeStream.foreachBatch(take_in), out, follow)
+    if (current := table.read()) is None:
+        current = _counted_records(parse_lines(local_table(spark, [], lines.schema.toDDL())))
     history = ["n_lines", "first_extracted_on", "source_id AS line_id", "extracted_on"]
-    return _fold_changes(out, snapshots).selectExpr(*DOSSIER_KEY, *history, "tdprcposa", "hmin_r1_min", "nb_obs")
+    return current.selectExpr(*DOSSIER_KEY, *history, "tdprcposa", "hmin_r1_min", "nb_obs")
 
 
 def stream_generation_decisions(
