@@ -6,15 +6,17 @@ from math import inf, isnan, nan
 import numpy as np
 import pytest
 
-from tests.comparison import pairwise_auc
+from tests.comparison import assert_rows, pairwise_auc
 from tests.tables import columns, read_arrow
 from underwright.domain import MODEL_FEATURES
 from underwright.errors import DataError
+from underwright.models import leaves as leaves_module
+from underwright.models import shapley as shapley_module
 from underwright.models import trees as trees_module
 from underwright.models.effects import partial_dependence
 from underwright.models.evaluation import learning_curve
-from underwright.models.importance import permutation_importance
-from underwright.models.shapley import shapley_values
+from underwright.models.importance import permutation_importance, recipients
+from underwright.models.shapley import explain_rows, shapley_values
 from underwright.models.stacking import Blend, BlendedTrees
 from underwright.models.store import ModelTables
 from underwright.models.trees import Tree, TreeEnsemble
@@ -73,7 +75,7 @@ def with_column(matrix, position, values):
     return changed
 
 
-@pytest.mark.parametrize("compiled_nodes", [4000, 0])
+@pytest.mark.parametrize("compiled_nodes", [4000, 20, 0])
 def test_small_and_large_ensembles_score_alike(spark, monkeypatch, compiled_nodes):
     monkeypatch.setattr(trees_module, "MAX_COMPILED_NODES", compiled_nodes)
     model, matrix = random_model(0), random_rows(300)
@@ -84,6 +86,58 @@ def test_small_and_large_ensembles_score_alike(spark, monkeypatch, compiled_node
         model.score(rows.drop("b"))
 
 
+def test_a_model_of_any_size_scores_without_python(spark):
+    random, matrix = np.random.default_rng(0), random_rows(50)
+    model = TreeEnsemble([random_tree(random, 5) for _ in range(1600)])
+    scored = model.score(as_table(spark, matrix).repartition(2))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert sum(len(tree.conditions) for tree in model.trees) > 40_000 and "Python" not in plan
+    np.testing.assert_allclose([row.score for row in sorted(scored.collect())], scores_of(model, matrix), rtol=1e-13)
+
+
+def exact_shapley(output, row, background):
+    """The mean gain of each feature over all orders, where ``output`` maps a matrix to its rows' outputs."""
+    orders = list(permutations(range(len(FEATURES))))
+    coalitions = {frozenset(order[:size]) for order in orders for size in range(len(FEATURES) + 1)}
+    worth = {own: output(with_column(background, list(own), row[list(own)])).mean() for own in coalitions}
+    gains = np.zeros(len(FEATURES))
+    for order in orders:
+        gains[list(order)] += np.diff([worth[frozenset(order[:size])] for size in range(len(FEATURES) + 1)])
+    return gains / len(orders)
+
+
+@pytest.mark.parametrize("tabled_features", [10, 1])
+def test_a_blend_is_explained_against_another_background(spark, monkeypatch, tabled_features):
+    monkeypatch.setattr(shapley_module, "MAX_TABLED_FEATURES", tabled_features)
+    boosted, forest, matrix = random_model(2), TreeEnsemble(random_model(3).trees, log_odds=False), random_rows(900)
+    model = BlendedTrees(Blend(-1.0, {"boosted": 5.0, "forest": 0.5}, 1.0, None), [boosted, forest])
+
+    def output(rows):
+        return 5 * scores_of(boosted, rows) + 0.5 * np.array([walk(forest, row) for row in rows.tolist()]) - 1
+
+    table, background = as_table(spark, matrix), matrix[12:]
+    found = sorted(explain_rows(table.where("id < 12"), model, "id", table.where("id >= 12"), FEATURES).collect())
+    contributions = np.array([row.contributions for row in found])
+    errors = contributions - [exact_shapley(output, row, background) for row in matrix[:12]]
+    assert np.sqrt((errors**2).mean(axis=0)).max() < 0.1 * output(matrix).std() and not contributions[:, 3].any()
+    np.testing.assert_allclose([row.base_value for row in found], output(background).mean())
+    np.testing.assert_allclose(contributions.sum(axis=1) + found[0].base_value, output(matrix[:12]), atol=1e-9)
+
+
+def test_tiny_chunks_explain_like_one(spark, monkeypatch):
+    model, rows = random_model(5), as_table(spark, random_rows(60))
+
+    def explanations():
+        curve = partial_dependence(rows, model, ["a", "c"], features=FEATURES)
+        return curve.collect(), shapley_values(rows, model, "id", features=FEATURES).collect()
+
+    whole = explanations()
+    monkeypatch.setattr(leaves_module, "CHUNK_CELLS", 350)
+    assert len(list(leaves_module.in_chunks(list(leaves_module.leaves_of(model))))) > 1
+    for in_chunks, in_one in zip(explanations(), whole):
+        assert_rows(in_chunks, in_one)
+
+
 def test_shapley_values_equal_the_average_over_all_orders(spark):
     model, matrix = random_model(1), random_rows(25)
 
@@ -167,3 +221,26 @@ def test_permutation_importance_shuffles_across_the_whole_table(spark):
     again = permutation_importance(rows.repartition(3), model, "id", features=FEATURES).collect()
     assert {row.feature: row for row in again} == found
     assert permutation_importance(rows.where("bp = 1"), model, "id", features=FEATURES).isEmpty()
+
+
+def test_drops_match_exact_aucs_under_any_batch_size(spark, small_data):
+    store, repeats = ModelTables(spark, small_data), 3
+    model, rows = store.model("1.0.0"), store.reference_set("1.0.0")
+    found = {row.feature: row for row in permutation_importance(rows, model, "row_id", repeats).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    try:
+        assert {row.feature: row for row in permutation_importance(rows, model, "row_id", repeats).collect()} == found
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+    numbered = rows.selectExpr("*", "xxhash64(row_id) AS draw").orderBy("draw").toPandas()
+    matrix, labels = numbered[list(MODEL_FEATURES)].to_numpy(), numbered.bp.to_numpy()
+
+    def auc(changed):
+        return pairwise_auc(sum(tree.leaf_values(changed.T, MODEL_FEATURES) for tree in model.trees), labels)
+
+    donors = [recipients(np.arange(len(matrix)), len(matrix), 42, repeat + 1).argsort() for repeat in range(repeats)]
+    for position, name in enumerate(MODEL_FEATURES):
+        aucs = [auc(with_column(matrix, position, matrix[own, position])) for own in donors]
+        assert found[name].importance_mean == pytest.approx(found[name].baseline_auc - np.mean(aucs), abs=1e-4)
+        assert found[name].importance_std == pytest.approx(np.std(aucs), abs=1e-4)

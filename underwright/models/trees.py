@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property
+from itertools import accumulate
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +21,11 @@ from underwright.operators.checks import require_columns
 
 LEAF = -1
 
-# Up to this many nodes an ensemble becomes one SQL expression. A larger one would take longer to plan than to run.
-MAX_COMPILED_NODES = 4000
+# This much of an ensemble is compiled. More would take longer to plan than to run, so further trees are walked as data.
+MAX_COMPILED_NODES = 10_000
+_MAX_COMPILED_TREES = 200
+_WALKED_TREES = """array<struct<
+    depth: int, nodes: array<struct<feature: int, condition: double, left: int, right: int, default_left: boolean>>>>"""
 
 # Adds nothing, but a lambda takes its projection out of whole-stage code generation, where all trees would form one
 # method too long for the JVM to compile. On its own the projection is split into small methods, and six times faster.
@@ -97,12 +104,48 @@ class Tree:
             yield from self.paths(self.right_children[node], (*steps, (node, False)))
 
 
+def _add_leaves(margin: Column, trees: Sequence[Tree], features: Sequence[str]) -> Column:
+    """Add the trees' leaf values to a margin, one after the other, by walking one constant that holds all nodes."""
+    positions = {name: position for position, name in enumerate(features)}
+
+    def as_data(tree: Tree) -> dict:
+        nodes = zip(tree.features, tree.conditions, tree.left_children, tree.right_children, tree.default_left)
+        return {
+            "depth": max(len(steps) for _, steps in tree.paths()),
+            "nodes": [
+                dict(feature=positions.get(name), condition=condition, left=left, right=right, default_left=default)
+                for name, condition, left, right, default in nodes
+            ],
+        }
+
+    def leaf_value(tree: Column, row: Column) -> Column:
+        def descend(node: Column, _: Column) -> Column:
+            goes_left = F.coalesce(F.get(row, node["feature"]) < node["condition"], node["default_left"])
+            child = F.get(tree["nodes"], F.when(goes_left, node["left"]).otherwise(node["right"]))
+            return F.when(node["left"] == LEAF, node).otherwise(child)
+
+        return F.aggregate(F.array_repeat(F.lit(0), tree["depth"]), tree["nodes"][0], descend)["condition"]
+
+    stored = F.from_json(F.lit(json.dumps([as_data(tree) for tree in trees])), _WALKED_TREES)
+
+    def add_all(row: Column) -> Column:
+        return F.aggregate(stored, margin, lambda total, tree: total + leaf_value(tree, row))
+
+    # As the only element of an array, the row's features are gathered once rather than at every node.
+    return F.transform(F.array(F.array(*map(quoted, features)).cast("array<double>")), add_all)[0]
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """Trees whose leaves add up to a margin: the log-odds of a good payer or, for a forest, its probability."""
 
     trees: Sequence[Tree]
     log_odds: bool = True
+    intercept: ClassVar[float] = 0.0
+
+    @classmethod
+    def of_rows(cls, rows: Sequence[Row], log_odds: bool = True) -> TreeEnsemble:
+        return cls([Tree.of_row(row) for row in sorted(rows, key=lambda row: row.tree_no)], log_odds)
 
     @cached_property
     def features(self) -> list[str]:
@@ -115,21 +158,20 @@ class TreeEnsemble:
         """The ensembles behind the score. A blend has several; see ``probability``."""
         return [self]
 
+    @property
+    def terms(self) -> list[tuple[float, TreeEnsemble, bool]]:
+        return [(1.0, self, False)]
+
     def probability(self, margins: Sequence[np.ndarray]) -> np.ndarray:
         """Scores from the margins of the ``members``."""
         return 1 / (1 + np.exp(-margins[0])) if self.log_odds else margins[0]
 
     def margin(self) -> Column:
-        """The margin of rows whose missing features are null."""
-        if not self.features or sum(len(tree.conditions) for tree in self.trees) <= MAX_COMPILED_NODES:
-            return F.expr(" + ".join([*(tree.sql() for tree in self.trees), _SEPARATE_CODE]))
-        trees, features = self.trees, self.features
-
-        def margins(*columns: pa.Array) -> pa.Array:
-            matrix = feature_matrix(columns)
-            return pa.array(sum(tree.leaf_values(matrix, features) for tree in trees))
-
-        return F.arrow_udf(margins, "double")(*as_doubles(features))
+        """The margin of rows whose missing features are null. It is computed in the JVM for a model of any size."""
+        sizes = list(accumulate(len(tree.conditions) for tree in self.trees[:_MAX_COMPILED_TREES]))
+        compiled = bisect_right(sizes, MAX_COMPILED_NODES)
+        margin = F.expr(" + ".join([*(tree.sql() for tree in self.trees[:compiled]), _SEPARATE_CODE]))
+        return _add_leaves(margin, self.trees[compiled:], self.features) if compiled < len(self.trees) else margin
 
     def score(self, df: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability of a good payer. This is a plain projection, so it works on a stream too."""

@@ -91,4 +91,4 @@ def shapley_importance(
     spark: SparkSession, data_dir: str, *, version: str = PRODUCTION_VERSION, registry: str | None = None
 ) -> DataFrame:
     """Rank the features by their mean absolute Shapley contribution over all applicants."""
-    return shapley.shapley_importance(shapley_attributions(spark, data_dir, version=version, registry=registry))
+    return shapley.shapley_importance(*_subject(spark, data_dir, version, registry), "row_id")
