@@ -8,17 +8,20 @@ import pytest
 
 from tests.comparison import assert_rows
 from underwright.cli import main
-from underwright.domain import MODEL_FEATURES
+from underwright.domain import MODEL_FEATURES, Period
 from underwright.errors import DataError
+from underwright.models import store as store_module
 from underwright.models.audit import release_audit
 from underwright.models.learners import BoostedTrees
-from underwright.models.store import ModelRegistry, ModelTables
-from underwright.plans import monitoring, scoring
+from underwright.models.store import ModelRegistry, ModelStore, ModelTables, Release
+from underwright.plans import backtesting, monitoring, scoring
 from underwright.plans.training import train_and_publish_model
-from underwright.sources.tables import read_table, write_csv
+from underwright.sources.csv_files import write_csv
+from underwright.sources.tables import read_table
 from underwright.streaming.scoring import stream_score_applications
 
 FEW_TREES = BoostedTrees(max_trees=8, max_depth=3)
+FIRST_RELEASE = "model_v1.9.0/release-0000000000"
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +36,7 @@ def test_the_folder_is_complete(spark, small_data, published):
     (audit,) = monitoring.model_release_audit(spark, small_data, registry=str(registry)).collect()
     assert (audit.model_version, audit.n_trees, audit.files_ok, audit.schema_ok) == ("1.9.0", 8, True, True)
     assert audit.auc > 0.65 and audit.psi < 0.2
-    meta = json.loads((registry / "model_v1.9.0" / "meta.json").read_text())
+    meta = json.loads((registry / FIRST_RELEASE / "meta.json").read_text())
     assert (meta["var_model"], meta["threshold"]) == (list(MODEL_FEATURES), 0.5)
     reference = ModelRegistry(spark, str(registry)).reference_set("1.9.0")
     assert {row.row_id for row in reference.collect()} == set(scores.index[scores.subset == "monitoring"])
@@ -61,10 +64,51 @@ def test_a_csv_source_with_one_window_adds_its_own_version(spark, small_data, pu
     assert store.altered_files("1.9.0").isEmpty()
 
 
+def test_a_crash_changes_nothing_and_a_rerun_only_its_version(spark, small_data, published, tmp_path, monkeypatch):
+    registry = shutil.copytree(published[0], tmp_path / "registry")
+    store, window = ModelRegistry(spark, str(registry)), Period.parse("2014-03-10..2015-10-20")
+
+    def publish(version, trees):
+        settings = dict(model_window=window, monitoring_window=None, date_column="tdprdcreat", registry=str(registry))
+        return train_and_publish_model(spark, small_data, version=version, learner=BoostedTrees(trees), **settings)
+
+    def crash_in_publishing(version):
+        release = store.new_release(version)
+        release.save_model(store.trees().drop("model_version").limit(1), store.preprocessor("1.9.0"))
+        with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+            broken.setattr(Release, "checksums", lambda _: 1 / 0)
+            release.complete({}, store.reference_set("1.9.0"))
+
+    crash_in_publishing("1.9.0")
+    crash_in_publishing("2.0.0")
+    assert store.latest().version == "1.9.0" and len(store.model("1.9.0").trees) == 8
+
+    publish("2.0.0", 1)
+    days = publish("2.0.0", 2).join(read_table(spark, small_data, "applications"), "app_id").toPandas().tdprdcreat
+    assert (days.min(), days.max()) == (20140310, 20151020)
+    assert store.latest().version == "2.0.0" and len(store.model("2.0.0").trees) == 2
+    assert len(store.model("1.9.0").trees) == 8 and store.altered_files("1.9.0").isEmpty()
+
+
+def test_the_stored_drift_baseline_is_that_of_the_reference_set(spark, published):
+    store = ModelRegistry(spark, str(published[0]))
+    model = store.model("1.9.0")
+    stored, counted = store.baseline("1.9.0", model), ModelStore.baseline(store, "1.9.0", model)
+    assert stored.cuts == counted.cuts and len(stored.cuts) == 20
+    assert_rows(stored.counts, counted.counts.collect())
+
+
+def test_versions_are_evaluated_alike_in_groups(spark, tiny_data, monkeypatch):
+    together = backtesting.stored_model_evaluation(spark, tiny_data).collect()
+    monkeypatch.setattr(store_module, "NODES_PER_GROUP", 1)
+    assert [len(group) for group in ModelTables(spark, tiny_data).model_groups()] == [1] * 4
+    assert_rows(backtesting.stored_model_evaluation(spark, tiny_data), together)
+
+
 def test_verification_notices_a_changed_file(spark, published, tmp_path, capsys):
     registry = shutil.copytree(published[0], tmp_path / "registry", ignore=shutil.ignore_patterns("*.crc"))
     assert main(["verify", str(registry), "1.9.0"]) == 0
-    (registry / "model_v1.9.0" / "metrics.json").write_text('{"auc": 0.99}')
+    (registry / FIRST_RELEASE / "metrics.json").write_text('{"auc": 0.99}')
     assert main(["verify", str(registry), "1.9.0"]) == 1
     assert "metrics.json" in capsys.readouterr().err
 

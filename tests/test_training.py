@@ -11,7 +11,8 @@ from tests.comparison import pairwise_auc
 from tests.tables import add_file, columns
 from underwright.domain import INDICATOR_FEATURES, NUMERIC_FEATURES
 from underwright.errors import DataError
-from underwright.models import search, selection
+from underwright.models import learners, search, selection
+from underwright.models.evaluation import learning_curve, stopping_round
 from underwright.models.learners import BoostedTrees, FittedModel, RandomForest, TrainingSet
 from underwright.models.search import Between
 from underwright.plans import studies, training
@@ -68,6 +69,21 @@ def test_fits_are_repeatable_and_convert_to_stored_trees(spark, made_up_data, le
     np.testing.assert_allclose(scores.stored, scores["first"], atol=1e-12)
 
 
+def test_a_bad_round_followed_by_gains_does_not_end_a_fit():
+    assert stopping_round([0.5, 0.6, 0.4, 0.3]) is None
+    assert stopping_round([0.5, *[0.6] * 9, 0.4, *[0.39995] * 12]) == 21
+
+
+def test_a_fit_stops_ten_rounds_after_its_last_gain(spark, made_up_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(learners, "_FIRST_TREES", 8)
+    rows, features = read_table(spark, made_up_data, "model_rows").where("row_id < 400"), sorted(TELLING)
+    learner = BoostedTrees(1200, learning_rate=1.0, max_depth=3, min_leaf_rows=1, validation_share=0.3)
+    learner.fit(TrainingSet.of(rows, "row_id", features)).save(spark, str(tmp_path))
+    trees = FittedModel.load(spark, str(tmp_path)).ensemble(spark)
+    curve = learning_curve(rows.where(learner.is_set_aside("row_id")), trees, features=features)
+    assert 10 < len(trees.trees) == stopping_round([row.log_loss for row in sorted(curve.collect())])
+
+
 def test_unfit_training_tables_are_refused(spark, made_up_data):
     rows = read_table(spark, made_up_data, "model_rows")
     with pytest.raises(DataError, match="two classes"):
@@ -114,6 +130,12 @@ def test_the_forest_search_lists_its_best_settings(spark, made_up_data, tmp_path
     assert FittedModel.load(spark, str(tmp_path / "model")).model.getNumTrees == best.n_trees[0]
 
 
+@pytest.mark.parametrize("job", [training.boosted_quick_search, training.forest_quick_search])
+def test_the_quick_searches_find_a_good_model(spark, made_up_data, job):
+    (trial,) = job(spark, made_up_data, features=sorted(TELLING), draws=1).collect()
+    assert min(trial.cv_auc_mean, trial.test_auc) > 0.8
+
+
 def test_the_stack_is_linear_in_its_base_scores(spark, made_up_data, tmp_path):
     settings = dict(boosted=SMALL_BOOSTING, forest=SMALL_FOREST, folds=2, inverse_penalties=(0.1, 10))
     scores = training.stacked_model(spark, made_up_data, **settings, output=str(tmp_path)).toPandas()
@@ -139,12 +161,12 @@ def test_cross_validated_importance_finds_the_telling_features(spark, made_up_da
 
 
 def test_elimination_keeps_the_telling_features(spark, made_up_data, tmp_path):
-    settings = dict(learner=SMALL_FOREST, folds=2, min_features=16, output=str(tmp_path))
+    settings = dict(learner=SMALL_FOREST, folds=2, output=str(tmp_path))
     table = training.recursive_feature_elimination(spark, made_up_data, **settings).toPandas()
     aucs = json.loads((tmp_path / "auc_by_size.json").read_text())
     size = table.n_selected[0]
-    assert list(aucs) == ["16", "17", "18", "19"] and aucs[str(size)] == table.cv_auc[0] == max(aucs.values())
-    assert sorted(table.feature_rank) == [1] * size + list(range(2, 21 - size))
+    assert list(map(int, aucs)) == list(range(3, 20)) and aucs[str(size)] == table.cv_auc[0] == max(aucs.values())
+    assert sorted(table.feature_rank) == [1] * size + list(range(2, 21 - size)) and aucs["3"] > 0.8
     assert set(table.feature[table.selected]) >= TELLING
 
 
@@ -163,5 +185,5 @@ def test_the_model_study_compares_and_explains(spark, made_up_data, tmp_path):
     assert list(models.index[models.is_winner]) == [models.cv_auc.idxmax()]
     assert models.improvement_pct["benchmark"] == 0 and (models.psi < 0.2).all()
     assert set(json.loads((tmp_path / "selected_features.json").read_text())) == TELLING
-    for table in ("permutation_importance", "partial_dependence", "local_effects"):
+    for table in ("permutation_importance", "partial_dependence", "local_effects", "attributions"):
         assert {row.feature for row in spark.read.parquet(str(tmp_path / table)).collect()} == TELLING

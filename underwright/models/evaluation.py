@@ -26,6 +26,17 @@ PATIENCE = 10
 TOLERANCE = 1e-4
 
 
+def stopping_round(losses: Sequence[float], patience: int = PATIENCE, tolerance: float = TOLERANCE) -> int | None:
+    """The first round, from 1, that ends ``patience`` rounds in a row without a gain over the last that had one."""
+    best_round, best = 0, np.inf
+    for number, loss in enumerate(losses, start=1):
+        if loss < best - tolerance:
+            best_round, best = number, loss
+        elif number - best_round >= patience:
+            return number
+    return None
+
+
 def quality(tally: DataFrame, groups: Sequence[str], log_odds: bool = False) -> DataFrame:
     """The standard figures per group of a ``score_tally``, whose scores are probabilities or else ``log_odds``."""
     score, lowest, highest = (logistic(name) if log_odds else name for name in ("score", "min_score", "max_score"))

@@ -8,29 +8,35 @@ from __future__ import annotations
 import json
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from underwright.domain import EVALUATION_THRESHOLD, MODEL_FEATURES
+from underwright.domain import EVALUATION_THRESHOLD, INDICATOR_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES
 from underwright.errors import DataError
-from underwright.functions.sql import literal
-from underwright.models.trees import Tree, TreeEnsemble
+from underwright.functions.sql import is_one_of, literal, named
+from underwright.models.evaluation import score_baseline
+from underwright.models.trees import TreeEnsemble
 from underwright.operators.checks import require_columns
 from underwright.operators.preprocessor import InputTable, ModelInput, Preprocessor
+from underwright.operators.stability import Baseline
+from underwright.session import side_by_side
 from underwright.sources import files
+from underwright.sources.snapshots import NumberedFolders
 from underwright.sources.tables import collect_at_most, local_table, read_table
 
-# A model is handed to every task, so its size is checked when it is read.
-MAX_TREES = 20_000
-MAX_VERSIONS = 10_000
+# A model is handed to every task, so its size is checked when it is read. The widest search grows 1,600 trees.
+MAX_TREES_PER_MODEL = 100_000
+
+# Versions are scored together as long as they have this many nodes in all.
+NODES_PER_GROUP = 20_000
 
 _VERSION = r"[0-9]+\.[0-9]+\.[0-9]+"
 _JSON_PARTS = ("meta", "schema", "metrics")
-_FOLDER_PARTS = ("model", "preprocessor", "reference")
+_OTHER_PARTS = ("model", "preprocessor", "reference", "baseline.json")
 
 
 def check_version(version: str) -> str:
@@ -56,6 +62,15 @@ class ModelCard:
     dtypes: Mapping[str, str]
 
 
+def _drift_baseline(reference: DataFrame, model: TreeEnsemble) -> Baseline:
+    of_features, of_scores = side_by_side(
+        reference.sparkSession,
+        lambda: Baseline.of(reference, NUMERIC_FEATURES, INDICATOR_FEATURES),
+        lambda: score_baseline(reference, model),
+    )
+    return of_features.together_with(of_scores)
+
+
 class ModelStore(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -80,25 +95,40 @@ class ModelStore(ABC):
         """The labelled, model-ready rows, keyed by ``row_id``, that production is compared with."""
         return require_columns(self._reference_rows(version), MODEL_FEATURES, "the reference set")
 
-    def models(self, version: str | None = None) -> dict[str, TreeEnsemble]:
-        """The models of all versions, or only that of one. Stops if there is none."""
-        trees = self.trees() if version is None else self.trees().where(f"model_version = {literal(version)}")
-        by_version: dict[str, list[Tree]] = {}
-        for row in sorted(collect_at_most(trees.drop("gains", "covers"), MAX_TREES, "trees"), key=lambda r: r.tree_no):
-            by_version.setdefault(row.model_version, []).append(Tree.of_row(row))
-        if not by_version:
-            raise DataError(f"{self.folder} holds no model {version or 'at all'}")
-        return {name: TreeEnsemble(own) for name, own in by_version.items()}
+    def baseline(self, version: str, model: TreeEnsemble) -> Baseline:
+        """How the features, and the scores of the version's model, are distributed over its reference set."""
+        return _drift_baseline(self.reference_set(version), model)
+
+    def _models(self, versions: Sequence[str]) -> dict[str, TreeEnsemble]:
+        trees = self.trees().where(is_one_of("model_version", versions)).drop("gains", "covers")
+        rows = collect_at_most(trees, MAX_TREES_PER_MODEL, "trees in one model")
+        if not rows:
+            raise DataError(f"{self.folder} holds no model {', '.join(versions) or 'at all'}")
+        return {name: TreeEnsemble.of_rows([row for row in rows if row.model_version == name]) for name in versions}
 
     def model(self, version: str) -> TreeEnsemble:
-        return self.models(version)[version]
+        """Stops if there is no such model."""
+        return self._models([version])[version]
+
+    def model_groups(self, excluding: str | None = None) -> Iterator[dict[str, TreeEnsemble]]:
+        """The models of all versions, a few at a time, however many there are. Stops if there is none."""
+        sizes = self.trees().groupBy("model_version").agg(*named(nodes="sum(size(conditions))"))
+        group, held = [], 0
+        for version, nodes in sizes.where(f"NOT model_version <=> {literal(excluding)}").toLocalIterator():
+            if group and held + nodes > NODES_PER_GROUP:
+                yield self._models(group)
+                group, held = [], 0
+            group, held = [*group, version], held + nodes
+        if group or excluding is None:
+            yield self._models(group)
 
     def latest(self, by_number: bool = False) -> ModelCard:
         """The greatest version that has a model: as text, where 1.9.0 comes after 1.10.0, or ``by_number``."""
-        stored = collect_at_most(self.versions().where("array_contains(files, 'model')"), MAX_VERSIONS, "versions")
-        if not stored:
+        order = "CAST(split(model_version, '[.]') AS ARRAY<DECIMAL(38)>)" if by_number else "model_version"
+        stored = self.versions().where("array_contains(files, 'model')")
+        (row,) = stored.selectExpr(f"max_by(struct(model_version, meta_json, schema_json), {order})").first()
+        if row is None:
             raise DataError(f"{self.folder} holds no model at all")
-        row = max(stored, key=lambda r: tuple(map(int, r.model_version.split("."))) if by_number else r.model_version)
         threshold = _json_field(row.meta_json, "threshold", (int, float), EVALUATION_THRESHOLD)
         return ModelCard(row.model_version, float(threshold), _json_field(row.schema_json, "dtypes", dict, {}))
 
@@ -125,80 +155,112 @@ class ModelTables(ModelStore):
         return read_table(self.spark, self.folder, "model_rows")
 
 
-class ModelRegistry(ModelStore):
-    """A folder that holds each published model as ``model_v<version>``."""
-
-    def path(self, version: str, part: str = "") -> str:
-        return f"{self.folder}/model_v{check_version(version)}/{part}".rstrip("/")
-
-    def _parts(self) -> dict[str, list[str]]:
-        """The parts that each version's folder holds."""
-        names = (re.fullmatch(f"model_v({_VERSION})", name) for name in files.list_names(self.spark, self.folder))
-        return {
-            match[1]: [name.removesuffix(".json") for name in files.list_names(self.spark, self.path(match[1]))]
-            for match in names
-            if match
+@dataclass(frozen=True)
+class Release:
+    """One publication of a version, in a folder of its own. Nothing serves from it until it is complete."""
+
+    version: str
+    folders: NumberedFolders
+    number: int
+
+    def path(self, part: str = "") -> str:
+        return f"{self.folders.path(self.number)}/{part}".rstrip("/")
+
+    def _model(self) -> TreeEnsemble:
+        return TreeEnsemble.of_rows(self.folders.spark.read.parquet(self.path("model")).collect())
+
+    def save_model(self, trees: DataFrame, preprocessor: Preprocessor) -> TreeEnsemble:
+        """Write what is needed to score, and return the model as it is read back."""
+        trees.selectExpr(f"{literal(self.version)} AS model_version", "*").write.parquet(self.path("model"))
+        preprocessor.save(self.path("preprocessor"))
+        return self._model()
+
+    def complete(self, metrics: Mapping[str, Any], reference: DataFrame) -> None:
+        """Add metadata, input schema, metrics, reference set, drift baseline and checksums, and put it all in force."""
+        meta = {
+            "model_type": "boosted_trees",
+            "model_version": self.version,
+            "created_at": datetime.now(UTC).isoformat(timespec="seconds"),
+            "var_model": list(MODEL_FEATURES),
+            "threshold": EVALUATION_THRESHOLD,
         }
+        types = dict(reference.dtypes)
+        schema = {"dtypes": {name: "int" if types[name].endswith("int") else "float" for name in MODEL_FEATURES}}
+        for part, content in zip(_JSON_PARTS, (meta, schema, metrics)):
+            files.write_json(self.folders.spark, self.path(f"{part}.json"), content)
+        reference.write.parquet(self.path("reference"))
+        _drift_baseline(reference, self._model()).save(self.path("baseline.json"))
+        self.checksums().write.json(self.path("checksums"))
+        self.folders.commit(self.number)
+
+    def checksums(self) -> DataFrame:
+        """The SHA-256 of every file, computed by the executors."""
+        spark = self.folders.spark
+        paths = [self.path(part) for part in (*_OTHER_PARTS, *(f"{name}.json" for name in _JSON_PARTS))]
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        contents = reader.load([path for path in paths if files.exists(spark, path)])
+        relative_path = f"substring_index(path, '/{self.path().rpartition('/')[2]}/', -1)"
+        return contents.selectExpr(f"{relative_path} AS file", "sha2(content, 256) AS sha256")
+
+
+class ModelRegistry(ModelStore):
+    """A folder that holds each version as ``model_v<version>``, and in that its releases, of which the last serves."""
+
+    def _releases(self, version: str) -> NumberedFolders:
+        return NumberedFolders(self.spark, f"{self.folder}/model_v{check_version(version)}", "release")
+
+    def new_release(self, version: str) -> Release:
+        """Where to publish a version. Until that is complete, whatever served before still does."""
+        releases = self._releases(version)
+        return Release(version, releases, releases.unused_number())
+
+    def release(self, version: str) -> Release:
+        """The release in force. Stops if the version has none."""
+        releases = self._releases(version)
+        if (number := releases.latest_number()) < 0:
+            raise DataError(f"{self.folder} holds no model {version}")
+        return Release(version, releases, number)
+
+    def _published(self) -> Iterator[tuple[Release, list[str]]]:
+        """Each version's release in force, with the parts that its folder holds."""
+        for name in files.list_names(self.spark, self.folder):
+            match = re.fullmatch(f"model_v({_VERSION})", name)
+            if match and self._releases(match[1]).latest_number() >= 0:
+                release = self.release(match[1])
+                yield release, [part.removesuffix(".json") for part in files.list_names(self.spark, release.path())]
 
     def versions(self) -> DataFrame:
-        def text(version: str, part: str) -> str:
-            return files.read_text(self.spark, self.path(version, f"{part}.json"))
+        def text(release: Release, part: str) -> str:
+            return files.read_text(self.spark, release.path(f"{part}.json"))
 
         rows = [
-            (version, *(text(version, part) if part in parts else None for part in _JSON_PARTS), parts)
-            for version, parts in self._parts().items()
+            (release.version, *(text(release, part) if part in parts else None for part in _JSON_PARTS), parts)
+            for release, parts in self._published()
         ]
         schema = "model_version string, meta_json string, schema_json string, metrics_json string, files array<string>"
         return local_table(self.spark, rows, schema)
 
     def trees(self) -> DataFrame:
-        paths = [self.path(version, "model") for version, parts in self._parts().items() if "model" in parts]
+        paths = [release.path("model") for release, parts in self._published() if "model" in parts]
         if not paths:
             raise DataError(f"{self.folder} holds no model at all")
         return self.spark.read.parquet(*paths)
 
     def preprocessor(self, version: str) -> Preprocessor:
-        return Preprocessor.load(self.spark, self.path(version, "preprocessor"))
+        return Preprocessor.load(self.spark, self.release(version).path("preprocessor"))
 
     def _reference_rows(self, version: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(version, "reference")).drop("score")
-
-    def save_model(self, version: str, trees: DataFrame, preprocessor: Preprocessor) -> None:
-        """The first half of publishing: what is needed to score. Other versions are not touched."""
-        stamped = trees.selectExpr(f"{literal(version)} AS model_version", "*")
-        stamped.write.mode("overwrite").parquet(self.path(version, "model"))
-        preprocessor.save(self.path(version, "preprocessor"))
-
-    def complete(
-        self, version: str, metrics: Mapping[str, Any], reference: DataFrame, features: Sequence[str] = MODEL_FEATURES
-    ) -> None:
-        """The second half: metadata, input schema, metrics and reference set, and last of all the checksums."""
-        meta = {
-            "model_type": "boosted_trees",
-            "model_version": version,
-            "created_at": datetime.now(UTC).isoformat(timespec="seconds"),
-            "var_model": list(features),
-            "threshold": EVALUATION_THRESHOLD,
-        }
-        types = dict(reference.dtypes)
-        schema = {"dtypes": {name: "int" if types[name].endswith("int") else "float" for name in features}}
-        for part, content in zip(_JSON_PARTS, (meta, schema, metrics)):
-            files.write_json(self.spark, self.path(version, f"{part}.json"), content)
-        reference.write.mode("overwrite").parquet(self.path(version, "reference"))
-        self._checksums(version).write.mode("overwrite").json(self.path(version, "checksums"))
-
-    def _checksums(self, version: str) -> DataFrame:
-        """The SHA-256 of every file of a version, computed by the executors."""
-        paths = [self.path(version, part) for part in (*_FOLDER_PARTS, *(f"{name}.json" for name in _JSON_PARTS))]
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        contents = reader.load([path for path in paths if files.exists(self.spark, path)])
-        relative_path = f"substring_index(path, '/model_v{version}/', -1)"
-        return contents.selectExpr(f"{relative_path} AS file", "sha2(content, 256) AS sha256")
+        return self.spark.read.parquet(self.release(version).path("reference")).drop("score")
+
+    def baseline(self, version: str, model: TreeEnsemble) -> Baseline:
+        """As it was counted when the version was published."""
+        return Baseline.load(self.spark, self.release(version).path("baseline.json"))
 
     def altered_files(self, version: str) -> DataFrame:
         """The files that were changed, added or lost since the version was published."""
-        recorded = self.spark.read.schema("file string, sha256 string").json(self.path(version, "checksums"))
-        compared = recorded.withColumnRenamed("sha256", "recorded").join(self._checksums(version), "file", "full")
+        release = self.release(version)
+        recorded = self.spark.read.schema("file string, sha256 string").json(release.path("checksums"))
+        compared = recorded.withColumnRenamed("sha256", "recorded").join(release.checksums(), "file", "full")
         return compared.where("recorded IS DISTINCT FROM sha256")
 
 

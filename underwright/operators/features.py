@@ -19,7 +19,7 @@ from underwright.domain import (
 from underwright.functions.criteria import in_default
 from underwright.functions.dates import birth_year, full_year, month_of, months_between, small_number, year_of
 from underwright.functions.numbers import present, ratio, sum_present
-from underwright.functions.sql import flag, is_one_of, label_of, with_columns
+from underwright.functions.sql import flag, is_one_of, label_of, quoted, with_columns
 from underwright.operators.checks import require_columns
 from underwright.sources.schemas import EXTRACT_FIELDS
 
@@ -120,6 +120,11 @@ def _layers(names: Iterable[str]) -> list[list[str]]:
     return [[name for name in depths if depths[name] == layer] for layer in range(deepest + 1)]
 
 
+def source_columns(names: Iterable[str]) -> list[str]:
+    """The columns of the extract that the named variables rest on."""
+    return _layers(names)[0]
+
+
 def derive(applications: DataFrame, names: Iterable[str] = tuple(DEFINITIONS)) -> DataFrame:
     """Add the named variables and those they rest on. Stops, naming them, if source columns are absent."""
     sources, *layers = _layers(names)
@@ -129,8 +134,8 @@ def derive(applications: DataFrame, names: Iterable[str] = tuple(DEFINITIONS)) -
     return derived
 
 
-def feature_table(applications: DataFrame, condition: str = "true") -> DataFrame:
-    """``app_id`` and the columns that modelling needs, for the applications that meet the condition."""
-    columns = ["app_id", *FEATURE_TABLE_COLUMNS]
+def feature_table(applications: DataFrame, condition: str = "true", also: Iterable[str] = ()) -> DataFrame:
+    """``app_id``, the columns that modelling needs and any others named, for the rows that meet the condition."""
+    columns = list(dict.fromkeys(["app_id", *FEATURE_TABLE_COLUMNS, *also]))
     derived = with_columns(derive(applications, columns), zcom_sr_cl_mimpots=present("zcom_sr_cl_mimpots"))
-    return derived.where(condition).selectExpr(*columns)
+    return derived.where(condition).selectExpr(*map(quoted, columns))

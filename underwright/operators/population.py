@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
 from underwright.domain import DECISION_STATUSES, MAX_ACTIVATION_MONTHS, MONITORING_WINDOW, Period
 from underwright.functions.dates import in_period
@@ -62,23 +62,29 @@ def exclusion_funnel(df: DataFrame) -> DataFrame:
 def filter_period(
     df: DataFrame, period: Period, date_column: str = "gen_demande", date_format: str | None = None
 ) -> DataFrame:
-    """The rows dated within the period. Dates held as text are parsed; unreadable ones fail any bound."""
+    """The rows dated within the period. Text and YYYYMMDD numbers are parsed; unreadable ones fail any bound."""
     moment = quoted(date_column)
     kind = require_columns(df, [date_column]).select(moment).schema[0].dataType
     if not isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
+        date_format = date_format or ("yyyyMMdd" if isinstance(kind, IntegralType) else None)
         pattern = f", {literal(date_format)}" if date_format else ""
         moment = f"try_to_timestamp(string({moment}){pattern})"
     return df.where(in_period(moment, period))
 
 
 def split_windows(
-    df: DataFrame, model: Period, monitoring: Period | None = MONITORING_WINDOW, date_column: str = "gen_demande"
+    df: DataFrame,
+    model: Period,
+    monitoring: Period | None = MONITORING_WINDOW,
+    date_column: str = "gen_demande",
+    date_format: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The modelling and the monitoring rows. A table without the date column is all modelling rows."""
     nothing = df.where(F.lit(False))
     if date_column not in df.columns:
         return df, nothing
-    return filter_period(df, model, date_column), filter_period(df, monitoring, date_column) if monitoring else nothing
+    later = filter_period(df, monitoring, date_column, date_format) if monitoring else nothing
+    return filter_period(df, model, date_column, date_format), later
 
 
 def period_summary(df: DataFrame, periods: Mapping[str, Period], bad: str, month: str = "gen_demande") -> DataFrame:

@@ -5,23 +5,46 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from underwright.functions.numbers import clip
+from underwright.functions.numbers import clip, cuts_below, present
 from underwright.functions.sql import first_match, literal, named, quoted, with_columns
 from underwright.functions.statistics import EMPTY_SHARE, stability_term
 from underwright.operators.binning import DECILES, Cuts, assign_bins, quantile_cuts
+from underwright.operators.checks import require_numeric
 from underwright.operators.joins import with_variable_totals
 from underwright.operators.quantiles import OrderStatistics
-from underwright.operators.reshape import melt_numbers
-from underwright.sources.tables import materialize
+from underwright.operators.reshape import melt
+from underwright.sources import files
+from underwright.sources.tables import local_table, materialize
+
+# So many variables with a single cut are counted together, by the pattern of their bins.
+_PATTERN_WIDTH = 12
 
 
 def _bin_counts(values: DataFrame, cuts: Cuts, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
     return assign_bins(values, cuts).groupBy(*by, "variable", "bin").agg(*named(n=f"sum({weight})"))
 
 
+def _count_columns(df: DataFrame, cuts: Cuts, by: Sequence[str] = ()) -> DataFrame:
+    """``_bin_counts`` of a wide table. A row's indicators are counted as one pattern, and taken apart afterwards."""
+    require_numeric(df, cuts)
+    bins = {name: cuts_below(present(quoted(name)), literal(list(own)), len(own)) for name, own in cuts.items()}
+
+    def count(expressions: dict[str, str]) -> DataFrame:
+        return melt(df, expressions, by).groupBy(*by, "variable", *named(bin="value")).agg(*named(n="count(*)"))
+
+    packed = [name for name, own in cuts.items() if len(own) == 1][:_PATTERN_WIDTH]
+    if len(packed) < 2:
+        return count(bins)
+    pattern = " + ".join(f"{3**place} * coalesce({bins.pop(name)}, 2)" for place, name in enumerate(packed))
+    parts = ", ".join(f"{literal(name)}, nullif(int(bin DIV {3**place} % 3), 2)" for place, name in enumerate(packed))
+    unpacked = f"explode(IF(variable = {literal(packed[0])}, map({parts}), map(variable, bin))) AS (variable, bin)"
+    counts = count({**bins, packed[0]: pattern}).selectExpr(*by, "n", unpacked)
+    return counts.groupBy(*by, "variable", "bin").agg(*named(n="sum(n)"))
+
+
 def _binned_stability(expected: DataFrame, actual: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Join two tables of counts ``n`` per ``variable`` and ``bin``. A variable has few bins, so they fit in a map."""
 
@@ -51,15 +74,24 @@ class Baseline:
         """Cut ``numbers`` at their exact quantiles, and ``indicators`` between 0 and 1."""
         cuts = quantile_cuts(OrderStatistics.of_columns(df, numbers), dict.fromkeys(numbers, bins))
         cuts.update(dict.fromkeys(indicators, [0.5]))
-        return cls(cuts, _bin_counts(melt_numbers(df, list(cuts)), cuts))
+        return cls(cuts, _count_columns(df, cuts))
+
+    def save(self, path: str) -> None:
+        counts = sorted(map(list, self.counts.collect()), key=str)
+        files.write_json(self.counts.sparkSession, path, {"cuts": self.cuts, "counts": counts})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Baseline:
+        state = files.read_json(spark, path)
+        return cls(state["cuts"], local_table(spark, state["counts"], "variable string, bin int, n bigint"))
 
     def together_with(self, other: Baseline) -> Baseline:
         """One baseline for the variables of both."""
         return Baseline({**self.cuts, **other.cuts}, self.counts.union(other.counts))
 
     def bin_counts(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Rows ``n`` per group, ``variable`` and ``bin``. This is a plain aggregation, so it works on a stream too."""
-        return _bin_counts(melt_numbers(df, list(self.cuts), by), self.cuts, by)
+        """Rows ``n`` per group, ``variable`` and ``bin``. With one variable, this works on a stream too."""
+        return _count_columns(df, self.cuts, by)
 
     def stability(self, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """``n_expected``, ``n_actual`` and ``psi`` per group and variable of ``bin_counts``."""

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from underwright.domain import (
     CATEGORIES,
     DRIFT_PSI,
-    INDICATOR_FEATURES,
     MISSING_LEVEL,
     MODELLING_WINDOW,
     MONITORING_WINDOW,
@@ -20,12 +19,10 @@ from underwright.domain import (
 from underwright.functions.dates import in_period
 from underwright.functions.sql import literal
 from underwright.models.audit import release_audit
-from underwright.models.evaluation import score_baseline
 from underwright.models.store import open_store
 from underwright.operators import stability
 from underwright.operators.population import apply_exclusions, filter_period
 from underwright.operators.profile import value_counts
-from underwright.session import side_by_side
 from underwright.sources.requests import first_deliveries, parse_requests, request_records
 from underwright.sources.tables import Output, read_declared, read_table
 
@@ -79,13 +76,7 @@ def production_drift_report(
     """
     store = open_store(spark, data_dir, registry)
     model = store.model(version)
-    reference = store.reference_set(version)
-    of_features, of_scores = side_by_side(
-        spark,
-        lambda: stability.Baseline.of(reference, NUMERIC_FEATURES, INDICATOR_FEATURES),
-        lambda: score_baseline(reference, model),
-    )
-    baseline = of_features.together_with(of_scores)
+    baseline = store.baseline(version, model)
 
     dated = read_declared(spark, data_dir, "score_requests").where("sent_at IS NOT NULL")
     requests = first_deliveries(dated.selectExpr("request_id", "trunc(date(sent_at), 'month') AS sent_month", "body"))
