@@ -80,3 +80,11 @@ def test_a_hot_key_is_spread_without_changing_the_join(spark, many_tasks, how):
     joined = lookup_join(facts, lookup, ["key"], spread_by=["id"], how=how)
     assert_rows(joined, facts.join(lookup, "key", how).collect())
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
+
+
+@pytest.mark.parametrize(("fact_type", "lookup_type"), [("int", "bigint"), ("bigint", "int"), ("int", "double")])
+def test_a_hot_key_matches_across_key_types(spark, fact_type, lookup_type):
+    facts = spark.range(4000).selectExpr("id", f"CAST(IF(id % 2 = 0, 1, id % 500) AS {fact_type}) AS key")
+    keys = spark.range(500).selectExpr("double(id) AS key").union(spark.sql("VALUES (1.5D), (4294967297D)"))
+    lookup = keys.where(f"try_cast(key AS {lookup_type}) = key").selectExpr(f"try_cast(key AS {lookup_type}) AS key")
+    assert lookup_join(facts, lookup, ["key"], spread_by=["id"]).count() == 4000

@@ -140,30 +140,39 @@ def compare_criteria(
     max_horizon: int = MAX_HORIZON,
     base_criterion: str = MODELLING_CRITERION,
     base_horizon: int = MODELLING_HORIZON,
+    months_observed: str | None = None,
 ) -> DataFrame:
-    """Rank every criterion and horizon by how closely its flag agrees with the base flag."""
-    require_columns(df, event_columns(base_criterion))
-    flagged = with_columns(df, meets_base=in_default(base_criterion, base_horizon))
-    grid = _on_full_grid(default_counts(flagged, ["meets_base"], criteria, max_horizon), criteria, max_horizon)
-    counts = grid.agg(
+    """Rank every criterion and horizon by how closely its flag agrees with the base flag.
+
+    With ``months_observed``, a pair of flags is compared on the ``n_effective`` accounts that are old enough for both.
+    ``n_base`` and ``rate_base`` then cover all accounts that are old enough for the base flag.
+    """
+    _required_events(df, [base_criterion], base_horizon, months_observed)
+    known = df.where(f"{default_flag(base_criterion, base_horizon, months_observed)} IS NOT NULL")
+    flagged = with_columns(known, meets_base=in_default(base_criterion, base_horizon))
+    counts = default_counts(flagged, ["meets_base"], criteria, max_horizon, months_observed)
+    counts = _on_full_grid(counts, criteria, max_horizon).agg(
         *named(
-            n_effective="sum(n_total)",
+            n_effective="coalesce(sum(n_observed), 0)",
             n_base="sum(IF(meets_base, n_total, 0))",
             n_var="sum(n_bad)",
             n_both="sum(IF(meets_base, n_bad, 0))",
+            n_known="sum(n_total)",
+            n_effective_base="sum(IF(meets_base, n_observed, 0))",
         )
     )
+    chi2 = yates_chi2("n_both", "n_effective_base", "n_var", "n_effective")
     flags = with_columns(counts, criterion="concat('H', h, '_', criterion)").drop("h")
     overlaps = flags.where(f"criterion <> {literal(flag_name(base_criterion, base_horizon))}")
     agreement = with_columns(
         overlaps,
-        rate_base="try_divide(n_base, n_effective)",
+        rate_base="try_divide(n_base, n_known)",
         rate_var="try_divide(n_var, n_effective)",
         p_var_given_base="try_divide(n_both, n_base)",
         p_base_given_var="try_divide(n_both, n_var)",
         jaccard="try_divide(n_both, n_base + n_var - n_both)",
-        cramers_v=corrected_cramers_v(yates_chi2("n_both", "n_base", "n_var", "n_effective"), "n_effective", "2", "2"),
-    )
+        cramers_v=corrected_cramers_v(chi2, "n_effective", "2", "2"),
+    ).drop("n_known", "n_effective_base")
     return rank_report(agreement, "sort_rank", "cramers_v DESC, jaccard DESC, p_base_given_var DESC, criterion")
 
 

@@ -21,7 +21,7 @@ def _fingerprint(columns: Sequence[str]) -> str:
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """At most 100 key hashes, among them those of all keys with over 1% of the rows. One scan of the key columns."""
     if df.isStreaming:
-        return []
+        raise ValueError("the hot keys of a stream cannot be found beforehand; name them")
     return df.selectExpr(f"{_fingerprint(keys)} AS fingerprint").freqItems(["fingerprint"], _HOT_SHARE).first()[0]
 
 

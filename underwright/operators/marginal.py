@@ -15,7 +15,7 @@ from underwright.domain import TARGET
 from underwright.functions.numbers import band_number, present, ratio
 from underwright.functions.sql import named, quoted, with_columns
 from underwright.functions.statistics import gini, weight_of_evidence
-from underwright.operators.binning import DECILES, assign_bins, band_edges, band_table, quantile_cuts
+from underwright.operators.binning import DECILES, Cuts, assign_bins, band_edges, band_table, quantile_cuts
 from underwright.operators.checks import columns_of_type, enforce
 from underwright.operators.joins import with_variable_totals
 from underwright.operators.metrics import area_under_curve
@@ -169,6 +169,42 @@ def risk_by_band(df: DataFrame, bands: Bands, target: str = TARGET, weight: str
     )
 
 
+def inner_cuts(df: DataFrame, bands: Bands) -> dict[str, list[float]]:
+    """Cuts whose outer bands are open: the given edges, or the distinct quantiles strictly between the extremes."""
+    counted = {name: spec for name, spec in bands.items() if isinstance(spec, int)}
+    edges = band_edges(OrderStatistics.of_columns(df, list(counted)), counted) if counted else {}
+    return {name: edges[name][1:-1] if name in edges else sorted(set(map(float, bands[name]))) for name in bands}
+
+
+def band_risk_by_period(
+    df: DataFrame, cuts: Cuts, period: str, in_window: str, target: str = TARGET, weight: str | None = None
+) -> DataFrame:
+    """Volume and risk per variable, period and band, beside the period's risk and the band's risk in the window.
+
+    Bands are numbered from 1, and band 0 holds the missing values.
+    """
+    rows = with_columns(df, _weight=f"double({quoted(weight) if weight else 1})", _in_window=in_window)
+    rows = with_columns(rows, _bad=f"IF({quoted(target)} = 0, _weight, 0)")
+    values = assign_bins(melt_numbers(rows, list(cuts), [period, "_weight", "_bad", "_in_window"]), cuts)
+    counts = values.groupBy("variable", period, *named(band_no="coalesce(bin + 1, 0)")).agg(
+        *named(
+            n_rows="count(*)",
+            nb_applicants="sum(_weight)",
+            nb_bad="sum(_bad)",
+            _window_weight="sum(_weight) FILTER (WHERE _in_window)",
+            _window_bad="sum(_bad) FILTER (WHERE _in_window)",
+        )
+    )
+    own_period, own_band = window(["variable", period]), window(["variable", "band_no"])
+    return with_columns(
+        counts,
+        volume_share=f"nb_applicants / sum(nb_applicants) {own_period}",
+        risk_rate="nb_bad / nb_applicants",
+        average_risk=f"sum(nb_bad) {own_period} / sum(nb_applicants) {own_period}",
+        window_risk=f"sum(_window_bad) {own_band} / sum(_window_weight) {own_band}",
+    ).drop("_window_weight", "_window_bad")
+
+
 def variable_power(df: DataFrame, numbers: Sequence[str], categories: Sequence[str], target: str = TARGET) -> DataFrame:
     """Rank variables by total information value. Numbers are cut at their deciles, and also get their uncut Gini."""
     by_value = materialize(modality_counts(df, numbers, target, numeric=True).withColumnRenamed("modality", "value"))

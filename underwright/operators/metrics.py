@@ -29,7 +29,7 @@ def area_under_curve(tally: DataFrame, groups: Sequence[str] = (), binned: bool
     The AUC is the chance that a good row outscores a bad one, ties counting half; null if a class is absent.
     Keywords name further expressions over the tally, which are summed in the same pass.
 
-    Scores are range-partitioned, every partition counts the pairs won within it, and the partitions' summaries are
+    The scores are cut into slices, the pairs won within each slice are counted, and the slices' summaries are
     then combined by the same rule, so no task sees a whole group. A tally of a few ``binned`` scores skips that.
     """
 
@@ -48,8 +48,7 @@ def area_under_curve(tally: DataFrame, groups: Sequence[str] = (), binned: bool
     if binned:
         runs = with_columns(tally, **ties)
     else:
-        sliced = with_columns(tally.repartitionByRange(*groups, "score"), _slice="spark_partition_id()", **ties)
-        runs = combine(sliced, [*groups, "_slice"])
+        runs = combine(with_columns(cut_in_slices(tally, "score"), **ties), [*groups, "_slice"])
     return with_columns(combine(runs, groups), auc="try_divide(wins, double(n_good) * n_bad)").drop("wins")
 
 

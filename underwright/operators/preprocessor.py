@@ -107,9 +107,11 @@ class Preprocessor:
             return with_columns(df, **grouped)
 
         joined = df
-        for name in self.encoding.levels:
+        for name, kept in self.encoding.levels.items():
             own = self.levels.where(f"variable = {literal(name)}").selectExpr(f"value AS {quoted(name)}", "encoded_as")
-            joined = lookup_join(joined, own, [name], spread_by=df.columns, how="left", hot=hot_keys(df, [name]))
+            # A stream cannot be sampled beforehand, so there the levels that were frequent in fitting count as hot.
+            hot = hot_keys(own.where(is_one_of(quoted(name), kept)) if df.isStreaming else df, [name])
+            joined = lookup_join(joined, own, [name], spread_by=df.columns, how="left", hot=hot)
             joined = joined.drop(name).withColumnRenamed("encoded_as", name)
         return joined
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from underwright.domain import TARGET
@@ -23,8 +25,13 @@ def scores_with_outcomes(log: DataFrame, applications: DataFrame, **details: str
     """
     usable = log.where(_IS_USABLE)
     entries = usable.select("log_id", "app_id", "model_version", "score", *named(**details)).distinct()
+    return entries_with_outcomes(entries, applications, hot_keys(usable, ["app_id"]))
+
+
+def entries_with_outcomes(entries: DataFrame, applications: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
+    """``scores_with_outcomes`` for a log from which the copies are already gone."""
     outcomes = derive(financed(applications), [TARGET]).select("app_id", TARGET)
-    joined = lookup_join(entries, outcomes, ["app_id"], spread_by=["log_id"], hot=hot_keys(usable, ["app_id"]))
+    joined = lookup_join(entries.where(_IS_USABLE), outcomes, ["app_id"], spread_by=["log_id"], hot=hot)
     return joined.drop("app_id", "log_id")
 
 

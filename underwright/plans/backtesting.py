@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from underwright.domain import DECISION_THRESHOLD, EVALUATION_THRESHOLD, PRODUCTION_VERSION, TARGET
+from underwright.domain import (
+    DECISION_THRESHOLD,
+    EVALUATION_THRESHOLD,
+    MODELLING_WINDOW,
+    MONITORING_WINDOW,
+    PRODUCTION_VERSION,
+    TARGET,
+)
 from underwright.functions.criteria import MODELLING_HORIZON
+from underwright.functions.dates import in_period
 from underwright.models import evaluation
 from underwright.models.store import open_store
 from underwright.models.trees import decision
-from underwright.operators import metrics
+from underwright.operators import metrics, stability
 from underwright.operators.binning import DECILES
 from underwright.operators.population import eligible_applications
-from underwright.operators.score_log import align_scores, first_scores, scores_with_outcomes
-from underwright.plans.monitoring import score_stability
-from underwright.sources.tables import Output, read_table
+from underwright.operators.score_log import align_scores, entries_with_outcomes, first_scores, scores_with_outcomes
+from underwright.session import side_by_side
+from underwright.sources.tables import Output, read_table, scratch
 
 BENCHMARK_VERSION = "0.7.0"
 
@@ -33,9 +42,17 @@ def model_comparison(
 
     Writes ``comparison``, which also holds each model's score stability.
     """
-    measured = metrics.auc_by(_outcomes(spark, data_dir), ["model_version"])
+    log, applications = read_table(spark, data_dir, "score_log"), read_table(spark, data_dir, "applications")
+    windows = [in_period("scored_at", period) for period in (MODELLING_WINDOW, MONITORING_WINDOW)]
+    with scratch(spark) as store:
+        entries = store(log.select("log_id", "app_id", "model_version", "scored_at", "score").distinct())
+        measured, stable = side_by_side(
+            spark,
+            lambda: metrics.auc_by(entries_with_outcomes(entries, applications), ["model_version"]),
+            lambda: stability.score_stability(entries, "model_version", *windows),
+        )
     ranked = metrics.against_benchmark(measured, "model_version", benchmark)
-    comparison = ranked.join(score_stability(spark, data_dir).select("model_version", "psi"), "model_version", "left")
+    comparison = ranked.join(stable.select("model_version", "psi"), "model_version", "left")
     return Output(spark, output, "model_comparison").table("comparison", comparison).drop("psi")
 
 
@@ -109,7 +126,8 @@ def stored_model_evaluation(
 ) -> DataFrame:
     """Score one labelled reference set with every stored model, and report the standard quality figures."""
     store = open_store(spark, data_dir, registry)
-    return evaluation.evaluate_versions(store.reference_set(reference_version), store.models())
+    rows = store.reference_set(reference_version)
+    return reduce(DataFrame.union, (evaluation.evaluate_versions(rows, models) for models in store.model_groups()))
 
 
 def early_stopping_curve(

@@ -106,8 +106,18 @@ def arrears_mix_by_horizon(
 
 
 def criterion_comparison(
-    spark: SparkSession, data_dir: str, *, criterion: str = MODELLING_CRITERION, horizon: int = MODELLING_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    criterion: str = MODELLING_CRITERION,
+    horizon: int = MODELLING_HORIZON,
+    observed: bool = False,
 ) -> DataFrame:
-    """Rank every other default definition by how closely it agrees with the modelling criterion."""
-    applications = read_table(spark, data_dir, "applications")
-    return defaults.compare_criteria(applications, combined_criteria(), base_criterion=criterion, base_horizon=horizon)
+    """Rank every other default definition by how closely it agrees with the modelling criterion.
+
+    With ``observed``, each comparison leaves out the accounts that are younger than either horizon.
+    """
+    applications, months_observed = read_table(spark, data_dir, "applications"), "nb_obs" if observed else None
+    return defaults.compare_criteria(
+        applications, combined_criteria(), MAX_HORIZON, criterion, horizon, months_observed=months_observed
+    )

@@ -13,7 +13,7 @@ from underwright.operators.population import apply_exclusions
 from underwright.operators.review import DISPLAY_LABELS, review_queue
 from underwright.sources.extracts import read_applications
 from underwright.sources.requests import first_deliveries, parse_requests, refused_requests, request_records
-from underwright.sources.tables import Output, materialize, read_declared
+from underwright.sources.tables import Output, materialize, read_declared, scratch
 
 
 def score_raw_applications(
@@ -36,10 +36,14 @@ def score_raw_applications(
     store = open_store(spark, data_dir, registry)
     model, preprocessor = store.model(version), store.preprocessor(version)
     features = feature_table(read_applications(spark, data_dir, source))
-    cleaner = preprocessor.cleaner.policy.fit(features) if own_medians else preprocessor.cleaner
-    inputs = preprocessor.model_inputs(cleaner.apply(apply_exclusions(features) if exclusions else features))
-    scores = model.score(inputs).select("app_id", "score", *named(prediction=decision(threshold)))
-    return Output(spark, output, "score_raw_applications").table("scores", scores)
+    cleaner = preprocessor.cleaner
+    with scratch(spark) as keep:
+        if own_medians:
+            features = keep(features)
+            cleaner = cleaner.policy.fit(features)
+        inputs = preprocessor.model_inputs(cleaner.apply(apply_exclusions(features) if exclusions else features))
+        scores = model.score(inputs).select("app_id", "score", *named(prediction=decision(threshold)))
+        return Output(spark, output, "score_raw_applications").table("scores", scores)
 
 
 def _checked_requests(spark: SparkSession, data_dir: str, out: Output, **rules: bool) -> DataFrame:

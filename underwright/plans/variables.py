@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from underwright.domain import TARGET
+from underwright.domain import MODELLING_WINDOW, TARGET, Period
+from underwright.functions.dates import in_period
 from underwright.functions.numbers import present
-from underwright.functions.sql import with_columns
+from underwright.functions.sql import quoted, with_columns
 from underwright.operators import association, marginal
-from underwright.operators.checks import check_values, enforce
+from underwright.operators.checks import check_values, enforce, require_columns
 from underwright.operators.features import derive
 from underwright.operators.population import apply_exclusions, eligible_applications
 from underwright.sources.tables import Output, read_table
@@ -54,7 +55,9 @@ def marginal_numeric(
     target: str = TARGET,
 ) -> DataFrame:
     """Give the cumulative shares and the partial and cumulated Gini over every distinct value of numeric variables."""
-    counts = marginal.modality_counts(read_table(spark, data_dir, "staged_features"), variables, target, numeric=True)
+    staged = read_table(spark, data_dir, "staged_features")
+    enforce(staged, {target: ["target"]})
+    counts = marginal.modality_counts(staged, variables, target, numeric=True)
     return marginal.with_gini(counts).selectExpr(
         "variable", "value_no", "modality AS x", "nb_good", "nb_bad", "cum_good", "cum_bad", "p_gini", "gini"
     )
@@ -84,7 +87,7 @@ def marginal_weighted(
     if strict:
         enforce(staged, {weight: ["weight"]})
     Output(spark, output, "marginal_weighted").report_rows("set_aside", check_values(staged, {weight: ["weight"]}))
-    counts = marginal.modality_counts(staged.where(f"{present(weight)} > 0"), variables, weight=weight)
+    counts = marginal.modality_counts(_weighed(staged, weight), variables, weight=weight)
     return marginal.with_risk_measures(counts).selectExpr(
         "variable", "modality", *_COUNTS, "freq_total", "risk_rate", "odds", "woe", "iv"
     )
@@ -100,15 +103,56 @@ def reject_rate_analysis(
     return table.selectExpr("variable", "modality", *_COUNTS, "reject_rate", "risk_rate", "woe", "iv")
 
 
-def risk_by_quantile(spark: SparkSession, data_dir: str, *, bands: marginal.Bands = QUANTILE_BANDS) -> DataFrame:
-    """Give the volume and risk rate per quantile band of staged variables, against the average risk."""
-    return marginal.risk_by_band(read_table(spark, data_dir, "staged_features"), bands)
+def _weighed(rows: DataFrame, weight: str | None) -> DataFrame:
+    return require_columns(rows, [weight]).where(f"{present(quoted(weight))} > 0") if weight else rows
+
+
+def risk_by_quantile(
+    spark: SparkSession, data_dir: str, *, bands: marginal.Bands = QUANTILE_BANDS, weight: str | None = None
+) -> DataFrame:
+    """Give the volume and risk rate per quantile band of staged variables, against the average risk.
+
+    With a ``weight`` column, rows count by it, and those without a positive weight are left out.
+    """
+    staged = _weighed(read_table(spark, data_dir, "staged_features"), weight)
+    return marginal.risk_by_band(staged, bands, weight=weight)
+
+
+def risk_by_edges(
+    spark: SparkSession, data_dir: str, *, bands: marginal.Bands = CHOSEN_EDGES, weight: str | None = None
+) -> DataFrame:
+    """Give the volume and risk rate per analyst-chosen band in the modelling population, against the average risk.
+
+    With a ``weight``, such as the credit limit ``dma``, rows count by it; those without a positive one are left out.
+    """
+    variables = [TARGET, *bands, *([weight] if weight else [])]
+    eligible = eligible_applications(read_table(spark, data_dir, "applications"), variables)
+    return marginal.risk_by_band(_weighed(eligible, weight), bands, weight=weight)
 
 
-def risk_by_edges(spark: SparkSession, data_dir: str, *, bands: marginal.Bands = CHOSEN_EDGES) -> DataFrame:
-    """Give the volume and risk rate per analyst-chosen band in the modelling population, against the average risk."""
-    eligible = eligible_applications(read_table(spark, data_dir, "applications"), [TARGET, *bands])
-    return marginal.risk_by_band(eligible, bands)
+def band_risk_over_time(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    bands: marginal.Bands = QUANTILE_BANDS,
+    weight: str | None = "weight",
+    window: Period = MODELLING_WINDOW,
+    output: str | None = None,
+) -> DataFrame:
+    """Follow weighted volume and risk by quarter in bands fixed on the window, to see if a variable still orders risk.
+
+    Takes the eligible staged rows, uncleaned. Writes ``cuts.json``, and to ``set_aside.json`` how many rows are left
+    out for want of a positive weight.
+    """
+    out = Output(spark, output, "band_risk_over_time")
+    dated = apply_exclusions(read_table(spark, data_dir, "staged_features")).where("gen_demande IS NOT NULL")
+    if weight:
+        out.report_rows("set_aside", check_values(dated, {weight: ["weight"]}))
+    rows, in_window = _weighed(dated, weight), in_period("gen_demande", window)
+    cuts = marginal.inner_cuts(rows.where(in_window), bands)
+    out.report("cuts", cuts)
+    quarterly = with_columns(rows, quarter_start="trunc(gen_demande, 'quarter')")
+    return marginal.band_risk_by_period(quarterly, cuts, "quarter_start", in_window, weight=weight)
 
 
 def variable_power_ranking(
