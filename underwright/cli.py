@@ -9,7 +9,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,8 @@ from underwright.models.store import ModelRegistry
 from underwright.operators.review import queue_entry
 from underwright.plans import (
     backtesting,
+    candidates,
+    decisions,
     explanation,
     features,
     ingestion,
@@ -35,7 +37,8 @@ from underwright.plans import (
     variables,
 )
 from underwright.session import start_session
-from underwright.sources.tables import write_csv
+from underwright.sources.csv_files import write_csv
+from underwright.sources.extracts import read_csv_applications
 from underwright.streaming import portfolio as streaming_portfolio
 from underwright.streaming import scoring as streaming_scoring
 
@@ -49,9 +52,11 @@ _JOB_MODULES = (
     risk,
     variables,
     preparation,
+    candidates,
     training,
     studies,
     scoring,
+    decisions,
     backtesting,
     monitoring,
     explanation,
@@ -66,9 +71,9 @@ def _is_job(member: Any) -> bool:
     return inspect.getfullargspec(member).args == ["spark", "data_dir"]
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Every job by name, in the order of the work: from ingestion to monitoring."""
-    return {name: member for module in _JOB_MODULES for name, member in vars(module).items() if _is_job(member)}
+    return {name: member for module in modules for name, member in vars(module).items() if _is_job(member)}
 
 
 def _parse_ranges(text: str) -> Ranges:
@@ -106,6 +111,11 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=False)
 
 
+def _convert(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    applications = read_csv_applications(spark, arguments.source, quarantine=f"{arguments.folder}/quarantine")
+    applications.write.parquet(f"{arguments.folder}/applications.parquet")
+
+
 def _verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
     altered = ModelRegistry(spark, arguments.registry).altered_files(arguments.version)
     if count := altered.count():
@@ -118,14 +128,11 @@ def _review(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(json.dumps(queue_entry(spark.read.parquet(arguments.queue), arguments.index), indent=2, ensure_ascii=False))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="underwright", description="Credit-granting analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    for name, job in jobs().items():
+def add_job_commands(add_parser: Callable[..., argparse.ArgumentParser], available: Mapping[str, Job]) -> None:
+    for name, job in available.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = add_parser(name, help=summary, description=description)
         command.set_defaults(run=_run_job, job=job)
         command.add_argument("--data", default=".", help="folder of the input tables (default: the current one)")
         command.add_argument("--save", help="new folder for the result: CSV if its name ends in .csv, else Parquet")
@@ -135,6 +142,17 @@ def build_parser() -> argparse.ArgumentParser:
             flag = f"--{setting.replace('_', '-')}"
             command.add_argument(flag, default=default, help="default: %(default)s", **_option(kinds[setting], default))
 
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="underwright", description="Credit-granting analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    add_job_commands(commands.add_parser, jobs())
+
+    convert = commands.add_parser("convert", help="Make a data folder of a CSV extract, setting unreadable rows aside.")
+    convert.add_argument("source")
+    convert.add_argument("folder")
+    convert.set_defaults(run=_convert)
+
     verify = commands.add_parser("verify", help="Check a published model's files against their checksums.")
     verify.add_argument("registry")
     verify.add_argument("version")
@@ -147,9 +165,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command. The exit status is 1, with a one-line message, if the input or a setting is unfit."""
-    arguments = build_parser().parse_args(argv)
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("underwright").setLevel(logging.INFO)
     try:

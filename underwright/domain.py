@@ -83,6 +83,17 @@ INDICATOR_FEATURES = (
 MODEL_FEATURES = NUMERIC_FEATURES + INDICATOR_FEATURES
 CATEGORIES = ("mclfchab1", "mclfcsitfam", "csp_tit")
 
+# The wider list of numbers on which the model study compares its learners.
+STUDY_NUMBERS = (*NUMERIC_FEATURES, "ancbanc_tit", "rav", "rav_rev", "tx_edt")
+
+# The variables from which the model study selects, in the order of its matrix: measures, flags, then categories.
+CANDIDATES = (
+    *("zcom_sr_cl_mimpots", "mrev_tit", "nb_enf", "ressource", "charge", "ancbanc_tit", "dma", "mdprbduree"),
+    *("mdecouvert", "ancien_banc_tit", "ancien_prof_tit", "rav", "ratio_ress_rav", "rav_rev", "tx_edt", "age_tit"),
+    *("flag_ctx", "flag_actif", "fraudeur", "acp", "ss", "ref", "flag_finance"),
+    *("decision_finale", *CATEGORIES, "mdprcprodcom", "mdprctypeprod"),
+)
+
 MISSING_LEVEL = "Missing"
 OTHERS_LEVEL = "others"
 RARE_SHARE = 0.05
