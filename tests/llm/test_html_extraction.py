@@ -30,9 +30,19 @@ LAYOUTS = {
         f"One\n{A}\nTwo\n{B}",
     ),
     "wrapped": (
-        f'<form><div class="content-sidebar"><div><h1>Title</h1><p>{A}</div><div class="sidebar">{B}</div></div></form>',
+        f'<form><div class="content-sidebar"><div><h1>Title</h1><p>{A}</div><div class="sidebar">{B}</form>',
         f"Title\n{A}",
     ),
+    "wrapped without a headline": (f"<form><nav>Home</nav><div><p>{A}<p>{B}</div></form>", f"{A}\n{B}"),
+    "in two parts": (
+        f'<div><p>{A}<p>one</div><a class="ad"><p>{NOISE}</a><div><p>{B}<p>two</div><div><p>Imprint<p>Terms</div>',
+        f"{A}\none\n{B}\ntwo",
+    ),
+    "with a lead": (
+        f'<div><h1>Title</h1><div class="a">Lead</div><div class="b"><p>{A}<p>{B}</div><p>The end</div><p>Imprint',
+        f"Title\nLead\n{A}\n{B}\nThe end",
+    ),
+    "flat": (f"<p><a href=1>Home</a> | <a href=2>News</a> | <a href=3>Shop</a><p>{A}<p><a href=4>{B}</a>", f"{A}\n{B}"),
     "broken": (
         """<ARTICLE title="a > b"><P><b>Fish &amp;\n\t chips<br><p>1 < 2 &#233;t&eacute; &amp;lt;</i></div> un<em>cut
         </em></b> <a href=x>link</a><ul><li>one<li>two</ul><p>cut off <a href=""",

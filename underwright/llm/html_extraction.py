@@ -2,7 +2,7 @@
 
 A page on its own can mislead: the comments may outweigh a short article. But a host renders its pages from a few
 templates. So each page votes for the tag-and-class path of its best container, the votes are counted per host, and the
-pages are extracted again from the winning paths. The same count shows which paths always hold the same text.
+pages are extracted again from the winning paths. The same count shows which boxes most pages repeat verbatim.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _MIN_VOTES = 2
 _MIN_FIXED_PAGES = 3
 
-_BALLOTS = pa.schema({"host": pa.string(), **dict.fromkeys(("path", "vote", "own_text", "page_text"), pa.int64())})
+_BALLOTS = pa.schema({"host": pa.string(), **dict.fromkeys(("path", "box", "page_text"), pa.int64())})
 _RESULT = pa.struct({"text": pa.string(), "by_consensus": pa.bool_()})
 
 
@@ -34,42 +34,40 @@ def _host(url_column: str) -> Column:
 
 
 def _ballots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's vote, and a checksum of the text at each of its paths beside one of the whole page."""
+    """Each page's vote, and the fingerprint of each of its boxes beside a checksum of all its prose."""
     for batch in small_batches(batches):
         rows = []
         for host, html in zip(batch["host"].to_pylist(), batch["text"].to_pylist()):
             page = Page(html)
             if best := page.best_container():
                 prose = zlib.crc32("".join(block.text for block in page.blocks if not block.element.hints).encode())
-                rows.append((host, best.path, 1, None, None))
-                rows.extend((host, path, 0, checksum, prose) for path, checksum in page.own_texts().items())
+                rows.append((host, best.path, None, None))
+                rows.extend((host, None, box, prose) for box in set(page.fingerprints.values()))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_BALLOTS)))
 
 
 def host_templates(
     pages: DataFrame, min_share: float = 0.1, *, url_column: str = "url", html_column: str = "html"
 ) -> DataFrame:
-    """Per ``host``, a ``template`` of its ``winning`` paths and of the ``fixed`` ones whose text never changes.
+    """Per ``host``, a ``template`` of its ``winning`` paths and its ``fixed`` boxes, such as a standing notice.
 
-    A path wins with two votes and ``min_share`` of the host's; the winners are listed by votes, ties by path. A path is
-    fixed if half of the host's pages, three at least, have one and the same text there although they differ elsewhere.
+    A path wins with two votes and ``min_share`` of the host's; the winners are listed by votes, ties by path. A box is
+    fixed if half of the host's pages, three at least, have it with the same path and text although they differ.
     Ballots are summed before they are shuffled, so a host may hold any share of the pages.
     """
     hosted = pages.select(_host(url_column).alias("host"), text_of(html_column).alias("text"))
     ballots = hosted.where("host != '' AND text IS NOT NULL").mapInArrow(_ballots, from_arrow_schema(_BALLOTS))
-    unchanging = (F.min("own_text") == F.max("own_text")) & (F.min("page_text") != F.max("page_text"))
+    counts = ballots.groupBy("host", "path", "box").agg(
+        F.count("*").alias("n"), (F.min("page_text") != F.max("page_text")).alias("pages_differ")
+    )
     with steps(pages.sparkSession) as store:
-        tally = store(
-            ballots.groupBy("host", "path").agg(
-                F.sum("vote").alias("votes"), F.when(unchanging, F.count("own_text")).alias("unchanged")
-            )
-        )
-        turnout = store(tally.groupBy("host").agg(F.sum("votes").alias("voters")))
+        tally = store(counts.where(f"path IS NOT NULL OR n >= {_MIN_FIXED_PAGES} AND pages_differ"))
+        turnout = store(tally.where("path IS NOT NULL").groupBy("host").agg(F.sum("n").alias("voters")))
         # Every page has the root, whose path is 0, so a vote for it says nothing about a template.
-        wins = (F.col("votes") >= F.greatest(F.col("voters") * min_share, F.lit(_MIN_VOTES))) & (F.col("path") != 0)
-        is_fixed = F.col("unchanged") >= F.greatest(F.col("voters") / 2, F.lit(_MIN_FIXED_PAGES))
-        winning = F.sort_array(F.collect_list(F.when(wins, F.struct(-F.col("votes"), "path"))))["path"]
-        template = F.struct(winning.alias("winning"), F.collect_list(F.when(is_fixed, F.col("path"))).alias("fixed"))
+        wins = (F.col("path") != 0) & (F.col("n") >= F.greatest(F.col("voters") * min_share, F.lit(_MIN_VOTES)))
+        is_fixed = F.col("box").isNotNull() & (2 * F.col("n") >= F.col("voters"))
+        winning = F.sort_array(F.collect_list(F.when(wins, F.struct(-F.col("n"), "path"))))["path"]
+        template = F.struct(winning.alias("winning"), F.collect_list("box").alias("fixed"))
         decided = tally.join(turnout, "host").where(wins | is_fixed)
         return materialize(decided.groupBy("host").agg(template.alias("template")))
 

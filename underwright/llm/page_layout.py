@@ -51,6 +51,8 @@ _BOILERPLATE_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Those of them after which a wrapper around the whole layout may be named, and the tag that may be one.
+_LAYOUT_NAMES = frozenset("footer form header menu nav sidebar widget".split())
 # Class names that describe a state or a subject rather than the element.
 _MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
@@ -58,7 +60,11 @@ _MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
 _DECAY = 0.5
 _LANDMARK_BONUS = 1.5
 _MENU_LINK_SHARE = 0.7
-_MIN_WRAPPED_CHARS = 200
+_MENU_LINKS = 3
+# What counts as a body of text, in characters and against the best container, and as more than a label.
+_BODY_CHARS = 200
+_BODY_SHARE = 0.25
+_LABEL_CHARS = 40
 
 
 @dataclass(eq=False)
@@ -67,12 +73,14 @@ class Element:
 
     tag: str
     parent: Element | None = None
+    container: Element | None = None
     path: int = 0
     classes: str = ""
     hints: frozenset[str] = frozenset()
     hidden: bool = False
     doubted: bool = False
     has_landmark: bool = False
+    has_boilerplate: bool = False
     first: int = 0
     stop: int = 0
     prose: int = 0
@@ -83,12 +91,22 @@ class Element:
 class Block:
     element: Element
     text: str
+    links: int
     link_chars: int
 
     @property
     def is_menu(self) -> bool:
+        """Mostly links. A paragraph or a heading needs several to count."""
         is_running_text = self.element.tag == "p" or self.element.tag in _HEADINGS
-        return not is_running_text and self.link_chars > _MENU_LINK_SHARE * sum(map(str.isalnum, self.text))
+        if self.links < (_MENU_LINKS if is_running_text else 1):
+            return False
+        return self.link_chars > _MENU_LINK_SHARE * sum(map(str.isalnum, self.text))
+
+    @property
+    def box(self) -> Element:
+        """The element that a template would repeat as a whole."""
+        is_named = self.element.classes and self.element.tag not in _HEADINGS
+        return self.element if is_named else self.element.container
 
 
 def _describe(tag: str, attributes: str, parent: Element, in_code: bool) -> Element:
@@ -107,6 +125,7 @@ def _describe(tag: str, attributes: str, parent: Element, in_code: bool) -> Elem
         element.has_landmark |= values.get("role") == "main"
         element.hidden |= "hidden" in values or values.get("aria-hidden") == "true"
         element.hidden |= bool(_INVISIBLE.search(values.get("style", "")))
+    element.container = element if tag in _CONTAINERS else parent.container
     element.hints = frozenset(hints)
     element.hidden |= bool(hints) and tag not in _BLOCKS
     element.doubted = parent.doubted or bool(hints)
@@ -119,11 +138,12 @@ class _Reader:
 
     def __init__(self, html: str):
         root = Element("body")
+        root.container = root
         self.elements, self.blocks = [root], []
         self._open, self._open_blocks = [root], [root]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._links = self._link_chars = 0
 
         parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BOM}")))
         self._text(parts[0])
@@ -145,13 +165,14 @@ class _Reader:
         if not self._open[-1].hidden:
             self._pieces.append(unescape(raw))
             if self._depths["a"]:
+                self._links += 1
                 self._link_chars += sum(map(str.isalnum, self._pieces[-1]))
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._open_blocks[-1], text, self._link_chars))
-            self._pieces, self._link_chars = [], 0
+                self.blocks.append(Block(self._open_blocks[-1], text, self._links, self._link_chars))
+            self._pieces, self._links, self._link_chars = [], 0, 0
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or (tag not in _BLOCKS and attributes.endswith("/") and "=" not in attributes):
@@ -170,12 +191,12 @@ class _Reader:
             self.elements.append(element)
 
     def _close(self, tag: str) -> None:
-        """Close the innermost such element. A stray end tag does nothing, and an inline one closes no block."""
+        """Close the innermost such element. A stray end tag does nothing, and an inline one closes no shown block."""
         if not self._depths[tag]:
             return
         depth, block = self._depths[tag][-1], self._open_blocks[-1]
         wraps_blocks = block.parent is not None and self._depths[block.tag][-1] > depth
-        if tag in _BLOCKS or not wraps_blocks:
+        if tag in _BLOCKS or not wraps_blocks or (self._open[depth].hidden and not self._open[depth - 1].hidden):
             self._unwind(depth)
 
     def _unwind(self, depth: int) -> None:
@@ -186,15 +207,29 @@ class _Reader:
                 self._open_blocks.pop().stop = len(self.blocks)
 
 
+def _fingerprints(blocks: Sequence[Block]) -> dict[Element, int]:
+    """A hash of path and text for each box that might be part of the site's template without saying so."""
+    texts: dict[Element, list[Block]] = defaultdict(list)
+    for block in blocks:
+        if not block.element.doubted and block.box.tag not in ("article", "main"):
+            texts[block.box].append(block)
+    found = {}
+    for box, own in texts.items():
+        text = "\n".join(block.text for block in own)
+        is_article = len(text) >= _BODY_CHARS and any(block.element.tag == "h1" for block in own)
+        if not is_article and (box.tag != "td" or len(text) > _LABEL_CHARS):
+            found[box] = zlib.crc32(text.encode()) << 31 ^ box.path
+    return found
+
+
 class Page:
-    """The blocks and block-level elements of a page. Text directly at one of ``fixed_paths`` counts for nothing."""
+    """The blocks and block-level elements of a page. A box with one of the ``fixed`` fingerprints is no content."""
 
-    def __init__(self, html: str, fixed_paths: Collection[int] = ()):
+    def __init__(self, html: str, fixed: Collection[int] = ()):
         reader = _Reader(html)
         self.elements, self.blocks = reader.elements, reader.blocks
-        self._is_prose = [
-            block.element.path not in fixed_paths and not (block.link_chars and block.is_menu) for block in self.blocks
-        ]
+        self.fingerprints = _fingerprints(self.blocks)
+        self._is_prose = [not block.is_menu and self.fingerprints.get(block.box) not in fixed for block in self.blocks]
         self._score()
         self.containers = [e for e in self.elements if e.tag in _CONTAINERS and e.score and not e.hints]
 
@@ -206,9 +241,12 @@ class Page:
                 block.element.score = block.element.prose
         undoubted = sum(element.prose for element in self.elements if not element.doubted)
         for element in self.elements[:0:-1]:
-            # A page-wide form, or a wrapper named after its sidebar, holds the headline and most of the prose.
-            if element.has_landmark and element.prose >= max(undoubted, _MIN_WRAPPED_CHARS):
+            # A page-wide form, or a wrapper named after its sidebar, only looks like boilerplate.
+            holds_article = element.has_landmark and element.prose >= max(undoubted, _BODY_CHARS)
+            holds_page = not undoubted and element.has_boilerplate and element.hints <= _LAYOUT_NAMES
+            if holds_article or (holds_page and element.stop - element.first == len(self.blocks)):
                 element.hints = frozenset()
+            element.parent.has_boilerplate |= element.has_boilerplate or element.hidden or bool(element.hints)
             if element.hints:
                 continue
             is_paragraph = element.tag not in _CONTAINERS or element.stop - element.first == 1
@@ -227,29 +265,39 @@ class Page:
                 return max(found, key=lambda element: element.score)
         return None
 
-    def own_texts(self) -> dict[int, int]:
-        """A checksum of the text directly at each path that could be part of the site's template."""
-        checksums: dict[int, int] = {}
-        for block in self.blocks:
-            element = block.element
-            if not element.hints and element.tag not in _HEADINGS and (element.classes or element.tag in _CONTAINERS):
-                checksums[element.path] = zlib.crc32(block.text.encode(), checksums.get(element.path, 0))
-        return checksums
+    def _continues(self, container: Element, other: Element) -> bool:
+        """Whether a sibling holds more of the article: it has the same classes, or like ones and a body of text."""
+        if other.parent is not container.parent or other.tag != container.tag:
+            return False
+        if other.classes == container.classes and (other.classes or other.tag == "section"):
+            return True
+        blocks = self.blocks[other.first : other.stop]
+        paragraphs = [len(block.text) for block in blocks if block.element.container is other]
+        is_body = len(paragraphs) > 1 and sum(paragraphs) >= max(_BODY_CHARS, _BODY_SHARE * container.prose)
+        is_akin = other.classes == container.classes or set(other.classes.split()) & set(container.classes.split())
+        return bool(is_akin) and is_body and not any(block.is_menu for block in blocks)
+
+    def _lead_in(self, part: Element) -> list[int]:
+        """The blocks from a headline before the part, and if that heads the part's parent, the parent's paragraphs."""
+        parent, blocks = part.parent, self.blocks
+        before = [n for n in range(parent.first, part.first) if self._is_prose[n] and not blocks[n].element.hints]
+        headline = next((n for n in reversed(before) if blocks[n].element.tag == "h1"), None)
+        if headline is None:
+            return []
+        if parent.parent and blocks[headline].element.container is parent:
+            return [n for n in range(headline, parent.stop) if n < part.first or blocks[n].element.container is parent]
+        return [headline] if headline == before[-1] else []
 
     def article(self, container: Element) -> str:
-        """The prose of a container and of the siblings that continue it, after the headline that stands before."""
-        parts = [container]
-        if container.classes or container.tag == "section":
-            kind = container.parent, container.tag, container.classes
-            parts = [other for other in self.containers if (other.parent, other.tag, other.classes) == kind]
-        numbers = [number for part in parts for number in range(part.first, part.stop)]
-        before = (number for number in reversed(range(parts[0].first)) if not self.blocks[number].element.hints)
-        headline = next(before, None)
-        if headline is not None and self.blocks[headline].element.tag == "h1" and not container.has_landmark:
-            numbers.insert(0, headline)
-
-        def belongs(element: Element) -> bool:
-            in_own_header = element.hints == {"header"} and container.parent is not None
-            return not element.hints or (in_own_header and element.tag == "h1")
-
-        return "\n".join(self.blocks[n].text for n in numbers if self._is_prose[n] and belongs(self.blocks[n].element))
+        """The prose of a container and of the siblings that continue it, after their headline."""
+
+        def is_content(number: int) -> bool:
+            element = self.blocks[number].element
+            is_title = element.hints == {"header"} and element.tag in _HEADINGS and container.parent is not None
+            return self._is_prose[number] and (is_title or not element.hints)
+
+        parts = [other for other in self.containers if other is container or self._continues(container, other)]
+        numbers = {number for part in parts for number in range(part.first, part.stop)}
+        if container.parent and not parts[0].has_landmark:
+            numbers.update(self._lead_in(parts[0]))
+        return "\n".join(self.blocks[number].text for number in sorted(numbers) if is_content(number))
