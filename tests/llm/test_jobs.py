@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_rows, pairwise_auc
+from underwright.cli import main
 from underwright.llm import jobs, statements
+from underwright.llm.__main__ import build_parser
 from underwright.sources.tables import read_table
 
 
@@ -75,6 +77,13 @@ def test_the_archive_index_describes_every_page(spark, tmp_path):
     assert_rows(jobs.archive_pages(spark, str(tmp_path)), expected)
 
 
+def test_the_command_line_keeps_archives_and_their_index(spark, tiny_data, tmp_path):
+    places = ["--data", tiny_data, "--output", str(tmp_path / "warc"), "--save", str(tmp_path / "index")]
+    assert main(["archive_pages", *places], build_parser()) == 0
+    assert list(tmp_path.glob("warc/*.warc.gz"))
+    assert pq.read_table(tmp_path / "index").num_rows == len(rows_of(tiny_data, "pages"))
+
+
 def test_transcripts_give_back_their_turns(spark, small_data):
     chats = {}
     for row in sorted(rows_of(small_data, "conversations"), key=lambda row: row["turn"]):

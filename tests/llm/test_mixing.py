@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import with_clashing_columns
-from underwright.llm.mixing import capped_targets, hypergeometric, mix_sources, permuted, shard_quotas
+from underwright.llm.mixing import capped_targets, hypergeometric, mix_sources, shard_quotas
 from underwright.sources.tables import local_table
 
 
@@ -38,12 +38,6 @@ def test_the_tree_deals_every_draw_once_to_shards_of_equal_size():
     assert np.ptp(counts.sum(axis=1)) <= 1
 
 
-@pytest.mark.parametrize("size", [1, 2, 5, 64, 65, 1000])
-def test_permutations_are_one_to_one(size):
-    found = permuted(np.arange(size), np.full(size, size), np.full(size, 7, np.uint64)).tolist()
-    assert sorted(found) == list(range(size)) and (size < 10 or found != sorted(found))
-
-
 def test_the_mix_meets_its_targets_to_the_word_on_any_partitioning(spark):
     rows = [(doc, numbered(doc, 1 + doc * 7 % 90), ["a", "b", "b", "b", "c", "c", None][doc % 7]) for doc in range(140)]
     source_of, docs = {doc: source for doc, _, source in rows}, table(spark, rows)

@@ -27,7 +27,8 @@ def assert_exact(docs, rows, window, **options):
         own, removed = (row.text or "").split(), expected[row.text]
         assert (row.repeats.n_words, row.repeats.n_removed) == (len(own), sum(removed))
         assert (row.repeats.text or "").split() == [word for word, gone in zip(own, removed) if not gone]
-        assert [at for span in row.repeats.spans for at in range(*span)] == [at for at, gone in enumerate(removed) if gone]
+        spanned = [at for span in row.repeats.spans for at in range(*span)]
+        assert spanned == [at for at, gone in enumerate(removed) if gone]
         assert any(removed) or row.repeats.text == row.text
 
 

@@ -29,7 +29,8 @@ def test_words_are_split_at_ascii_white_space_and_hashed_by_content(texts):
 
 
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
-    long = ["x" * at + "y" + "x" * (70 - at) for at in range(71)] + ["h" * 8 + "a" * 8 + "b" * 8, "h" * 8 + "b" * 8 + "a" * 8]
+    long = ["x" * at + "y" + "x" * (70 - at) for at in range(71)]
+    long += ["h" * 8 + "a" * 8 + "b" * 8, "h" * 8 + "b" * 8 + "a" * 8]
     assert len(set(split_words(pa.array(long)).hashes())) == len(long)
 
 

@@ -74,10 +74,8 @@ class _Items:
         hashes = words.hashes()
         self.ids = block["item_id"].combine_chunks()
         self.vocabulary = pd.Index(np.unique(hashes))
-        self.answers = [
-            given if len(given) else own[-_CLOSING_WORDS:]
-            for own, given in zip(np.split(hashes, words.bounds[1:-1]), np.split(answers.hashes(), answers.bounds[1:-1]))
-        ]
+        pairs = zip(np.split(hashes, words.bounds[1:-1]), np.split(answers.hashes(), answers.bounds[1:-1]))
+        self.answers = [given if len(given) else own[-_CLOSING_WORDS:] for own, given in pairs]
         pieces = -(-words.counts // _ITEM_PASSAGE)
         self.item = owners(bounds_of(pieces))
         total, number, count = words.counts[self.item], ranges(0, pieces), pieces[self.item]
@@ -86,7 +84,7 @@ class _Items:
         self.passages[np.arange(_ITEM_PASSAGE) < self.lengths[:, None]] = self.vocabulary.get_indexer(hashes)
 
     def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return _term_counts(self.passages.ravel(), owners(np.arange(len(self.item) + 1) * _ITEM_PASSAGE), len(self.item))
+        return _term_counts(self.passages, np.arange(len(self.item))[:, None], len(self.item))
 
 
 def _term_counts(terms: np.ndarray, passage: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

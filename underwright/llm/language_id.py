@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from underwright.functions.permutations import GOLDEN
 from underwright.functions.sql import spare_name
-from underwright.llm.arrays import GOLDEN, bounds_of, numbers, owners, to_structs
+from underwright.llm.arrays import bounds_of, numbers, owners, to_structs
 from underwright.llm.tables import over_texts, steps, text_of
 from underwright.llm.text import small_batches
 from underwright.sources.tables import collect_at_most, local_table

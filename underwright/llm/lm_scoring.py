@@ -20,6 +20,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from underwright.functions.permutations import scramble
 from underwright.llm.arrays import (
     bounds_of,
     changes,
@@ -28,7 +29,6 @@ from underwright.llm.arrays import (
     numbers,
     owners,
     ranges,
-    scramble,
     to_blobs,
     to_lists,
     to_structs,

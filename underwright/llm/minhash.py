@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from underwright.llm.arrays import GOLDEN, bounds_of, changes, owners, ranges, scramble
+from underwright.functions.permutations import GOLDEN, scramble
+from underwright.llm.arrays import bounds_of, changes, owners, ranges
 from underwright.llm.text import ngram_hashes, split_words, text_slices
 
 

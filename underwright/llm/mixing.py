@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from underwright.functions.permutations import permuted, scramble
 from underwright.functions.sql import spare_name
-from underwright.llm.arrays import GOLDEN, bounds_of, from_lists, numbers, owners, ranges, scramble, to_lists
+from underwright.llm.arrays import bounds_of, from_lists, numbers, owners, ranges, to_lists
 from underwright.llm.tables import over_texts, row_key, steps, text_of
 from underwright.llm.text import split_words
 from underwright.session import shuffle_partitions
@@ -30,7 +31,7 @@ from underwright.sources.tables import Store, collect_at_most, local_table, mate
 # Every node of the tree holds a number per source, and so does what is collected and broadcast.
 MAX_SOURCES = 1_000_000
 
-_FEISTEL_ROUNDS = 4
+_SOURCES = "name string, source_no int, source_size bigint, target double, slice_bits int"
 _DRAWS = "shard bigint, position bigint, source_no int, block bigint, start bigint, stop bigint"
 
 
@@ -74,25 +75,6 @@ def shard_quotas(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tupl
     return firsts, quotas
 
 
-def permuted(places: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """What stands at each place in the permutation of ``range(size)`` that its key names.
-
-    A Feistel network permutes the next power of four, and is applied again until the value is in range.
-    """
-    half = np.maximum((np.frexp(sizes - 1.0)[1] + 1) // 2, 1).astype(np.uint64)
-    values, pending = places.astype(np.uint64), np.arange(len(places))
-    while len(pending):
-        bits = half[pending]
-        mask = (np.uint64(1) << bits) - np.uint64(1)
-        left, right, key = values[pending] >> bits, values[pending] & mask, keys[pending]
-        for _ in range(_FEISTEL_ROUNDS):
-            key = scramble(key + GOLDEN)
-            left, right = right, left ^ (scramble(key ^ right) & mask)
-        values[pending] = left << bits | right
-        pending = pending[values[pending].astype(np.int64) >= sizes[pending]]
-    return values.astype(np.int64)
-
-
 def _draw_shard(
     shard: int, shards: int, sizes: np.ndarray, wanted: np.ndarray, block_words: int, seed: int
 ) -> pa.RecordBatch:
@@ -161,7 +143,7 @@ class Mix:
     source_column: str
 
     def uptake(self) -> DataFrame:
-        """Per input row: its id, ``size`` in words, ``source_size``, the source's ``target``, and the words ``taken``."""
+        """Per input row: its id, ``size``, ``source_size``, the source's ``target``, and the words ``taken``."""
         place = ["source_no", "offset", "size"]
         taken = self.pieces.groupBy(*place).agg(F.sum("n_words").alias("taken"))
         return self.placed.join(taken, place, "left").select(
@@ -234,7 +216,7 @@ def mix_sources(
             (name, number, words, float(target), max(count.bit_length() // 2, 1))
             for number, ((name, words, count), target) in enumerate(zip(sources, targets))
         ]
-        table = local_table(spark, described, "name string, source_no int, source_size long, target double, slice_bits int")
+        table = local_table(spark, described, _SOURCES)
         numbered = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
         placed = materialize(_with_offsets(numbered, seed, store))
         wanted = [math.floor(target + Fraction(1, 2)) for target in targets]

@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from underwright.functions.permutations import scramble
 from underwright.functions.sql import spare_name
-from underwright.llm.arrays import changes, numbers, scramble, to_lists, whole_groups
+from underwright.llm.arrays import changes, numbers, to_lists, whole_groups
 from underwright.llm.components import smallest_reachable
 from underwright.llm.minhash import band_keys, merge_by_stars, shingle_sets, signatures
 from underwright.llm.tables import KEY_TYPE, join_side, keyed_texts, row_key, steps

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from underwright.llm.arrays import GOLDEN, bounds_of, from_blobs, numbers, portions, ranges, scramble
+from underwright.functions.permutations import GOLDEN, scramble
+from underwright.llm.arrays import bounds_of, from_blobs, numbers, portions, ranges
 
 # The arrays made from this much text stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
