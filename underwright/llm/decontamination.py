@@ -27,7 +27,7 @@ from underwright.llm.arrays import bounds_of, numbers, owners, ranges, to_lists
 from underwright.llm.svd import right_singular_vectors
 from underwright.llm.tables import KEY_TYPE, column, join_side, keyed_texts, row_key, steps, text_of
 from underwright.llm.text import small_batches, split_terms
-from underwright.sources.tables import Store, materialize
+from underwright.sources.tables import Store, local_table, materialize
 
 # A passage of an item fits the bits of one machine word, which the subsequence check needs.
 _ITEM_PASSAGE = 64
@@ -246,7 +246,7 @@ def _matches(texts: DataFrame, benchmark: DataFrame, search: LatentSearch, answe
         items = store(items.where("text IS NOT NULL"))
         size = items.agg(F.sum(F.length(F.concat_ws(" ", "text", "answer")) + 1)).first()[0] or 0
         blocks = -(-size // search.block_chars)
-        found = [spark.createDataFrame([], _MATCHES).limit(0)]
+        found = [local_table(spark, [], _MATCHES)]
         for number in range(blocks):
             block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
             block = block.filter(split_terms(block["text"].combine_chunks()).counts >= max(search.min_words, 1))

@@ -185,7 +185,7 @@ def _components(nodes: DataFrame, texts: DataFrame, method: MinHash, store: Stor
     return smallest_reachable(found.union(further), store)
 
 
-def _verdicts(docs: DataFrame, method: MinHash, id_column: str, text_column: str) -> DataFrame:
+def _memberships(docs: DataFrame, method: MinHash, id_column: str, text_column: str) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for each row."""
     texts = keyed_texts(docs, id_column, text_column)
     with steps(docs.sparkSession) as store:
@@ -214,7 +214,7 @@ def find_near_duplicates(
     one id may connect their groups. A row with a null id only joins a group that holds its very shingle set; otherwise
     its component is null and it is kept.
     """
-    return _verdicts(docs, method, id_column, text_column).select(
+    return _memberships(docs, method, id_column, text_column).select(
         F.col("key.id").alias(id_column),
         "n_shingles",
         "component_id",
@@ -226,10 +226,10 @@ def drop_near_duplicates(
     docs: DataFrame, method: MinHash = MinHash(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns. Of rows equal in id and text, one stays."""
-    verdicts = _verdicts(docs, method, id_column, text_column)
+    memberships = _memberships(docs, method, id_column, text_column)
     name, key = spare_name(docs, "key"), row_key(id_column, text_column)
-    dropped = verdicts.where("NOT key.id <=> component_id").select(F.col("key").alias(name))
+    dropped = memberships.where("NOT key.id <=> component_id").select(F.col("key").alias(name))
     kept = docs.join(join_side(dropped), key == F.col(name), "left_anti")
-    if verdicts.groupBy("key").count().where("count > 1").isEmpty():
+    if memberships.groupBy("key").count().where("count > 1").isEmpty():
         return kept
     return kept.withColumn(name, key).dropDuplicates([name]).drop(name)
