@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from underwright.functions.numbers import clip, cuts_below, present
+from underwright.functions.numbers import clip, present
 from underwright.functions.sql import first_match, literal, named, quoted, with_columns
 from underwright.functions.statistics import EMPTY_SHARE, stability_term
 from underwright.operators.binning import DECILES, Cuts, assign_bins, quantile_cuts
@@ -30,7 +31,10 @@ def _bin_counts(values: DataFrame, cuts: Cuts, by: Sequence[str] = (), weight: s
 def _count_columns(df: DataFrame, cuts: Cuts, by: Sequence[str] = ()) -> DataFrame:
     """``_bin_counts`` of a wide table. A row's indicators are counted as one pattern, and taken apart afterwards."""
     require_numeric(df, cuts)
-    bins = {name: cuts_below(present(quoted(name)), literal(list(own)), len(own)) for name, own in cuts.items()}
+    bins = {
+        name: first_match((f"{present(quoted(name))} <= {literal(cut)}", str(n)) for n, cut in enumerate([*own, inf]))
+        for name, own in cuts.items()
+    }
 
     def count(expressions: dict[str, str]) -> DataFrame:
         return melt(df, expressions, by).groupBy(*by, "variable", *named(bin="value")).agg(*named(n="count(*)"))

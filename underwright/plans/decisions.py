@@ -84,8 +84,8 @@ def decide_pending_applications(
     with scratch(spark) as store:
         pending = derive(_pending_records(data_dir, source, out, store), _INPUTS)
         scored = model.score(preprocessor.model_inputs(preprocessor.cleaner.apply(pending)))
-        verdict = f"struct({', '.join(DOSSIER_KEY)}, score, {accepted} AS prediction)"
-        decided = store(scored.select(*named(row_id=verdict), *MODEL_FEATURES))
+        outcome = f"struct({', '.join(DOSSIER_KEY)}, score, {accepted} AS prediction)"
+        decided = store(scored.select(*named(row_id=outcome), *MODEL_FEATURES))
 
         explained = explain_rows(decided.where("row_id.prediction = 0"), model, "row_id", models.reference_set(version))
         reason = f"{literal(MODEL_FEATURES)}[int(array_position(contributions, array_min(contributions))) - 1]"
