@@ -98,3 +98,8 @@ def test_odd_rows(spark):
     found = sorted((row.page_id or 0, row.main.text) for row in result.collect())
     assert found == [*[(0, A)] * 4, (1, ""), (2, ""), (3, ""), (4, "\n".join(long)), (5, "six\nten")]
     assert extract_main_text(pages(spark, [])).collect() == []
+
+
+def test_a_binary_payload_in_another_encoding(spark):
+    records = local_table(spark, [("http://a/", "<p>café noir".encode("latin-1"))], "url string, payload binary")
+    assert extract_main_text(records, html_column="payload").first().main.text == "caf\N{REPLACEMENT CHARACTER} noir"

@@ -33,6 +33,10 @@ def _host(url_column: str) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(text_of(url_column), _HOST, 1), F.lit("")))
 
 
+def _html(html_column: str) -> Column:
+    return F.make_valid_utf8(text_of(html_column))
+
+
 def _ballots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's vote, and the fingerprint of each of its boxes beside a checksum of all its prose."""
     for batch in small_batches(batches):
@@ -55,7 +59,7 @@ def host_templates(
     fixed if half of the host's pages, three at least, have it with the same path and text although they differ.
     Ballots are summed before they are shuffled, so a host may hold any share of the pages.
     """
-    hosted = pages.select(_host(url_column).alias("host"), text_of(html_column).alias("text"))
+    hosted = pages.select(_host(url_column).alias("host"), _html(html_column).alias("text"))
     ballots = hosted.where("host != '' AND text IS NOT NULL").mapInArrow(_ballots, from_arrow_schema(_BALLOTS))
     counts = ballots.groupBy("host", "path", "box").agg(
         F.count("*").alias("n"), (F.min("page_text") != F.max("page_text")).alias("pages_differ")
@@ -97,12 +101,13 @@ def extract_main_text(
     joined by line feeds. A page without a host, or without any winning path of its host, relies on its own scores.
 
     Null or empty html, and a page of nothing but boilerplate, give an empty text. Pages of any length and depth are
-    read whole. Of two containers with equal scores the later or inner one wins. Repeated rows vote once each.
+    read whole. Of two containers with equal scores the later or inner one wins. Repeated rows vote once each. The html
+    may be binary; bytes that are not UTF-8 become replacement characters.
     """
     templates = host_templates(pages, min_share, url_column=url_column, html_column=html_column)
     size = templates.selectExpr("sum(length(host) DIV 8 + size(template.winning) + size(template.fixed))").first()[0]
     host, template = spare_name(pages, f"{output}_host"), spare_name(pages, f"{output}_template")
     hosted = pages.withColumn(host, _host(url_column))
     joined = attach(hosted, templates.toDF(host, template), size or 0, host, [url_column, html_column])
-    result = over_texts(_extract, "text string, by_consensus boolean", text_of(html_column), column(template))
+    result = over_texts(_extract, "text string, by_consensus boolean", _html(html_column), column(template))
     return joined.withColumn(output, result).drop(host, template)
