@@ -14,6 +14,7 @@ from underwright.models import store as store_module
 from underwright.models.audit import release_audit
 from underwright.models.learners import BoostedTrees
 from underwright.models.store import ModelRegistry, ModelStore, ModelTables, Release
+from underwright.operators import preprocessor as preprocessor_module
 from underwright.plans import backtesting, monitoring, scoring
 from underwright.plans.training import train_and_publish_model
 from underwright.sources.csv_files import write_csv
@@ -51,6 +52,13 @@ def test_raw_applications_score_as_they_did_in_training(spark, small_data, publi
     assert stream_score_applications(spark, small_data, **settings).where("score BETWEEN 0 AND 1").count() > 0
 
 
+def test_a_stream_scores_alike_when_its_levels_are_joined(spark, tiny_data, published, monkeypatch):
+    settings = dict(registry=str(published[0]), version="1.9.0")
+    inline = stream_score_applications(spark, tiny_data, **settings).collect()
+    monkeypatch.setattr(preprocessor_module, "MAX_INLINE_LEVELS", 0)
+    assert_rows(stream_score_applications(spark, tiny_data, **settings), inline)
+
+
 def test_a_csv_source_with_one_window_adds_its_own_version(spark, small_data, published, tmp_path):
     registry = shutil.copytree(published[0], tmp_path / "registry")
     source = str(tmp_path / "extract.csv")
