@@ -69,6 +69,23 @@ def test_recall_of_paraphrases_against_brute_force(spark, search):
     assert found <= expected and len(found) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize("blocks_per_scan, scans", [(1, 5), (2, 3)])
+def test_blocks_of_the_benchmark_share_the_scans_of_the_corpus(spark, blocks_per_scan, scans):
+    items = [(number, " ".join(f"i{number}w{at}" for at in range(10))) for number in range(10)]
+    docs = documents(spark, [(number, f"{prose(number, 30)} {text}") for number, text in items])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    search = LatentSearch(block_chars=300, blocks_per_scan=blocks_per_scan)
+    found = find_contamination(docs.mapInArrow(counting, docs.schema), benchmark(spark, items), search)
+    assert rows_read.value == scans * len(items)
+    assert sorted((row.doc_id, row.item_ids) for row in found.collect()) == [(number, [number]) for number, _ in items]
+
+
 def test_a_loose_paraphrase_counts_only_beside_its_answer(spark):
     question = [f"q{at}" for at in range(30)]
     loose = " ".join(reworded(question, 3))

@@ -5,14 +5,16 @@ of these passages and a sample of the corpus's gives a latent space. Overlapping
 into it and compared with the items by cosine. A candidate is confirmed by the longest common subsequence of words, and
 less of that is asked for where the item's answer stands nearby.
 
-The benchmark is taken in blocks of bounded size, each with a latent space of its own; the corpus is never shuffled.
+The benchmark is taken in blocks of bounded size, each with a latent space of its own. Several blocks share one scan of
+the corpus for their frequencies and one for their search; the corpus is never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,7 @@ from underwright.functions.sql import spare_name
 from underwright.llm.arrays import bounds_of, numbers, owners, ranges, to_lists
 from underwright.llm.svd import right_singular_vectors
 from underwright.llm.tables import KEY_TYPE, column, join_side, keyed_texts, row_key, steps, text_of
-from underwright.llm.text import small_batches, split_terms
+from underwright.llm.text import Words, small_batches, split_terms
 from underwright.sources.tables import Store, local_table, materialize
 
 # A passage of an item fits the bits of one machine word, which the subsequence check needs.
@@ -54,7 +56,8 @@ class LatentSearch:
     counts as being as long as the passage, so that a few shared function words make no candidate. It is confirmed if
     it holds ``min_overlap`` of the passage's words in order, or ``answered_overlap`` of them and the answer, and
     ``min_words`` words either way. The latent space has ``rank`` dimensions and is fitted on about
-    ``sample_passages`` passages of the corpus and ``block_chars`` characters of the benchmark at a time.
+    ``sample_passages`` passages of the corpus and ``block_chars`` characters of the benchmark at a time. A task holds
+    ``blocks_per_scan`` such spaces, which changes the cost, never the result.
     """
 
     rank: int = 128
@@ -64,6 +67,11 @@ class LatentSearch:
     min_overlap: float = 0.7
     answered_overlap: float = 0.5
     min_words: int = 6
+    blocks_per_scan: int = 8
+
+    def __post_init__(self) -> None:
+        if min(self.rank, self.block_chars, self.blocks_per_scan) < 1:
+            raise ValueError("rank, block_chars and blocks_per_scan must be positive")
 
 
 class _Items:
@@ -100,9 +108,9 @@ def _corpus_term_counts(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarr
     return _term_counts(vocabulary.get_indexer(words.hashes()), passage, firsts[-1])
 
 
-def _count_passages(batches: Iterable[pa.RecordBatch], block: Broadcast) -> Iterator[pa.RecordBatch]:
+def _count_passages(batches: Iterable[pa.RecordBatch], hashes: Broadcast) -> Iterator[pa.RecordBatch]:
     """How many passages hold each term, and under term -1 how many there are."""
-    vocabulary = _Items(block.value).vocabulary
+    vocabulary = pd.Index(hashes.value)
     counts = np.zeros(len(vocabulary) + 1, np.int64)
     for batch in small_batches(batches):
         terms, _, bounds = _corpus_term_counts(batch["text"], vocabulary)
@@ -118,28 +126,42 @@ def _tf_idf(terms: np.ndarray, times: np.ndarray, bounds: np.ndarray, idf: np.nd
     return pa.record_batch({"columns": to_lists(terms, bounds), "values": to_lists(values, bounds)})
 
 
-def _term_vectors(texts: DataFrame, block: Broadcast, search: LatentSearch, store: Store) -> np.ndarray:
-    """What each term adds to a passage's latent vector. The last row, for words outside the benchmark, is zero."""
-    spark, items = texts.sparkSession, _Items(block.value)
-    counted = texts.select("text").mapInArrow(partial(_count_passages, block=block), "term bigint, n bigint")
+def _frequencies(texts: DataFrame, blocks: Sequence[pa.Table]) -> tuple[pd.Series, float]:
+    """For each term of the blocks, by its hash, how many passages of the corpus hold it, and how many there are."""
+    hashes = _Items(pa.concat_tables(blocks)).vocabulary.to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(hashes)
+    counted = texts.select("text").mapInArrow(partial(_count_passages, hashes=shared), "term bigint, n bigint")
     term, sums = counted.groupBy("term").sum("n").toArrow().columns
-    counts = np.zeros(len(items.vocabulary) + 1)
+    shared.destroy()
+    counts = np.zeros(len(hashes) + 1)
     counts[numbers(term)] = numbers(sums)
-    total = max(counts[-1], 1)
+    return pd.Series(counts[:-1], hashes), max(counts[-1], 1)
+
+
+def _sample(texts: DataFrame, total: float, search: LatentSearch) -> DataFrame:
+    """Whole texts, chosen by their hash, that have about ``sample_passages`` of the corpus's ``total`` passages."""
+    sampled = min(search.sample_passages, total)
+    sample = texts.where(F.pmod(F.xxhash64("key"), F.lit(1 << 40)) < float(sampled / total * (1 << 40))).distinct()
+    return sample.repartition(int(sampled // _SAMPLE_ROWS_PER_TASK) + 1).select("text")
+
+
+def _term_vectors(
+    items: _Items, sample: DataFrame, frequencies: pd.Series, total: float, search: LatentSearch, store: Store
+) -> np.ndarray:
+    """What each term adds to a passage's latent vector. The last row, for words outside the benchmark, is zero."""
+    spark, hashes = sample.sparkSession, items.vocabulary.to_numpy()
     # The items' passages count too, so that the wording which all of them share weighs little.
-    idf = np.log((total + len(items.item) + 2) / (counts[:-1] + np.bincount(items.term_counts()[0]) + 1))
+    holders = frequencies.loc[hashes].to_numpy() + np.bincount(items.term_counts()[0])
+    idf = np.log((total + len(items.item) + 2) / (holders + 1))
 
     # The sample as a whole weighs as much as the items.
-    sampled = min(search.sample_passages, total)
-    norm = np.sqrt(len(items.item) / max(sampled, 1))
+    norm = np.sqrt(len(items.item) / max(min(search.sample_passages, total), 1))
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _Items(block.value).vocabulary
+        vocabulary = pd.Index(hashes)
         for batch in small_batches(batches):
             yield _tf_idf(*_corpus_term_counts(batch["text"], vocabulary), idf, norm)
 
-    sample = texts.where(F.pmod(F.xxhash64("key"), F.lit(1 << 40)) < float(sampled / total * (1 << 40))).distinct()
-    sample = sample.repartition(int(sampled // _SAMPLE_ROWS_PER_TASK) + 1).select("text")
     item_rows = spark.createDataFrame(pa.table(_tf_idf(*items.term_counts(), idf, 1.0)), _SPARSE_ROWS).coalesce(1)
     rows = store(sample.mapInArrow(weigh, _SPARSE_ROWS).union(item_rows))
     vectors = idf[:, None] * right_singular_vectors(rows, len(idf), search.rank)
@@ -194,10 +216,10 @@ class _Retriever:
         stop = (cell + self.widths[passage]) * _CELL + _ANSWER_REACH + len(answer)
         return answer.tobytes() in hashes[max(cell * _CELL - _ANSWER_REACH, 0) : stop].tobytes()
 
-    def matches(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def matches(self, keys: pa.Array, words: Words, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
         # Each text begins with an empty cell and ends with a window of them, so that no window sees two texts.
-        words, items, search = split_terms(batch["text"]), self.items, self.search
-        hashes, firsts = words.hashes(), bounds_of(-(-words.counts // _CELL) + _WIDEST + 1)
+        items, search = self.items, self.search
+        firsts = bounds_of(-(-words.counts // _CELL) + _WIDEST + 1)
         terms = np.full(firsts[-1] * _CELL, -1, np.int32)
         terms[ranges((firsts[:-1] + 1) * _CELL, words.counts)] = items.vocabulary.get_indexer(hashes)
         found = [np.concatenate(part) for part in zip(*self._candidates(terms.reshape(-1, _CELL)))]
@@ -216,42 +238,54 @@ class _Retriever:
             for at in np.flatnonzero(overlap >= min(search.answered_overlap, search.min_overlap)):
                 first, stop = words.bounds[text[chosen[at]] :][:2]
                 answered[at] = self._has_answer(hashes[first:stop], own_cell[chosen[at]], passage[at])
-            located = {"key": batch["key"].take(text[chosen]), "item_id": items.ids.take(items.item[passage])}
+            located = {"key": keys.take(text[chosen]), "item_id": items.ids.take(items.item[passage])}
             evidence = {"cosine": cosine.astype(float).clip(max=1), "overlap": overlap, "answer_found": answered}
             yield pa.record_batch(located | evidence).filter((overlap >= search.min_overlap) | answered)
 
 
-def _search_block(texts: DataFrame, items: pa.Table, search: LatentSearch, store: Store) -> DataFrame:
-    context = texts.sparkSession.sparkContext
-    block = context.broadcast(items)
-    vectors = context.broadcast(_term_vectors(texts, block, search, store))
+def _search_blocks(
+    texts: DataFrame, spaces: Sequence[tuple[pa.Table, np.ndarray]], search: LatentSearch, store: Store
+) -> DataFrame:
+    """One scan of the corpus for several blocks, each with its term vectors."""
+    shared = texts.sparkSession.sparkContext.broadcast(spaces)
 
     def retrieve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        retriever = _Retriever(_Items(block.value), vectors.value, search)
+        retrievers = [_Retriever(_Items(block), vectors, search) for block, vectors in shared.value]
         for batch in small_batches(batches):
-            yield from retriever.matches(batch)
+            words = split_terms(batch["text"])
+            hashes = words.hashes()
+            for retriever in retrievers:
+                yield from retriever.matches(batch["key"], words, hashes)
 
     matches = store(texts.mapInArrow(retrieve, _MATCHES))
-    block.destroy()
-    vectors.destroy()
+    shared.destroy()
     return matches
 
 
+def _blocks(items: DataFrame, search: LatentSearch) -> Iterator[pa.Table]:
+    """The stored items that are long enough to match, about ``block_chars`` characters at a time."""
+    size = items.agg(F.sum(F.length(F.concat_ws(" ", "text", "answer")) + 1)).first()[0] or 0
+    count = -(-size // search.block_chars)
+    for number in range(count):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
+        block = block.filter(split_terms(block["text"].combine_chunks()).counts >= max(search.min_words, 1))
+        if block.num_rows:
+            yield block
+
+
 def _matches(texts: DataFrame, benchmark: DataFrame, search: LatentSearch, answer_column: str | None) -> DataFrame:
     """One row for each text and each item found in it, with the best evidence."""
     spark = texts.sparkSession
     answer = text_of(answer_column) if answer_column else F.lit(None).cast("string")
     items = benchmark.select(column("item_id").cast("long"), text_of("text"), answer.alias("answer")).distinct()
     with steps(spark) as store:
-        items = store(items.where("text IS NOT NULL"))
-        size = items.agg(F.sum(F.length(F.concat_ws(" ", "text", "answer")) + 1)).first()[0] or 0
-        blocks = -(-size // search.block_chars)
-        found = [local_table(spark, [], _MATCHES)]
-        for number in range(blocks):
-            block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-            block = block.filter(split_terms(block["text"].combine_chunks()).counts >= max(search.min_words, 1))
-            if block.num_rows:
-                found.append(_search_block(texts, block, search, store))
+        found, sample = [local_table(spark, [], _MATCHES)], None
+        for blocks in batched(_blocks(store(items.where("text IS NOT NULL")), search), search.blocks_per_scan):
+            frequencies, total = _frequencies(texts, blocks)
+            if sample is None:
+                sample = store(_sample(texts, total, search))
+            vectors = (_term_vectors(_Items(block), sample, frequencies, total, search, store) for block in blocks)
+            found.append(_search_blocks(texts, list(zip(blocks, vectors)), search, store))
         best = (F.max(name).alias(name) for name in ("overlap", "answer_found", "cosine"))
         return materialize(reduce(DataFrame.union, found).groupBy("key", "item_id").agg(*best))
 
