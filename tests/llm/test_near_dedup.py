@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
+from underwright.llm import near_dedup
 from underwright.llm.components import smallest_reachable
 from underwright.llm.minhash import shingle_sets, signatures
 from underwright.llm.near_dedup import MinHash, drop_near_duplicates, find_near_duplicates
@@ -70,6 +71,28 @@ def test_families_around_the_threshold_match_brute_force(spark, tile_bytes):
     assert sorted(found) == [(node, len(sets[node]), low, node == low) for node, low in expected.items()]
 
 
+def test_pages_of_one_template_are_settled_exactly_without_all_meeting(spark, monkeypatch):
+    draw, template = random.Random(2), words("template", 150)
+    texts = [template + words(page, draw.randrange(30, 60)) for page in range(400)]
+    texts += [text + words(-at, draw.randrange(25, 60)) for at, text in enumerate(texts[:100], 1)]
+    texts += [template + words(f"brief{page}", 8 + page) for page in range(24)]
+    draw.shuffle(texts)
+    rows = [(number, " ".join(text)) for number, text in enumerate(texts)]
+    sets = [shingles(text) for _, text in rows]
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    seated, confirm = [], near_dedup._confirmed_links
+
+    def counting(seats, *others):
+        seated.append(seats.count())
+        return confirm(seats, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", counting)
+    found = find_near_duplicates(documents(spark, rows), MinHash(tile_bytes=10_000)).collect()
+    assert {row.doc_id: row.component_id for row in found} == components(range(len(sets)), links)
+    assert len(links) > 100 and sum(seated) < 10 * len(rows)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     base, long = [f"t{at}" for at in range(104)], prose("long", 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (6, "É a"), (7, "é a")]

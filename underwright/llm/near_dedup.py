@@ -7,6 +7,9 @@ into tiles of bounded size and confirmed on the full sets.
 
 A star can miss a link between two of its points, or to another star. So the buckets that still hold several components
 are settled afterwards, in tiles that leave out the pairs within a large component.
+
+Pages of one template crowd a bucket without being near duplicates, and settling that would compare them all. Such a
+bucket's nodes are dealt to finer buckets instead, by their rarest shingles, which loses no link, and form stars again.
 """
 
 from __future__ import annotations
@@ -33,11 +36,14 @@ from underwright.llm.text import small_batches
 from underwright.sources.tables import Store, materialize
 
 _SKETCHES = f"key {KEY_TYPE}, n_bytes int, n_shingles bigint, set_low bigint, set_high bigint, buckets array<bigint>"
+_SHINGLES = "node bigint, size bigint, shingles array<bigint>"
 _SET = ["set_low", "set_high"]
 
 # A text counts as this many bytes more in a tile, which bounds the number of texts in it as well.
 _BYTES_PER_TEXT = 1024
 _TEXTS_PER_BATCH = 256
+# A bucket is crowded if settling it would put its average text into more tiles than this.
+_CROWDED_COPIES = 16
 
 
 @dataclass(frozen=True)
@@ -60,6 +66,10 @@ class MinHash:
         if min(self.shingle_words, self.bands, self.band_bins, self.tile_bytes) < 1:
             raise ValueError("shingle_words, bands, band_bins and tile_bytes must be positive")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
 
 def _sketch(batches: Iterable[pa.RecordBatch], method: MinHash) -> Iterator[pa.RecordBatch]:
     def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -80,9 +90,16 @@ def _sketch(batches: Iterable[pa.RecordBatch], method: MinHash) -> Iterator[pa.R
         )
 
 
+def _list_shingles(batches: Iterable[pa.RecordBatch], method: MinHash) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        shingles, bounds = shingle_sets(batch["text"], method.shingle_words)
+        listed = to_lists(shingles.view(np.int64), bounds)
+        yield pa.record_batch({"node": batch["node"], "size": np.diff(bounds), "shingles": listed})
+
+
 def _confirm_tiles(batches: Iterable[pa.RecordBatch], method: MinHash) -> Iterator[pa.RecordBatch]:
     """For each tile, links that span its components: at most one per member."""
-    threshold = Fraction(method.threshold).limit_denominator(1_000_000)
+    threshold = method.exact_threshold
     for batch in whole_groups(batches, "tile", _TEXTS_PER_BATCH):
         shingles, bounds = shingle_sets(batch["text"], method.shingle_words)
         before = numbers(batch["component"])
@@ -104,9 +121,31 @@ def _confirmed_links(seats: DataFrame, texts: DataFrame, method: MinHash) -> Dat
     )
 
 
-def _shared_buckets(nodes: DataFrame, store: Store) -> DataFrame:
+def _rare_shingles(texts: DataFrame, method: MinHash, store: Store) -> DataFrame:
+    """``(node, bucket)`` with shingles as buckets, such that any two linked texts share one.
+
+    This is prefix filtering with positions (Xiao et al., 2008). The rarest shingle that two sets share leaves only
+    itself and the more frequent ones to have in common. A node enters a shingle's bucket only if that many could link
+    it with the smallest set that holds the shingle. The nodes are salted, and a shingle's count goes to just the salts
+    that hold it.
+    """
+    listed = texts.select("node", "text").mapInArrow(partial(_list_shingles, method=method), _SHINGLES)
+    held = store(listed).selectExpr("node", "size", "int(xxhash64(node) & 63) AS salt", "explode(shingles) AS bucket")
+    counted = held.groupBy("bucket").agg(
+        F.count("*").alias("holders"), F.min("size").alias("smallest"), F.expr("bit_or(shiftleft(1L, salt)) AS salts")
+    )
+    salts = F.expr("explode(filter(sequence(0, 63), salt -> getbit(salts, salt) = 1))")
+    salted = store(counted.where("holders > 1")).withColumn("salt", salts)
+    shared = held.join(salted.hint("shuffle_hash"), ["bucket", "salt"])
+    frequent_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    ranked = shared.withColumn("common", F.row_number().over(frequent_first).cast("long"))
+    common, threshold = F.col("common"), method.exact_threshold
+    union = F.col("size") + F.greatest(F.col("smallest") - common, F.lit(0))
+    return store(ranked.where(common * threshold.denominator >= union * threshold.numerator).select("node", "bucket"))
+
+
+def _shared_buckets(entries: DataFrame, store: Store) -> DataFrame:
     """A row for each node in each bucket that holds others too. ``centrality`` sums the sizes of a node's buckets."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = store(entries.groupBy("bucket").count().where("count > 1"))
     shared = entries.join(sizes.hint("shuffle_hash"), "bucket")
     return store(shared.select("bucket", "node", F.sum("count").over(Window.partitionBy("node")).alias("centrality")))
@@ -141,21 +180,34 @@ def _open_entries(entries: DataFrame, members: DataFrame, store: Store) -> DataF
     return store(entries.join(buckets, "bucket", "left_semi").select("bucket", "node"))
 
 
-def _settling_seats(entries: DataFrame, members: DataFrame, method: MinHash, store: Store) -> DataFrame:
-    """Tiles in which any two nodes of a bucket meet unless they are in one component already.
-
-    A component that fills a tile is a group of its own, whose parts need not meet each other. The other nodes are
-    grouped by star. A tile joins two parts, and holds those of their nodes that share a bucket with the other's group.
-    """
+def _in_groups(entries: DataFrame, members: DataFrame, method: MinHash, store: Store) -> DataFrame:
+    """The entries with their nodes' ``group`` and ``part``: the component if that fills a tile, or else the star."""
     members = members.drop("part", "parts").join(entries, "node", "left_semi")
     large = store(members.groupBy("component").agg((F.sum("weight") >= method.tile_bytes).alias("large")))
     group = F.xxhash64("large", F.when(F.col("large"), F.col("component")).otherwise(F.col("hub")))
     grouped = store(members.join(large, "component").withColumn("group", group))
-    placed = store(entries.join(_with_parts(grouped, "group", method, store), "node"))
+    return store(entries.join(_with_parts(grouped, "group", method, store), "node"))
+
 
+def _groups_present(placed: DataFrame, store: Store) -> DataFrame:
+    """For each bucket and group, how many ``nodes`` the two share, and their component if they have only one."""
     only_component = F.when(F.min("component") == F.max("component"), F.min("component"))
-    present = placed.groupBy("bucket", "group", "parts").agg(only_component)
-    present = store(present.toDF("bucket", "other_group", "other_parts", "only_component"))
+    present = placed.groupBy("bucket", "group", "parts").agg(only_component, F.count("*"))
+    return store(present.toDF("bucket", "other_group", "other_parts", "only_component", "nodes"))
+
+
+def _crowded_buckets(present: DataFrame, store: Store) -> DataFrame:
+    spared = F.when(F.col("only_component").isNotNull(), F.col("other_parts").cast("double")).otherwise(0)
+    copies = F.sum("other_parts") - F.sum(spared * F.col("nodes")) / F.sum("nodes")
+    return store(present.groupBy("bucket").agg((copies > _CROWDED_COPIES).alias("crowded")).where("crowded"))
+
+
+def _settling_seats(placed: DataFrame, present: DataFrame) -> DataFrame:
+    """Tiles in which any two nodes of a bucket meet unless they are in one component already.
+
+    A tile joins two parts, and holds those of their nodes that share a bucket with the other's group. The parts of one
+    component need not meet each other.
+    """
     meetings = (
         placed.join(present, "bucket")
         .where(~F.col("component").eqNullSafe(F.col("only_component")))
@@ -168,20 +220,38 @@ def _settling_seats(entries: DataFrame, members: DataFrame, method: MinHash, sto
     return meetings.select(tile.alias("tile"), "node", "component", "centrality")
 
 
-def _components(nodes: DataFrame, texts: DataFrame, method: MinHash, store: Store) -> DataFrame:
-    """``(node, component)`` for the nodes that are connected to a smaller one."""
-    entries = _shared_buckets(nodes, store)
+def _components(
+    buckets: DataFrame,
+    nodes: DataFrame,
+    texts: DataFrame,
+    method: MinHash,
+    store: Store,
+    known: DataFrame | None = None,
+) -> DataFrame:
+    """``(node, component)`` for the nodes that links within ``buckets`` connect to a smaller one.
+
+    Crowded buckets are refined once, by a second call that is given the components ``known`` so far.
+    """
+    entries = _shared_buckets(buckets, store)
     weights = nodes.select("node", "key", (F.col("n_bytes").cast("long") + _BYTES_PER_TEXT).alias("weight"))
     stars = store(_star_edges(entries, store).join(weights, "node"))
-    candidates = store(texts.join(join_side(stars.select("key", "node")), "key").drop("key"))
+    candidates = store(texts.join(join_side(stars.select("key", "node")), "key"))
     members = store(_with_parts(stars.drop("key"), "hub", method, store))
-    found = smallest_reachable(_confirmed_links(_star_seats(members), candidates, method), store)
+    links = _confirmed_links(_star_seats(members), candidates, method)
+    found = smallest_reachable(links if known is None else known.union(links), store)
 
     members = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     unsettled = _open_entries(entries, members, store)
     if unsettled.isEmpty():
         return found
-    further = _confirmed_links(_settling_seats(unsettled, members, method, store), candidates, method)
+    placed = _in_groups(unsettled, members, method, store)
+    present = _groups_present(placed, store)
+    if known is None and not (crowded := _crowded_buckets(present, store)).isEmpty():
+        crowd = store(placed.join(crowded, "bucket", "left_semi").select("node").distinct())
+        finer = _rare_shingles(candidates.join(join_side(crowd), "node", "left_semi"), method, store)
+        found = _components(finer, nodes, candidates.drop("node"), method, store, found)
+        present = store(present.join(crowded, "bucket", "left_anti"))
+    further = _confirmed_links(_settling_seats(placed, present), candidates, method)
     return smallest_reachable(found.union(further), store)
 
 
@@ -196,7 +266,8 @@ def _memberships(docs: DataFrame, method: MinHash, id_column: str, text_column:
             .agg(F.min("key").alias("key"), F.max("n_bytes").alias("n_bytes"), F.first("buckets").alias("buckets"))
             .withColumn("node", F.col("key.id"))
         )
-        by_set = nodes.select(*_SET, "node").join(_components(nodes, texts, method, store), "node", "left")
+        buckets = nodes.select("node", F.explode("buckets").alias("bucket"))
+        by_set = nodes.select(*_SET, "node").join(_components(buckets, nodes, texts, method, store), "node", "left")
         component = F.coalesce("component", "node", "key.id").alias("component_id")
         return materialize(sketches.join(by_set, _SET, "left").select("key", "n_shingles", component))
 
