@@ -2,9 +2,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import with_clashing_columns
+from underwright.llm import mixing
 from underwright.llm.mixing import capped_targets, hypergeometric, mix_sources, shard_quotas
 from underwright.sources.tables import local_table
 
@@ -63,6 +65,16 @@ def test_the_mix_meets_its_targets_to_the_word_on_any_partitioning(spark):
     assert sorted(mix_sources(docs, seed=1, **options).uptake().collect()) != sorted(uptake)
 
 
+def test_the_written_files_are_bounded_and_in_reading_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mixing, "_TASK_WORDS", 200)
+    docs = table(spark, [(doc, numbered(doc, 50), "ab"[doc % 2]) for doc in range(50)])
+    mix_sources(docs, (1,), block_words=10, shard_blocks=10).texts().write.parquet(str(tmp_path / "mix"))
+    files = [pq.read_table(path)["place"].to_pylist() for path in sorted(tmp_path.glob("mix/*.parquet"))]
+    assert [sum(place["n_words"] for place in places) for places in files] == [200] * 12 + [100]
+    order = [(place["shard"], place["position"]) for places in files for place in places]
+    assert order == [divmod(block, 10) for block in range(250)]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " ", "empty"), (3, "x y", "a"), (3, "x y", "a"), (None, "z", None)]
     rows += [(4, numbered(4, 100_000), "é")]

@@ -31,6 +31,9 @@ from underwright.sources.tables import Store, collect_at_most, local_table, mate
 # Every node of the tree holds a number per source, and so does what is collected and broadcast.
 MAX_SOURCES = 1_000_000
 
+# A task writes as many consecutive shards as hold about this many words.
+_TASK_WORDS = 1 << 24
+
 _SOURCES = "name string, source_no int, source_size bigint, target double, slice_bits int"
 _DRAWS = "shard bigint, position bigint, source_no int, block bigint, start bigint, stop bigint"
 
@@ -133,11 +136,16 @@ def _cut_pieces(texts: pa.Array, pieces: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. ``placed`` has a row per document, and ``pieces`` one for each part of it in a drawn block."""
+    """A planned mix. ``placed`` has a row per document, and ``pieces`` one for each part of it in a drawn block.
+
+    It has ``shards`` shards of at most ``shard_words`` words.
+    """
 
     docs: DataFrame
     placed: DataFrame
     pieces: DataFrame
+    shards: int
+    shard_words: int
     id_column: str
     text_column: str
     source_column: str
@@ -155,7 +163,7 @@ class Mix:
         )
 
     def texts(self, output: str = "place") -> DataFrame:
-        """The mix itself: a row per piece, partitioned by shard and sorted into reading order.
+        """The mix itself: a row per piece in reading order, with a few whole, consecutive shards in each partition.
 
         A row has its document's columns with the piece as its text, and the struct ``output``: ``shard``, the block's
         ``position`` in it, the piece's ``word_in_block``, its ``first_word`` in the document and its ``n_words``.
@@ -170,7 +178,9 @@ class Mix:
         rows = joined.withColumn(texts, cut).withColumn(key, F.explode(F.arrays_zip(pieces, texts)))
         rows = rows.withColumns({self.text_column: F.col(key)[texts], output: F.col(key)[pieces]})
         place = F.col(output)
-        return rows.drop(key, pieces, texts).repartition(place["shard"]).sortWithinPartitions(place["shard"], place)
+        per_task = max(min(_TASK_WORDS // self.shard_words, self.shards // shuffle_partitions(rows.sparkSession)), 1)
+        tasks, task = max(-(-self.shards // per_task), 1), F.floor(place["shard"] / per_task).cast("int")
+        return rows.drop(key, pieces, texts).repartitionById(tasks, task).sortWithinPartitions(place["shard"], place)
 
 
 def mix_sources(
@@ -220,14 +230,15 @@ def mix_sources(
         numbered = sized.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
         placed = materialize(_with_offsets(numbered, seed, store))
         wanted = [math.floor(target + Fraction(1, 2)) for target in targets]
-        pieces = materialize(_pieces(placed, np.array([sizes, wanted], np.int64), block_words, shard_blocks, seed))
-    return Mix(docs, placed, pieces, id_column, text_column, source_column)
+        demand = np.array([sizes, wanted], np.int64)
+        shards = -(-int(_quotas(*demand, block_words).sum()) // shard_blocks)
+        pieces = materialize(_pieces(placed, demand, block_words, shards, seed))
+    return Mix(docs, placed, pieces, shards, shard_blocks * block_words, id_column, text_column, source_column)
 
 
-def _pieces(placed: DataFrame, demand: np.ndarray, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+def _pieces(placed: DataFrame, demand: np.ndarray, block_words: int, shards: int, seed: int) -> DataFrame:
     """Draw all shards and cut the documents along their blocks. ``demand`` has the sources' sizes and wanted words."""
     spark = placed.sparkSession
-    shards = -(-int(_quotas(*demand, block_words).sum()) // shard_blocks)
     shared = spark.sparkContext.broadcast(demand)
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
