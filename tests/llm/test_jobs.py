@@ -98,6 +98,17 @@ def test_transcripts_give_back_their_turns(spark, small_data):
     assert_rows(found, [(number, len(chat), *digests(chat)) for number, chat in chats.items()])
 
 
+def test_the_command_line_saves_transcripts_in_segments(spark, tiny_data, tmp_path):
+    saved = str(tmp_path / "chats")
+    arguments = ["chat_transcripts", "--data", tiny_data, "--segment-turns", "2", "--save", saved]
+    assert main(arguments, parser=build_parser()) == 0
+    answers = Counter()
+    for row in rows_of(tiny_data, "conversations"):
+        answers[row["conv_id"], row["turn"] // 2] += row["role"] == "assistant"
+    found = spark.read.parquet(saved).selectExpr("conv_id", "segment", "size(loss_spans)")
+    assert_rows(found, [(*segment, count) for segment, count in answers.items()])
+
+
 def test_each_source_gives_its_target(spark, small_data):
     docs = {row["doc_id"]: row for row in rows_of(small_data, "documents")}
     found, taken, targets = jobs.source_uptake(spark, small_data).collect(), Counter(), {}

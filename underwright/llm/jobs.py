@@ -85,6 +85,14 @@ def archive_pages(spark: SparkSession, data_dir: str, *, output: str | None = No
     )
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str, *, segment_turns: int | None = None) -> DataFrame:
+    """Every conversation as a transcript for training, with the spans of the assistant's texts as its loss mask.
+
+    With ``segment_turns``, a conversation is cut into transcripts of so many turn numbers.
+    """
+    return format_chats(read_table(spark, data_dir, "conversations"), segment_turns=segment_turns)
+
+
 def transcript_digests(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """Format conversations, then digest the turns and the masked text that can be read back from each transcript."""
     read_back = format_chats(turns, template).select(
