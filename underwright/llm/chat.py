@@ -151,7 +151,7 @@ def format_chats(
 
     A null role or text is empty, texts of any length are kept whole, and rows with a null id form one conversation.
     Null turn numbers come last, ties are ordered by role and text, and repeated rows all appear. Other columns are not
-    read.
+    read, and an empty table gives no rows.
     """
     turn, empty = column(turn_column), F.lit("")
     keys = {"id": column(id_column)} | ({"segment": F.floor(turn / segment_turns)} if segment_turns else {})

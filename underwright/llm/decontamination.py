@@ -308,7 +308,8 @@ def find_contamination(
 
     Texts of any length are searched whole; null and empty ones are clean. Items that are null or shorter than
     ``min_words`` match nothing, and items that match equally are all listed. Ids may be null or repeated, and repeated
-    rows each get their result. Other columns are not read.
+    rows each get their result. Other columns are not read. An empty corpus gives no rows, and against an empty
+    benchmark every row is clean.
     """
     texts = keyed_texts(docs, id_column, text_column)
     found = _matches(texts, benchmark, search, answer_column).groupBy("key").agg(

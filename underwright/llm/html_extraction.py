@@ -102,7 +102,8 @@ def extract_main_text(
 
     Null or empty html, and a page of nothing but boilerplate, give an empty text. Pages of any length and depth are
     read whole. Of two containers with equal scores the later or inner one wins. Repeated rows vote once each. The html
-    may be binary; bytes that are not UTF-8 become replacement characters.
+    may be binary; bytes that are not UTF-8 become replacement characters. A column named like ``output`` is replaced,
+    all others pass through, and an empty table stays empty.
     """
     templates = host_templates(pages, min_share, url_column=url_column, html_column=html_column)
     size = templates.selectExpr("sum(length(host) DIV 8 + size(template.winning) + size(template.fixed))").first()[0]

@@ -160,6 +160,7 @@ def identify_languages(
 
     Only the text is read, however long, so repeated rows agree. A tie goes to the language that was more frequent in
     training. A text that is null or has no letter is ``und`` with score 0, and so is any text if nothing was learned.
+    A column named like ``output`` is replaced, all others pass through, and an empty table stays empty.
     """
     languages, chance = filters.languages, filters.false_positive_rates()
     slices = docs.sparkSession.sparkContext.broadcast(filters.slices)

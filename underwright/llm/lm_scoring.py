@@ -230,7 +230,7 @@ def cross_entropy_difference(
 
     A text without words has no tokens and null losses; others are scored whole, however long. A null ``is_target`` is
     false, and without a target all scores are 0. Ids are only passed on, so they may be null or repeated, and repeated
-    rows count and come back as often as they occur. Other columns are not read.
+    rows count and come back as often as they occur. Other columns are not read, and an empty table gives no rows.
     """
     if vocabulary_size <= _FIRST_WORD or prior <= 0:
         raise ValueError("the vocabulary needs room for a word, and the prior must be positive")

@@ -167,7 +167,8 @@ class Mix:
 
         A row has its document's columns with the piece as its text, and the struct ``output``: ``shard``, the block's
         ``position`` in it, the piece's ``word_in_block``, its ``first_word`` in the document and its ``n_words``.
-        Rows that are equal in id, source and text all get the other columns of one of them.
+        Rows that are equal in id, source and text all get the other columns of one of them. A column named like
+        ``output`` is replaced.
         """
         key, pieces, texts = (spare_name(self.docs, f"{output}_{stem}") for stem in ("key", "pieces", "texts"))
         place = F.struct("shard", "position", "word_in_block", "first_word", "n_words")

@@ -279,7 +279,7 @@ def find_near_duplicates(
 
     Returns for each row its id, ``n_shingles``, ``component_id`` (the smallest id of its group) and ``kept`` (whether
     that is its own). A similarity equal to the threshold links. Every link is confirmed on the full sets of 64-bit
-    shingle hashes, for texts of any length. Other columns are not read.
+    shingle hashes, for texts of any length. Other columns are not read, and an empty table gives no rows.
 
     A null or blank text has no shingles and stays alone. Repeated rows each get their result, and different texts under
     one id may connect their groups. A row with a null id only joins a group that holds its very shingle set; otherwise

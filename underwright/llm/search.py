@@ -103,7 +103,7 @@ def top_k(
 
     A row takes no part if its id or an array is null, or if its arrays differ in length; null entries count as zero.
     Repeated candidates are ranked as often as they occur. Repeated queries are asked once, and different queries under
-    one id share a ranking. Other columns are not read.
+    one id share a ranking. Other columns are not read, and if either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -221,7 +221,8 @@ def find_repeats(
     ``anchor_words`` and ``block_passages`` change the cost, never the result.
 
     A text from which nothing is removed, a null or empty one too, comes back unchanged. Texts of any length are read
-    whole. Null and repeated ids are harmless, and repeated rows are repeats of each other.
+    whole. Null and repeated ids are harmless, and repeated rows are repeats of each other. A column named like
+    ``output`` is replaced, all others pass through, and an empty table stays empty.
     """
     if min(window, anchor_words, block_passages) < 1:
         raise ValueError("window, anchor_words and block_passages must be positive")
