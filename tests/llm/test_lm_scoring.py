@@ -43,6 +43,22 @@ def test_scores_match_models_trained_without_the_row(spark, many_tasks, chunk_by
     assert_rows(score(spark, rows, chunk_bytes=chunk_bytes), brute_force(rows))
 
 
+@pytest.mark.parametrize("vocabulary_size, chunk_bytes", [(3, 600), (12, 4 << 20)])
+def test_words_beyond_the_broadcast_head_keep_their_counts(spark, many_tasks, vocabulary_size, chunk_bytes):
+    rows = [(number, prose(number, 20 + 9 * number), number % 3 == 0) for number in range(20)]
+    rows += [(30, None, True), (31, "the " * 400, False), rows[3]]
+    assert_rows(score(spark, rows, vocabulary_size=vocabulary_size, chunk_bytes=chunk_bytes), brute_force(rows))
+
+
+def test_the_rarest_words_of_a_large_vocabulary_are_told_from_junk(spark):
+    frequent = " ".join(f"f{number}" for number in range(66_000))
+    rows = [(number, frequent, True) for number in range(3)] + [(3, "rare words rare words", True)]
+    # The corrupted words are made up for the test.
+    rows += [(4, "rare words", False), (5, "rare&&& words&&&", False)]
+    found = {row.doc_id: row for row in score(spark, rows).collect()}
+    assert found[4].target_loss < found[5].target_loss
+
+
 def test_word_order_alone_tells_unlabelled_texts_apart_in_a_small_vocabulary(spark):
     def counting(number: int, step: int) -> str:
         return " ".join(f"n{(number + step * at) % 50}" for at in range(100))

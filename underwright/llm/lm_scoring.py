@@ -1,21 +1,25 @@
 """Scoring by cross-entropy difference (Moore and Lewis, 2010): how much more a text is like the target than the corpus.
 
 Two word-bigram models are matched in vocabulary, smoothing and total count. One is counted on the target documents,
-the other on all documents. The bigram counts are exact and grow with the corpus, so they are never broadcast. The
-corpus is encoded once, in chunks. Each chunk sends its distinct bigrams, with their counts, to the shards that own
-them, and gets the corpus-wide counts back. However frequent a bigram is, its shard sees it once per chunk.
+the other on all documents. The vocabulary and the bigram counts grow with the corpus, so only the vocabulary's head,
+its most frequent words, is broadcast. The corpus is encoded once, in chunks. Each chunk sends its distinct other words,
+with their counts, to the shards that own them, and gets the corpus-wide counts back, which tell it the words that the
+target repeats. It then does the same with its bigrams. However frequent a word or bigram is, its shard sees it once per
+chunk. All counts are exact up to collisions of 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +46,11 @@ from underwright.sources.tables import materialize
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 
 _SHARD_TOKENS = 1 << 21
-_CHUNKS = "chunk bigint, docs array<struct<id: bigint, is_target: boolean, n_tokens: bigint>>, tokens binary"
-_LOCAL_COUNTS = "chunk bigint, shard bigint, bigrams binary, target binary, background binary"
+_MODELS = ("target", "background")
+_DOCS = "array<struct<id: bigint, is_target: boolean, n_tokens: bigint>>"
+_CHUNKS = f"chunk bigint, docs {_DOCS}, tokens binary, words binary"
+_SETTLED_CHUNKS = f"{_CHUNKS}, target binary, background binary"
+_LOCAL_COUNTS = "chunk bigint, shard bigint, keys binary, target binary, background binary"
 _CORPUS_COUNTS = "chunk bigint, shard bigint, target binary, background binary"
 _SCORES = "id bigint, is_target boolean, n_tokens bigint, target_loss double, background_loss double"
 
@@ -58,40 +65,77 @@ def _count_words(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterato
         yield pa.record_batch({"word": words.view(np.int64), "n": counts})
 
 
+def _pack(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.BinaryArray:
+    """Each row, or all values as one, with the first bytes of its values, then the second: high bytes compress away."""
+    digits = values.view(np.uint8).reshape(-1, values.itemsize)
+    limits = [0, len(values)] if bounds is None else bounds.tolist()
+    return pa.array([digits[first:stop].T.tobytes() for first, stop in pairwise(limits)], pa.binary())
+
+
+def _unpack(blobs: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    packed, bounds = from_blobs(blobs, dtype)
+    digits = np.empty((len(packed), packed.itemsize), np.uint8)
+    for first, stop in pairwise(bounds.tolist()):
+        digits[first:stop] = packed[first:stop].view(np.uint8).reshape(packed.itemsize, stop - first).T
+    return digits.ravel().view(dtype), bounds
+
+
 @dataclass(frozen=True)
 class _Layout:
-    """How tokens and bigrams are numbered and stored, and which shard owns a bigram."""
+    """How many tokens the vocabulary and its head have, and which shard owns a word or a bigram."""
 
     size: int
-    shards: int = 1
+    head: int
+    shards: int
 
-    @property
-    def token_type(self) -> np.dtype:
-        return np.min_scalar_type(self.size - 1)
-
-    @property
-    def bigram_type(self) -> np.dtype:
-        return np.min_scalar_type(self.size**2 - 1)
-
-    def shard(self, bigrams: np.ndarray) -> np.ndarray:
-        return (scramble(bigrams.astype(np.uint64)) % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
+    def shard(self, keys: np.ndarray) -> np.ndarray:
+        return (scramble(keys.astype(np.uint64)) % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
 
 
 class _Chunk:
-    """One row of the encoded corpus. Each text with words is followed by a boundary, which also begins the next."""
+    """One row of the encoded corpus. Each text with words is followed by a boundary, which also begins the next.
+
+    The tokens of the head are the same in all chunks. The higher ones number this chunk's ``words``, which are hashes.
+    """
 
     def __init__(self, row: pa.RecordBatch | pa.Table, layout: _Layout):
+        self.number = row["chunk"][0]
         self.docs, _ = from_lists(row["docs"])
-        self.tokens = from_blobs(row["tokens"], layout.token_type)[0].astype(np.int64)
+        self.tokens = _unpack(row["tokens"], np.uint32)[0].astype(np.int64)
+        self.words, _ = _unpack(row["words"], np.uint64)
         self.lengths = numbers(self.docs.field("n_tokens"))
         self.doc = owners(bounds_of(self.lengths))
         self.in_target = numbers(self.docs.field("is_target"))[self.doc]
         self.layout = layout
 
-    def distinct_bigrams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct bigrams, the index of each token's among them, and their order by shard."""
-        bigrams, index = np.unique(np.roll(self.tokens, 1) * self.layout.size + self.tokens, return_inverse=True)
-        return bigrams, index, np.argsort(self.layout.shard(bigrams), kind="stable")
+    def distinct_bigrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the distinct bigrams, which are the same in all chunks, and the index of each token's."""
+        pairs, index = np.unique(np.roll(self.tokens, 1) << 32 | self.tokens, return_inverse=True)
+        head = np.arange(self.layout.head, dtype=np.uint64)
+        as_first = np.concatenate((head << 32, scramble(self.words)))
+        as_second = np.concatenate((head, self.words))
+        return as_first[pairs >> 32] + as_second[pairs & 0xFFFFFFFF], index
+
+    def local_counts(self, keys: np.ndarray, index: np.ndarray, in_target: np.ndarray) -> pa.RecordBatch:
+        """A row for each shard with its share of the keys, and how often ``index`` points at each."""
+        shard = self.layout.shard(keys)
+        order = np.argsort(shard, kind="stable")
+        firsts = np.flatnonzero(changes(shard[order]))
+        bounds = np.append(firsts, len(order))
+        counts = {
+            name: _pack(np.bincount(counted, minlength=len(order))[order].astype(np.uint32), bounds)
+            for name, counted in zip(_MODELS, (index[in_target], index))
+        }
+        address = {"chunk": pa.repeat(self.number, len(firsts)), "shard": shard[order[firsts]].astype(np.int64)}
+        return pa.record_batch({**address, "keys": _pack(keys[order], bounds), **counts})
+
+    def corpus_counts(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """Each key's count in the target, and below that in the whole corpus, as the shards answered."""
+        answers, order = answers.sort_by("shard"), np.argsort(self.layout.shard(keys), kind="stable")
+        counts = np.empty((2, len(keys)), np.int64)
+        for model, name in enumerate(_MODELS):
+            counts[model, order] = _unpack(answers[name], np.int64)[0]
+        return counts
 
     def within_document(self, values: np.ndarray) -> np.ndarray:
         """For each token, how many tokens of its document have the same value."""
@@ -103,38 +147,58 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
 
 
-def _encode(
-    batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, layout: _Layout, chunk_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    known = pd.Index(vocabulary.value)
+def _encode(batches: Iterable[pa.RecordBatch], head: Broadcast, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    known = pd.Index(head.value)
 
-    def encoded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = _words(texts)
-        lengths = words.counts + (words.counts > 0)
-        position = known.get_indexer(words.hashes().view(np.int64))
-        tokens = np.full(lengths.sum(), _BOUNDARY, layout.token_type)
-        tokens[ranges(bounds_of(lengths)[:-1], words.counts)] = np.where(position < 0, _UNKNOWN, position + _FIRST_WORD)
-        return tokens, lengths
+        return words.hashes(), words.counts
 
     for number, batch in enumerate(small_batches(batches, chunk_bytes)):
-        parts = [encoded(batch["text"][part]) for part in text_slices(batch["text"])]
-        tokens, lengths = (np.concatenate(values) for values in zip(*parts))
+        parts = [hashed(batch["text"][part]) for part in text_slices(batch["text"])]
+        hashes, counts = (np.concatenate(values) for values in zip(*parts))
+        position = known.get_indexer(hashes.view(np.int64))
+        index, others = pd.factorize(hashes[position < 0])
+        position[position < 0] = len(known) + index
+        lengths = counts + (counts > 0)
+        tokens = np.full(lengths.sum(), _BOUNDARY, np.uint32)
+        tokens[ranges(bounds_of(lengths)[:-1], counts)] = position + _FIRST_WORD
         docs = to_structs(id=batch["id"], is_target=batch["is_target"], n_tokens=lengths)
         yield pa.record_batch(
             {
                 "chunk": [TaskContext.get().partitionId() << 32 | number],
                 "docs": to_lists(docs, bounds_of([len(docs)])),
-                "tokens": to_blobs(tokens, bounds_of([len(tokens)])),
+                "tokens": _pack(tokens),
+                "words": _pack(others),
             }
         )
 
 
+def _count_other_words(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        chunk = _Chunk(row, layout)
+        other = chunk.tokens >= layout.head
+        yield chunk.local_counts(chunk.words, chunk.tokens[other] - layout.head, chunk.in_target[other])
+
+
+def _settle_words(row: pa.Table, answers: pa.Table, layout: _Layout) -> pa.Table:
+    """Keep the chunk's words that the target repeats, with their corpus-wide counts. The rest become unknown."""
+    chunk = _Chunk(row, layout)
+    counts = chunk.corpus_counts(chunk.words, answers)
+    repeated = counts[0] > 1
+    renumbered = np.append(np.arange(layout.head), np.where(repeated, layout.head + np.cumsum(repeated) - 1, _UNKNOWN))
+    encoded = {"tokens": _pack(renumbered.astype(np.uint32)[chunk.tokens]), "words": _pack(chunk.words[repeated])}
+    totals = {name: _pack(values[repeated]) for name, values in zip(_MODELS, counts)}
+    return pa.table({"chunk": row["chunk"], "docs": row["docs"], **encoded, **totals})
+
+
 def _count_tokens(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
-    target, background = np.zeros((2, layout.size), np.int64)
+    target, background = np.zeros((2, layout.head + 1), np.int64)
     for row in _rows(batches):
         chunk = _Chunk(row, layout)
-        target += np.bincount(chunk.tokens[chunk.in_target], minlength=layout.size)
-        background += np.bincount(chunk.tokens, minlength=layout.size)
+        tokens = np.minimum(chunk.tokens, layout.head)
+        target += np.bincount(tokens[chunk.in_target], minlength=len(target))
+        background += np.bincount(tokens, minlength=len(background))
     seen = np.flatnonzero(background)
     yield pa.record_batch({"token": seen, "target": target[seen], "background": background[seen]})
 
@@ -142,67 +206,69 @@ def _count_tokens(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Iterato
 def _count_bigrams(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         chunk = _Chunk(row, layout)
-        bigrams, index, order = chunk.distinct_bigrams()
-        shard = layout.shard(bigrams[order])
-        firsts = np.flatnonzero(changes(shard))
-        bounds = np.append(firsts, len(order))
-        counts = {
-            name: to_blobs(np.bincount(counted, minlength=len(order))[order].astype(np.uint32), bounds)
-            for name, counted in (("target", index[chunk.in_target]), ("background", index))
-        }
-        address = {"chunk": pa.repeat(row["chunk"][0], len(firsts)), "shard": shard[firsts].astype(np.int64)}
-        keys = to_blobs(bigrams[order].astype(layout.bigram_type), bounds)
-        yield pa.record_batch({**address, "bigrams": keys, **counts})
+        yield chunk.local_counts(*chunk.distinct_bigrams(), chunk.in_target)
 
 
-def _sum_shard(shard: pa.Table, layout: _Layout) -> pa.Table:
-    """Answer each chunk with the corpus-wide counts of its bigrams, in the order in which it sent them."""
-    bigrams, bounds = from_blobs(shard["bigrams"], layout.bigram_type)
-    index, _ = pd.factorize(bigrams)
+def _sum_shard(shard: pa.Table) -> pa.Table:
+    """Answer each chunk with the corpus-wide counts of its keys, in the order in which it sent them."""
+    keys, bounds = _unpack(shard["keys"], np.uint64)
+    index, _ = pd.factorize(keys)
     totals = {
-        name: to_blobs(np.bincount(index, from_blobs(shard[name], np.uint32)[0]).astype(np.int64)[index], bounds)
-        for name in ("target", "background")
+        name: _pack(np.bincount(index, _unpack(shard[name], np.uint32)[0]).astype(np.int64)[index], bounds)
+        for name in _MODELS
     }
     return pa.table({"chunk": shard["chunk"], "shard": shard["shard"], **totals})
 
 
-def _score_chunk(row: pa.Table, answers: pa.Table, layout: _Layout, unigrams: np.ndarray, prior: float) -> pa.Table:
+def _exchange(chunks: DataFrame, count: Callable, finish: Callable, layout: _Layout, schema: str) -> DataFrame:
+    """Sum in the shards what ``count`` finds in the chunks, and ``finish`` each chunk with its answers."""
+    local = chunks.mapInArrow(partial(count, layout=layout), _LOCAL_COUNTS)
+    answers = local.groupBy("shard").applyInArrow(_sum_shard, _CORPUS_COUNTS)
+    paired = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    return paired.applyInArrow(lambda row, counts: finish(row, counts, layout), schema)
+
+
+def _score_chunk(row: pa.Table, answers: pa.Table, layout: _Layout, unigrams: Broadcast, prior: float) -> pa.Table:
     chunk = _Chunk(row, layout)
-    _, index, order = chunk.distinct_bigrams()
-    answers = answers.sort_by("shard")
+    bigrams, index = chunk.distinct_bigrams()
+    bigram_counts, totals = chunk.corpus_counts(bigrams, answers), unigrams.value.sum(axis=1)
     previous = np.roll(chunk.tokens, 1)
     own_bigrams, own_tokens = chunk.within_document(index), chunk.within_document(chunk.tokens)
     own_contexts = np.where(previous == _BOUNDARY, 1, np.roll(own_tokens, 1))
     own_length = chunk.lengths[chunk.doc]
-    matched_total = unigrams[0].sum() - chunk.in_target * own_length
+    matched_total = totals[0] - chunk.in_target * own_length
 
-    def loss(name: str, token_counts: np.ndarray, counted: np.ndarray | bool) -> pa.Array:
-        bigram_counts = np.empty(len(order), np.int64)
-        bigram_counts[order] = from_blobs(answers[name], np.int64)[0]
-        scale = matched_total / np.maximum(token_counts.sum() - counted * own_length, 1)
+    def loss(model: int, counted: np.ndarray | bool) -> pa.Array:
+        token_counts = np.append(unigrams.value[model, :-1], _unpack(row[_MODELS[model]], np.int64)[0])
+        scale = matched_total / np.maximum(totals[model] - counted * own_length, 1)
         alone = (scale * (token_counts[chunk.tokens] - counted * own_tokens) + 1) / (matched_total + layout.size)
-        together = scale * (bigram_counts[index] - counted * own_bigrams)
+        together = scale * (bigram_counts[model, index] - counted * own_bigrams)
         context = scale * (token_counts[previous] - counted * own_contexts)
         bits = np.bincount(chunk.doc, -np.log2((together + prior * alone) / (context + prior)), len(chunk.lengths))
         return pa.array(bits / np.maximum(chunk.lengths, 1), mask=chunk.lengths == 0)
 
     described = {name: chunk.docs.field(name) for name in ("id", "is_target", "n_tokens")}
-    target_loss, background_loss = loss("target", unigrams[0], chunk.in_target), loss("background", unigrams[1], True)
-    return pa.table({**described, "target_loss": target_loss, "background_loss": background_loss})
+    return pa.table({**described, "target_loss": loss(0, chunk.in_target), "background_loss": loss(1, True)})
 
 
-def _vocabulary(target: DataFrame, words: int, chunk_bytes: int) -> np.ndarray:
-    """The hashes of the target's most frequent words, of those seen twice or more."""
+def _vocabulary(target: DataFrame, head_words: int, chunk_bytes: int) -> tuple[int, np.ndarray]:
+    """How many words the target has twice or more, and the hashes of the most frequent of them."""
     counted = target.select("text").mapInArrow(partial(_count_words, chunk_bytes=chunk_bytes), "word bigint, n bigint")
-    frequent = counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return numbers(frequent.orderBy(F.desc("n"), "word").limit(words).toArrow()["word"])
+    with steps(target.sparkSession) as store:
+        repeated = store(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+        return repeated.count(), numbers(repeated.orderBy(F.desc("n"), "word").limit(head_words).toArrow()["word"])
+
+
+def _shard_count(chunks: DataFrame) -> int:
+    tokens = chunks.select(F.explode("docs.n_tokens").alias("n")).agg(F.sum("n")).first()[0] or 0
+    return max(shuffle_partitions(chunks.sparkSession), tokens // _SHARD_TOKENS)
 
 
 def _unigram_counts(chunks: DataFrame, layout: _Layout) -> np.ndarray:
-    """Each token's count in the target, and below that in the whole corpus."""
+    """The count of each token of the head, then of all others together: in the target, and below that in the corpus."""
     counted = chunks.mapInArrow(partial(_count_tokens, layout=layout), "token bigint, target bigint, background bigint")
     token, *sums = counted.groupBy("token").sum("target", "background").toArrow().columns
-    counts = np.zeros((2, layout.size), np.int64)
+    counts = np.zeros((2, layout.head + 1), np.int64)
     counts[:, numbers(token)] = [numbers(values) for values in sums]
     return counts
 
@@ -222,11 +288,12 @@ def cross_entropy_difference(
     Returns for each row its id, ``is_target``, ``n_tokens`` (its words and its end), ``target_loss`` and
     ``background_loss`` in bits per token, and their difference ``score``. The lower, the more like the target.
 
-    Words are lower-cased and separated by white space. The ``vocabulary_size`` tokens are the target's most frequent
-    repeated words, ties by hash, a text boundary, and one token that counts and scores all other words. A model gives
+    Words are lower-cased and separated by white space. The tokens are all the words that the target repeats, however
+    many, a text boundary, and one token that counts and scores the words seen there once or never. A model gives
     ``(count(v w) + prior * p(w)) / (count(v) + prior)`` to ``w`` after ``v``, where ``p`` is its add-one unigram model.
     The background counts are scaled to the target's total. A row's own counts are left out when it is scored, so being
-    in the target is no advantage.
+    in the target is no advantage. ``vocabulary_size`` is how many tokens are broadcast; the others are looked up in
+    shards, so it changes the cost, never the result.
 
     A text without words has no tokens and null losses; others are scored whole, however long. A null ``is_target`` is
     false, and without a target all scores are 0. Ids are only passed on, so they may be null or repeated, and repeated
@@ -240,23 +307,16 @@ def cross_entropy_difference(
         F.coalesce(is_target, F.lit(False)).alias("is_target"),
         text_of(text_column).alias("text"),
     )
+    size, words = _vocabulary(corpus.where("is_target"), vocabulary_size - _FIRST_WORD, chunk_bytes)
+    encode = partial(_encode, head=spark.sparkContext.broadcast(words), chunk_bytes=chunk_bytes)
     with steps(spark) as store:
-        words = _vocabulary(corpus.where("is_target"), vocabulary_size - _FIRST_WORD, chunk_bytes)
-        layout, vocabulary = _Layout(len(words) + _FIRST_WORD), spark.sparkContext.broadcast(words)
-        encode = partial(_encode, vocabulary=vocabulary, layout=layout, chunk_bytes=chunk_bytes)
-        chunks = store(corpus.mapInArrow(encode, _CHUNKS))
+        with steps(spark) as store_briefly:
+            encoded = store_briefly(corpus.mapInArrow(encode, _CHUNKS))
+            layout = _Layout(size + _FIRST_WORD, len(words) + _FIRST_WORD, _shard_count(encoded))
+            chunks = store(_exchange(encoded, _count_other_words, _settle_words, layout, _SETTLED_CHUNKS))
 
         unigrams = spark.sparkContext.broadcast(_unigram_counts(chunks, layout))
-        layout = _Layout(layout.size, max(shuffle_partitions(spark), int(unigrams.value[1].sum()) // _SHARD_TOKENS))
-        answers = (
-            chunks.mapInArrow(partial(_count_bigrams, layout=layout), _LOCAL_COUNTS)
-            .groupBy("shard")
-            .applyInArrow(lambda shard: _sum_shard(shard, layout), _CORPUS_COUNTS)
-        )
-        scores = materialize(
-            chunks.groupBy("chunk")
-            .cogroup(answers.groupBy("chunk"))
-            .applyInArrow(lambda row, counts: _score_chunk(row, counts, layout, unigrams.value, prior), _SCORES)
-        )
+        score = partial(_score_chunk, unigrams=unigrams, prior=prior)
+        scores = materialize(_exchange(chunks, _count_bigrams, score, layout, _SCORES))
     scored = scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
     return scored.withColumnRenamed("id", id_column)
