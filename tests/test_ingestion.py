@@ -1,5 +1,6 @@
 """Parsing, loading and merging delivered extracts. The broken lines are made up for the tests."""
 
+import csv
 from datetime import date
 
 import pytest
@@ -11,7 +12,8 @@ from underwright.errors import DataError
 from underwright.operators import dossiers
 from underwright.operators.dossier_table import DossierTable
 from underwright.plans.ingestion import load_csv_extracts, merge_extracts
-from underwright.sources.csv_files import write_csv
+from underwright.session import tuned
+from underwright.sources.csv_files import read_csv, write_csv
 from underwright.sources.extracts import parse_lines, read_applications
 from underwright.sources.schemas import EXTRACT_FIELDS
 from underwright.sources.snapshots import SnapshotTable
@@ -150,6 +152,20 @@ def test_a_spreadsheet_export_gets_ids_whole_numbers_and_its_line_breaks(spark,
     assert [tuple(row) for row in rows] == [('two\nlines, "so"', 20150312, 0), ("y", None, 1)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_large_file_with_line_breaks_is_parsed_by_many_tasks(spark, tmp_path, line_end):
+    notes = ["plain", 'two\nlines, "so"', "\n\né\n", 'id,note,more\n"']
+    rows = [(number, notes[number % 4], notes[number % 3]) for number in range(400)]
+    rows[200] = (200, "longer than a split\n" * 400, "and\nmore")
+    for name, own_rows in (("large export.csv", rows[2:]), ("small.csv", rows[:2])):
+        with open(tmp_path / name, "w", encoding="utf-8", newline=line_end) as file:
+            csv.writer(file, lineterminator="\n").writerows([("id", "note", "more"), *own_rows])
+    with tuned(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        table = read_csv(spark, str(tmp_path), {"id": "int"})
+    assert sorted(map(tuple, table.collect())) == rows
+    assert len(table.inputFiles()) > 6
+
+
 def test_unreadable_rows_stop_a_job_or_are_set_aside(spark, tmp_path):
     source, folder = tmp_path / "export.csv", tmp_path / "data"
     source.write_text('app_id,hmin_r3_min,nb_obs\n1,3.0,\n2,"3,0",5\n3,,soon\n4,,2.5\n5,1\n6,1,2,3\n')

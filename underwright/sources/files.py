@@ -48,6 +48,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all of a shorter one, decompressed if its name says so."""
+    system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    stream = system.open(location) if codec is None else codec.createInputStream(system.open(location))
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location)
