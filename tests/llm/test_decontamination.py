@@ -97,6 +97,30 @@ def test_a_loose_paraphrase_counts_only_beside_its_answer(spark):
     assert found[0].overlap == pytest.approx(2 / 3)
 
 
+def test_a_long_verbatim_excerpt_counts_wherever_it_begins(spark):
+    short, long = [f"s{at}" for at in range(59)], [f"l{at}" for at in range(128)]
+    excerpts = [(short[:41], [1]), (long[20:108], [2, 3]), (short[9:21], []), (long[58:70], [])]
+    excerpts += [(long[at : at + 13], [2, 3]) for at in range(116)]
+    texts = [(words(at, at % 37) + excerpt + words(-at, at % 3), ids) for at, (excerpt, ids) in enumerate(excerpts)]
+    # A run counts only within one text and one item.
+    texts += [(short[:7], []), (short[7:14], []), (short[-7:] + long[:7], []), (long[-7:] + long[:7], [])]
+    docs = documents(spark, [(number, " ".join(text)) for number, (text, _) in enumerate(texts)])
+    items = benchmark(spark, enumerate(map(" ".join, (short, long, long)), 1))
+    found = find_contamination(docs, items).orderBy("doc_id").collect()
+    assert [row.item_ids for row in found] == [ids for _, ids in texts]
+    assert found[0].overlap == pytest.approx(41 / 59)
+    assert found[0].cosine == pytest.approx((41 / 59) ** 0.5, abs=0.05)
+    assert {row.overlap for row in found[4:120]} == {13 / 64}
+    assert sorted(row.doc_id for row in drop_contaminated(docs, items).collect()) == [2, 3, 120, 121, 122, 123]
+
+
+def test_a_paraphrase_of_the_middle_of_a_long_item_is_found(spark):
+    item = [f"q{at}" for at in range(128)]
+    docs = documents(spark, [(1, " ".join(reworded(item[20:108], 6))), (2, prose(2, 100))])
+    found = find_contamination(docs, benchmark(spark, [(7, " ".join(item))])).orderBy("doc_id").collect()
+    assert [row.item_ids for row in found] == [[7], []]
+
+
 def test_odd_rows_on_both_sides(spark):
     short, long = prose("short", 15), words("long", 200)
     items = [(1, short), (2, short), (2, short), (3, " ".join(long)), (4, None), (5, ""), (6, "the")]

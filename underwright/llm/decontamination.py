@@ -3,7 +3,8 @@
 The items are cut into passages and weighted by TF-IDF, with frequencies counted over the whole corpus. A randomised SVD
 of these passages and a sample of the corpus's gives a latent space. Overlapping windows of every document are projected
 into it and compared with the items by cosine. A candidate is confirmed by the longest common subsequence of words, and
-less of that is asked for where the item's answer stands nearby.
+less of that is asked for where the item's answer stands nearby. An excerpt may be too small a part of its passage for
+either test, so long verbatim runs are also looked up by their hashes, and count wherever in an item they begin.
 
 The benchmark is taken in blocks of bounded size, each with a latent space of its own. Several blocks share one scan of
 the corpus for their frequencies and one for their search; the corpus is never shuffled.
@@ -25,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from underwright.functions.sql import spare_name
-from underwright.llm.arrays import bounds_of, numbers, owners, ranges, to_lists
+from underwright.llm.arrays import bounds_of, changes, numbers, owners, portions, ranges, to_lists
 from underwright.llm.svd import right_singular_vectors
 from underwright.llm.tables import KEY_TYPE, column, join_side, keyed_texts, row_key, steps, text_of
-from underwright.llm.text import Words, small_batches, split_terms
+from underwright.llm.text import Words, ngram_hashes, small_batches, split_terms
 from underwright.sources.tables import Store, local_table, materialize
 
 # A passage of an item fits the bits of one machine word, which the subsequence check needs.
@@ -43,6 +44,7 @@ _CLOSING_WORDS = 3
 
 _CELLS_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 2048
+_RUNS_AT_ONCE = 1 << 18
 _SAMPLE_ROWS_PER_TASK = 4096
 _SPARSE_ROWS = "columns array<bigint>, values array<double>"
 _MATCHES = f"key {KEY_TYPE}, item_id bigint, cosine double, overlap double, answer_found boolean"
@@ -55,9 +57,10 @@ class LatentSearch:
     A window is a candidate if its cosine with a passage reaches ``min_cosine``. A window with a shorter latent vector
     counts as being as long as the passage, so that a few shared function words make no candidate. It is confirmed if
     it holds ``min_overlap`` of the passage's words in order, or ``answered_overlap`` of them and the answer, and
-    ``min_words`` words either way. The latent space has ``rank`` dimensions and is fitted on about
-    ``sample_passages`` passages of the corpus and ``block_chars`` characters of the benchmark at a time. A task holds
-    ``blocks_per_scan`` such spaces, which changes the cost, never the result.
+    ``min_words`` words either way. A text that holds ``min_run`` consecutive words of an item is confirmed whatever its
+    cosine and overlap. The latent space has ``rank`` dimensions and is fitted on about ``sample_passages`` passages of
+    the corpus and ``block_chars`` characters of the benchmark at a time. A task holds ``blocks_per_scan`` such spaces,
+    which changes the cost, never the result.
     """
 
     rank: int = 128
@@ -68,10 +71,11 @@ class LatentSearch:
     answered_overlap: float = 0.5
     min_words: int = 6
     blocks_per_scan: int = 8
+    min_run: int = 13
 
     def __post_init__(self) -> None:
-        if min(self.rank, self.block_chars, self.blocks_per_scan) < 1:
-            raise ValueError("rank, block_chars and blocks_per_scan must be positive")
+        if min(self.rank, self.block_chars, self.blocks_per_scan, self.min_run) < 1:
+            raise ValueError("rank, block_chars, blocks_per_scan and min_run must be positive")
 
 
 class _Items:
@@ -85,11 +89,16 @@ class _Items:
         pairs = zip(np.split(hashes, words.bounds[1:-1]), np.split(answers.hashes(), answers.bounds[1:-1]))
         self.answers = [given if len(given) else own[-_CLOSING_WORDS:] for own, given in pairs]
         pieces = -(-words.counts // _ITEM_PASSAGE)
-        self.item = owners(bounds_of(pieces))
-        total, number, count = words.counts[self.item], ranges(0, pieces), pieces[self.item]
-        self.lengths = total * (number + 1) // count - total * number // count
+        # A passage begins every half piece, so that one lies across each cut between two pieces.
+        passages = np.maximum(2 * pieces - 1, 0)
+        self.item = owners(bounds_of(passages))
+        total, number, halves = words.counts[self.item], ranges(0, passages), 2 * pieces[self.item]
+        self.lengths = total * (number + 2) // halves - total * number // halves
+        self.starts = words.bounds[self.item] + total * number // halves
+        self.hashes, self.bounds = hashes, words.bounds
+        terms = self.vocabulary.get_indexer(hashes)
         self.passages = np.full((len(self.item), _ITEM_PASSAGE), -2, np.int32)
-        self.passages[np.arange(_ITEM_PASSAGE) < self.lengths[:, None]] = self.vocabulary.get_indexer(hashes)
+        self.passages[np.arange(_ITEM_PASSAGE) < self.lengths[:, None]] = terms[ranges(self.starts, self.lengths)]
 
     def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return _term_counts(self.passages, np.arange(len(self.item))[:, None], len(self.item))
@@ -177,6 +186,40 @@ def common_subsequence_lengths(passages: np.ndarray, regions: np.ndarray) -> np.
     return np.unpackbits((~unmatched).view(np.uint8)).reshape(-1, 64).sum(axis=1, dtype=np.int64)
 
 
+def _regions(terms: np.ndarray, cell: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The terms of ``widths`` cells from each cell on, as rows padded with -1."""
+    regions = sliding_window_view(terms, widths.max() * _CELL)[cell * _CELL]
+    regions[np.arange(regions.shape[1]) >= widths[:, None] * _CELL] = -1
+    return regions
+
+
+class _Runs:
+    """Every run of ``width`` words in one block's items, with the last passage that begins at or before it."""
+
+    def __init__(self, items: _Items, width: int):
+        places = ranges(items.bounds[:-1], np.maximum(np.diff(items.bounds) - width + 1, 0))
+        hashes = ngram_hashes(items.hashes, width)
+        places = places[np.argsort(hashes[places])]
+        firsts = np.flatnonzero(changes(hashes[places]))
+        self.width, self.known, self.bounds = width, pd.Index(hashes[places[firsts]]), np.append(firsts, len(places))
+        self.passage = np.searchsorted(items.starts, places, "right") - 1
+        self.offset = places - items.starts[self.passage]
+
+    def quoted_in(self, words: Words, runs: np.ndarray, first_cells: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """First cell and passage of the windows with a run of an item, each placed where its passage would begin."""
+        run = self.known.get_indexer(runs)
+        place = np.flatnonzero(run >= 0)
+        text = np.searchsorted(words.bounds, place, "right") - 1
+        in_one_text = place + self.width <= words.bounds[text + 1]
+        run, place, text = (values[in_one_text] for values in (run[place], place - words.bounds[text], text))
+        holders = self.bounds[run + 1] - self.bounds[run]
+        for first, stop in portions(bounds_of(holders), _RUNS_AT_ONCE):
+            hit = np.repeat(np.arange(first, stop), holders[first:stop])
+            holder = ranges(self.bounds[run[first:stop]], holders[first:stop])
+            cell = first_cells[text[hit]] + np.maximum(place[hit] - self.offset[holder], 0) // _CELL
+            yield np.divmod(np.unique(cell << 32 | self.passage[holder]), 1 << 32)
+
+
 class _Retriever:
     """Searches texts for the passages of one block of items."""
 
@@ -186,7 +229,7 @@ class _Retriever:
         self.norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
         widths = -(-items.lengths // _CELL) + 1
         by_width = (np.flatnonzero(widths == width) for width in range(2, _WIDEST + 1))
-        self.widths = widths
+        self.widths, self.vectors, self.runs = widths, vectors, _Runs(items, search.min_run)
         self.directions = [(chosen, (vectors[chosen] / self.norms[chosen, None]).T.copy()) for chosen in by_width]
 
     def _project(self, rows: np.ndarray) -> np.ndarray:
@@ -216,31 +259,40 @@ class _Retriever:
         stop = (cell + self.widths[passage]) * _CELL + _ANSWER_REACH + len(answer)
         return answer.tobytes() in hashes[max(cell * _CELL - _ANSWER_REACH, 0) : stop].tobytes()
 
-    def matches(self, keys: pa.Array, words: Words, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def _cosines(self, terms: np.ndarray, cell: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        windows = self._project(_regions(terms, cell, self.widths[passage]))
+        norms = np.maximum(np.linalg.norm(windows, axis=1), 1e-12) * self.norms[passage]
+        return np.einsum("ij,ij->i", windows, self.vectors[passage]) / norms
+
+    def matches(self, keys: pa.Array, words: Words, hashes: np.ndarray, runs: np.ndarray) -> Iterator[pa.RecordBatch]:
         # Each text begins with an empty cell and ends with a window of them, so that no window sees two texts.
         items, search = self.items, self.search
         firsts = bounds_of(-(-words.counts // _CELL) + _WIDEST + 1)
         terms = np.full(firsts[-1] * _CELL, -1, np.int32)
         terms[ranges((firsts[:-1] + 1) * _CELL, words.counts)] = items.vocabulary.get_indexer(hashes)
-        found = [np.concatenate(part) for part in zip(*self._candidates(terms.reshape(-1, _CELL)))]
+        text_of_cell, own_cell = owners(firsts), ranges(-1, np.diff(firsts))
 
-        text = np.searchsorted(firsts, found[0], "right") - 1
-        own_cell = found[0] - firsts[text] - 1
-        inside = np.flatnonzero((own_cell >= 0) & (own_cell * _CELL < words.counts[text]))
-        for start in range(0, len(inside), _CANDIDATES_AT_ONCE):
-            chosen = inside[start : start + _CANDIDATES_AT_ONCE]
-            cell, passage, cosine = (values[chosen] for values in found)
-            regions = sliding_window_view(terms, (_WIDEST + 2) * _CELL)[(cell - 1) * _CELL]
-            regions[np.arange(regions.shape[1]) >= (self.widths[passage, None] + 2) * _CELL] = -1
+        def confirmed(cell: np.ndarray, passage: np.ndarray, cosine: np.ndarray, quoted: bool) -> pa.RecordBatch:
+            text, regions = text_of_cell[cell], _regions(terms, cell - 1, self.widths[passage] + 2)
             common = common_subsequence_lengths(items.passages[passage], regions)
-            overlap = np.where(common >= search.min_words, common / items.lengths[passage], 0)
-            answered = np.zeros(len(chosen), bool)
+            overlap = np.where((common >= search.min_words) | quoted, common / items.lengths[passage], 0)
+            answered = np.zeros(len(cell), bool)
             for at in np.flatnonzero(overlap >= min(search.answered_overlap, search.min_overlap)):
-                first, stop = words.bounds[text[chosen[at]] :][:2]
-                answered[at] = self._has_answer(hashes[first:stop], own_cell[chosen[at]], passage[at])
-            located = {"key": keys.take(text[chosen]), "item_id": items.ids.take(items.item[passage])}
-            evidence = {"cosine": cosine.astype(float).clip(max=1), "overlap": overlap, "answer_found": answered}
-            yield pa.record_batch(located | evidence).filter((overlap >= search.min_overlap) | answered)
+                first, stop = words.bounds[text[at] :][:2]
+                answered[at] = self._has_answer(hashes[first:stop], own_cell[cell[at]], passage[at])
+            located = {"key": keys.take(text), "item_id": items.ids.take(items.item[passage])}
+            evidence = {"cosine": cosine.astype(float).clip(0, 1), "overlap": overlap, "answer_found": answered}
+            return pa.record_batch(located | evidence).filter((overlap >= search.min_overlap) | answered | quoted)
+
+        found = [np.concatenate(part) for part in zip(*self._candidates(terms.reshape(-1, _CELL)))]
+        has_words = (own_cell >= 0) & (own_cell * _CELL < words.counts[text_of_cell])
+        inside = np.flatnonzero(has_words[found[0]])
+        for start in range(0, len(inside), _CANDIDATES_AT_ONCE):
+            yield confirmed(*(values[inside[start : start + _CANDIDATES_AT_ONCE]] for values in found), quoted=False)
+        for quotations in self.runs.quoted_in(words, runs, firsts + 1):
+            for start in range(0, len(quotations[0]), _CANDIDATES_AT_ONCE):
+                cell, passage = (values[start : start + _CANDIDATES_AT_ONCE] for values in quotations)
+                yield confirmed(cell, passage, self._cosines(terms, cell, passage), quoted=True)
 
 
 def _search_blocks(
@@ -254,8 +306,9 @@ def _search_blocks(
         for batch in small_batches(batches):
             words = split_terms(batch["text"])
             hashes = words.hashes()
+            runs = ngram_hashes(hashes, search.min_run)
             for retriever in retrievers:
-                yield from retriever.matches(batch["key"], words, hashes)
+                yield from retriever.matches(batch["key"], words, hashes, runs)
 
     matches = store(texts.mapInArrow(retrieve, _MATCHES))
     shared.destroy()
@@ -303,7 +356,8 @@ def find_contamination(
 
     Returns the id, ``contaminated``, the sorted ``item_ids``, and the best evidence among them: ``overlap``, the
     share of a passage's words found in order, ``cosine`` and ``answer_found`` (0, 0 and false for a clean row). Case
-    and punctuation are ignored. An item of over 64 words is cut into equal passages, and any of them counts. Without
+    and punctuation are ignored. An item of over 64 words is cut into equal passages that overlap by half, and any of
+    them counts. So do any ``min_run`` consecutive words of an item, even if other items have them too. Without
     ``answer_column``, or where that is null, an item is read as a completion task whose answer is its last three words.
 
     Texts of any length are searched whole; null and empty ones are clean. Items that are null or shorter than
