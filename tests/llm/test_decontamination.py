@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
+from underwright.llm import decontamination
 from underwright.llm.decontamination import (
     LatentSearch,
     common_subsequence_lengths,
@@ -69,7 +70,7 @@ def test_recall_of_paraphrases_against_brute_force(spark, search):
     assert found <= expected and len(found) >= 0.95 * len(expected)
 
 
-@pytest.mark.parametrize("blocks_per_scan, scans", [(1, 5), (2, 3)])
+@pytest.mark.parametrize("blocks_per_scan, scans", [(1, 6), (2, 3)])
 def test_blocks_of_the_benchmark_share_the_scans_of_the_corpus(spark, blocks_per_scan, scans):
     items = [(number, " ".join(f"i{number}w{at}" for at in range(10))) for number in range(10)]
     docs = documents(spark, [(number, f"{prose(number, 30)} {text}") for number, text in items])
@@ -86,6 +87,20 @@ def test_blocks_of_the_benchmark_share_the_scans_of_the_corpus(spark, blocks_per
     assert sorted((row.doc_id, row.item_ids) for row in found.collect()) == [(number, [number]) for number, _ in items]
 
 
+def test_the_latent_space_is_fitted_on_every_passage(spark, monkeypatch):
+    fitted = []
+
+    def counting(rows, width, rank):
+        fitted.append(rows.where("size(columns) > 0").count())
+        return right_singular_vectors(rows, width, rank)
+
+    monkeypatch.setattr(decontamination, "right_singular_vectors", counting)
+    item = " ".join(f"q{at}" for at in range(10))
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"IF(id = 7, '{item}', concat('q', id % 10)) AS text")
+    found = find_contamination(docs, benchmark(spark, [(1, item)])).where("contaminated")
+    assert fitted == [30_000 + 1] and [row.doc_id for row in found.collect()] == [7]
+
+
 def test_a_loose_paraphrase_counts_only_beside_its_answer(spark):
     question = [f"q{at}" for at in range(30)]
     loose = " ".join(reworded(question, 3))

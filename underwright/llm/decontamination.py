@@ -1,13 +1,13 @@
 """Finding benchmark items in a corpus, reworded ones too, by latent semantic retrieval.
 
 The items are cut into passages and weighted by TF-IDF, with frequencies counted over the whole corpus. A randomised SVD
-of these passages and a sample of the corpus's gives a latent space. Overlapping windows of every document are projected
+of these passages and all of the corpus's gives a latent space. Overlapping windows of every document are projected
 into it and compared with the items by cosine. A candidate is confirmed by the longest common subsequence of words, and
 less of that is asked for where the item's answer stands nearby. An excerpt may be too small a part of its passage for
 either test, so long verbatim runs are also looked up by their hashes, and count wherever in an item they begin.
 
 The benchmark is taken in blocks of bounded size, each with a latent space of its own. Several blocks share one scan of
-the corpus for their frequencies and one for their search; the corpus is never shuffled.
+the corpus for their frequencies, one for their weights and one for their search; the corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ _CLOSING_WORDS = 3
 _CELLS_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 2048
 _RUNS_AT_ONCE = 1 << 18
-_SAMPLE_ROWS_PER_TASK = 4096
-_SPARSE_ROWS = "columns array<bigint>, values array<double>"
+_SPARSE_ROWS = "columns array<int>, values array<float>"
+_BLOCK_ROWS = f"{_SPARSE_ROWS}, block bigint"
 _MATCHES = f"key {KEY_TYPE}, item_id bigint, cosine double, overlap double, answer_found boolean"
 
 
@@ -58,13 +58,13 @@ class LatentSearch:
     counts as being as long as the passage, so that a few shared function words make no candidate. It is confirmed if
     it holds ``min_overlap`` of the passage's words in order, or ``answered_overlap`` of them and the answer, and
     ``min_words`` words either way. A text that holds ``min_run`` consecutive words of an item is confirmed whatever its
-    cosine and overlap. The latent space has ``rank`` dimensions and is fitted on about ``sample_passages`` passages of
-    the corpus and ``block_chars`` characters of the benchmark at a time. A task holds ``blocks_per_scan`` such spaces,
-    which changes the cost, never the result.
+    cosine and overlap. The latent space has ``rank`` dimensions and is fitted on the whole corpus, unless
+    ``sample_passages`` asks for about so many of its passages, and on ``block_chars`` characters of the benchmark at a
+    time. A task holds ``blocks_per_scan`` such spaces, which changes the cost, never the result.
     """
 
     rank: int = 128
-    sample_passages: int = 20_000
+    sample_passages: int | None = None
     block_chars: int = 128_000
     min_cosine: float = 0.35
     min_overlap: float = 0.7
@@ -110,11 +110,12 @@ def _term_counts(terms: np.ndarray, passage: np.ndarray, count: int) -> tuple[np
     return pairs & 0xFFFFFFFF, times, np.searchsorted(pairs, np.arange(count + 1) << 32)
 
 
-def _corpus_term_counts(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _corpus_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
+    """The hash and the passage of each word, and the number of passages."""
     words = split_terms(texts)
     firsts = bounds_of(-(-words.counts // _CORPUS_PASSAGE))
     passage = ranges(firsts[:-1] * _CORPUS_PASSAGE, words.counts) // _CORPUS_PASSAGE
-    return _term_counts(vocabulary.get_indexer(words.hashes()), passage, firsts[-1])
+    return words.hashes(), passage, firsts[-1]
 
 
 def _count_passages(batches: Iterable[pa.RecordBatch], hashes: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -122,7 +123,8 @@ def _count_passages(batches: Iterable[pa.RecordBatch], hashes: Broadcast) -> Ite
     vocabulary = pd.Index(hashes.value)
     counts = np.zeros(len(vocabulary) + 1, np.int64)
     for batch in small_batches(batches):
-        terms, _, bounds = _corpus_term_counts(batch["text"], vocabulary)
+        words, *passages = _corpus_passages(batch["text"])
+        terms, _, bounds = _term_counts(vocabulary.get_indexer(words), *passages)
         counts += np.bincount(terms + 1, minlength=len(counts))
         counts[0] += len(bounds) - 1
     seen = np.flatnonzero(counts)
@@ -132,7 +134,8 @@ def _count_passages(batches: Iterable[pa.RecordBatch], hashes: Broadcast) -> Ite
 def _tf_idf(terms: np.ndarray, times: np.ndarray, bounds: np.ndarray, idf: np.ndarray, norm: float) -> pa.RecordBatch:
     values, row = times * idf[terms], owners(bounds)
     values *= norm / np.sqrt(np.bincount(row, values**2))[row]
-    return pa.record_batch({"columns": to_lists(terms, bounds), "values": to_lists(values, bounds)})
+    entries = {"columns": terms.astype(np.int32), "values": values.astype(np.float32)}
+    return pa.record_batch({name: to_lists(own, bounds) for name, own in entries.items()})
 
 
 def _frequencies(texts: DataFrame, blocks: Sequence[pa.Table]) -> tuple[pd.Series, float]:
@@ -147,34 +150,44 @@ def _frequencies(texts: DataFrame, blocks: Sequence[pa.Table]) -> tuple[pd.Serie
     return pd.Series(counts[:-1], hashes), max(counts[-1], 1)
 
 
-def _sample(texts: DataFrame, total: float, search: LatentSearch) -> DataFrame:
-    """Whole texts, chosen by their hash, that have about ``sample_passages`` of the corpus's ``total`` passages."""
-    sampled = min(search.sample_passages, total)
-    sample = texts.where(F.pmod(F.xxhash64("key"), F.lit(1 << 40)) < float(sampled / total * (1 << 40))).distinct()
-    return sample.repartition(int(sampled // _SAMPLE_ROWS_PER_TASK) + 1).select("text")
+def _fitted_texts(texts: DataFrame, share: float) -> DataFrame:
+    """All texts or, if the caller asked for only a share of them, whole ones chosen by their hash."""
+    return texts if share == 1 else texts.where(F.pmod(F.xxhash64("key"), F.lit(1 << 40)) < float(share * (1 << 40)))
 
 
-def _term_vectors(
-    items: _Items, sample: DataFrame, frequencies: pd.Series, total: float, search: LatentSearch, store: Store
-) -> np.ndarray:
-    """What each term adds to a passage's latent vector. The last row, for words outside the benchmark, is zero."""
-    spark, hashes = sample.sparkSession, items.vocabulary.to_numpy()
+def _idf(items: _Items, frequencies: pd.Series, total: float) -> np.ndarray:
     # The items' passages count too, so that the wording which all of them share weighs little.
-    holders = frequencies.loc[hashes].to_numpy() + np.bincount(items.term_counts()[0])
-    idf = np.log((total + len(items.item) + 2) / (holders + 1))
+    holders = frequencies.loc[items.vocabulary].to_numpy() + np.bincount(items.term_counts()[0])
+    return np.log((total + len(items.item) + 2) / (holders + 1))
 
-    # The sample as a whole weighs as much as the items.
-    norm = np.sqrt(len(items.item) / max(min(search.sample_passages, total), 1))
+
+def _numbered(rows: pa.RecordBatch, block: int) -> pa.RecordBatch:
+    return rows.append_column("block", pa.array(np.full(rows.num_rows, block)))
+
+
+def _term_vectors(texts: DataFrame, blocks: Sequence[pa.Table], search: LatentSearch) -> list[np.ndarray]:
+    """Per block, what each term adds to a passage's latent vector. The last row, for all other words, is zero."""
+    spark, items = texts.sparkSession, [_Items(block) for block in blocks]
+    frequencies, total = _frequencies(texts, blocks)
+    fitted = total if search.sample_passages is None else min(search.sample_passages, total)
+    idfs = [_idf(own, frequencies, total) for own in items]
+    # The corpus as a whole weighs as much as a block's items.
+    weights = [(own.vocabulary, idf, np.sqrt(len(own.item) / max(fitted, 1))) for own, idf in zip(items, idfs)]
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = pd.Index(hashes)
         for batch in small_batches(batches):
-            yield _tf_idf(*_corpus_term_counts(batch["text"], vocabulary), idf, norm)
+            hashes, *passages = _corpus_passages(batch["text"])
+            for block, (vocabulary, idf, norm) in enumerate(weights):
+                yield _numbered(_tf_idf(*_term_counts(vocabulary.get_indexer(hashes), *passages), idf, norm), block)
 
-    item_rows = spark.createDataFrame(pa.table(_tf_idf(*items.term_counts(), idf, 1.0)), _SPARSE_ROWS).coalesce(1)
-    rows = store(sample.mapInArrow(weigh, _SPARSE_ROWS).union(item_rows))
-    vectors = idf[:, None] * right_singular_vectors(rows, len(idf), search.rank)
-    return np.pad(vectors, ((0, 1), (0, 0))).astype(np.float32)
+    vectors = []
+    with steps(spark) as store:
+        corpus = store(_fitted_texts(texts, fitted / total).select("text").mapInArrow(weigh, _BLOCK_ROWS))
+        for block, (own, idf) in enumerate(zip(items, idfs)):
+            item_rows = spark.createDataFrame(pa.table(_tf_idf(*own.term_counts(), idf, 1.0)), _SPARSE_ROWS)
+            rows = corpus.where(F.col("block") == block).drop("block").union(item_rows.coalesce(1))
+            vectors.append(idf[:, None] * right_singular_vectors(rows, len(idf), search.rank))
+    return [np.pad(own, ((0, 1), (0, 0))).astype(np.float32) for own in vectors]
 
 
 def common_subsequence_lengths(passages: np.ndarray, regions: np.ndarray) -> np.ndarray:
@@ -332,12 +345,9 @@ def _matches(texts: DataFrame, benchmark: DataFrame, search: LatentSearch, answe
     answer = text_of(answer_column) if answer_column else F.lit(None).cast("string")
     items = benchmark.select(column("item_id").cast("long"), text_of("text"), answer.alias("answer")).distinct()
     with steps(spark) as store:
-        found, sample = [local_table(spark, [], _MATCHES)], None
+        found = [local_table(spark, [], _MATCHES)]
         for blocks in batched(_blocks(store(items.where("text IS NOT NULL")), search), search.blocks_per_scan):
-            frequencies, total = _frequencies(texts, blocks)
-            if sample is None:
-                sample = store(_sample(texts, total, search))
-            vectors = (_term_vectors(_Items(block), sample, frequencies, total, search, store) for block in blocks)
+            vectors = _term_vectors(texts, blocks, search)
             found.append(_search_blocks(texts, list(zip(blocks, vectors)), search, store))
         best = (F.max(name).alias(name) for name in ("overlap", "answer_found", "cosine"))
         return materialize(reduce(DataFrame.union, found).groupBy("key", "item_id").agg(*best))

@@ -11,11 +11,23 @@ from pyspark.sql import DataFrame
 from underwright.llm.arrays import bounds_of, changes, from_blobs, from_lists, numbers, owners, portions, to_blobs
 
 _OVERSAMPLING = 16
-_ENTRIES_AT_ONCE = 1 << 13
+_ENTRIES_AT_ONCE = 1 << 17
+_GATHERED_AT_ONCE = 1 << 10
 _BAND_CELLS = 1 << 16
 _BANDS = "band bigint, cells binary"
 
 
+def _sparse_product(bounds: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """Sparse rows times a dense matrix. Rows of one length are multiplied together, a cacheful at a time."""
+    order = np.argsort(np.diff(bounds), kind="stable")
+    lengths, product = np.diff(bounds)[order], np.empty((len(order), dense.shape[1]), dense.dtype)
+    firsts = np.flatnonzero(changes(lengths) | changes(lengths.cumsum() // _GATHERED_AT_ONCE))
+    for rows, length in zip(np.split(order, firsts[1:]), lengths[firsts]):
+        entries = bounds[rows, None] + np.arange(length)
+        product[rows] = (values[entries][:, None] @ dense.take(columns[entries], axis=0))[:, 0]
+    return product
+
+
 def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     """``A.T @ A @ basis``. Each task multiplies its own rows, and the products are summed band by band."""
     shared = rows.sparkSession.sparkContext.broadcast(basis)
@@ -25,12 +37,13 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
         for batch in batches:
             for first, stop in portions(from_lists(batch["columns"])[1], _ENTRIES_AT_ONCE):
                 columns, bounds = from_lists(batch["columns"][first:stop])
-                columns, values = numbers(columns), numbers(batch["values"][first:stop].flatten())[:, None]
-                projected = np.add.reduceat(shared.value[columns] * values, bounds[:-1])
+                columns = numbers(columns).astype(np.min_scalar_type(len(product)))
+                values = numbers(batch["values"][first:stop].flatten()).astype(shared.value.dtype)
+                projected = _sparse_product(bounds, columns, values, shared.value)
                 order = np.argsort(columns, kind="stable")
                 firsts = np.flatnonzero(changes(columns[order]))
-                terms = projected[owners(bounds)[order]] * values[order]
-                product[columns[order[firsts]]] += np.add.reduceat(terms, firsts)
+                transposed = np.append(firsts, len(order)), owners(bounds)[order], values[order]
+                product[columns[order[firsts]]] += _sparse_product(*transposed, projected)
         bounds = np.append(np.arange(0, product.size, _BAND_CELLS), product.size)
         yield pa.record_batch({"band": np.arange(len(bounds) - 1), "cells": to_blobs(product.ravel(), bounds)})
 
@@ -53,7 +66,8 @@ def right_singular_vectors(rows: DataFrame, width: int, rank: int, passes: int =
     """
     basis = np.random.default_rng(seed).standard_normal((width, min(rank + _OVERSAMPLING, width)))
     for _ in range(passes):
-        basis = np.linalg.qr(_gram_product(rows, basis))[0]
+        # Single precision is enough to turn the basis.
+        basis = np.linalg.qr(_gram_product(rows, basis.astype(np.float32)))[0]
     squares, turn = np.linalg.eigh(basis.T @ _gram_product(rows, basis))
     leading = np.flatnonzero(squares > 1e-10 * squares[-1])[::-1][:rank]
     return basis @ turn[:, leading]
