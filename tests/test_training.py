@@ -69,6 +69,13 @@ def test_fits_are_repeatable_and_convert_to_stored_trees(spark, made_up_data, le
     np.testing.assert_allclose(scores.stored, scores["first"], atol=1e-12)
 
 
+def test_a_larger_training_set_has_more_tasks_not_larger_ones(spark):
+    rows = spark.range(1_200_000).selectExpr("id", "int(id % 2) AS bp", "double(id % 7) AS x")
+    tasks = TrainingSet.of(rows, "id", ["x"]).rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 1_200_000 and max(sizes) < 105_000
+
+
 def test_a_bad_round_followed_by_gains_does_not_end_a_fit():
     assert stopping_round([0.5, 0.6, 0.4, 0.3]) is None
     assert stopping_round([0.5, *[0.6] * 9, 0.4, *[0.39995] * 12]) == 21

@@ -20,9 +20,10 @@ from underwright.sources.tables import materialize
 _SLICES_PER_TASK = 4
 
 # A table in fixed order has a few partitions as soon as they are worth a task, and more once those are full.
+# A forest keeps some numbers per row and tree, so a partition is full long before its rows alone would fill a task.
 _FEW_PARTITIONS = 8
 _MIN_PARTITION_ROWS = 2_000
-_MAX_PARTITION_ROWS = 1_000_000
+_MAX_PARTITION_ROWS = 100_000
 
 
 def window(groups: Sequence[str], order: str | None = None) -> str:
