@@ -76,6 +76,15 @@ def test_a_larger_training_set_has_more_tasks_not_larger_ones(spark):
     assert sum(sizes) == 1_200_000 and max(sizes) < 105_000
 
 
+def test_a_shallow_forest_is_the_same_without_a_cache_of_nodes(spark, made_up_data, monkeypatch):
+    rows = TrainingSet.of(read_table(spark, made_up_data, "model_rows"), "row_id")
+    walked = SMALL_FOREST.fit(rows)
+    monkeypatch.setattr(learners, "_WALKED_DEPTH", 0)
+    cached = SMALL_FOREST.fit(rows)
+    assert cached.model.getCacheNodeIds() and not walked.model.getCacheNodeIds()
+    assert walked.ensemble(spark) == cached.ensemble(spark)
+
+
 def test_a_bad_round_followed_by_gains_does_not_end_a_fit():
     assert stopping_round([0.5, 0.6, 0.4, 0.3]) is None
     assert stopping_round([0.5, *[0.6] * 9, 0.4, *[0.39995] * 12]) == 21
