@@ -11,7 +11,7 @@ from tests.comparison import pairwise_auc
 from tests.tables import add_file, columns
 from underwright.domain import INDICATOR_FEATURES, NUMERIC_FEATURES
 from underwright.errors import DataError
-from underwright.models import learners, search, selection
+from underwright.models import learners, search, selection, stacking
 from underwright.models.evaluation import learning_curve, stopping_round
 from underwright.models.learners import BoostedTrees, FittedModel, RandomForest, TrainingSet
 from underwright.models.search import Between
@@ -161,6 +161,23 @@ def test_the_stack_is_linear_in_its_base_scores(spark, made_up_data, tmp_path):
     assert set(scores.best_c) == {blend["inverse_penalty"]} and min(held_out_auc(scores), blend["cv_auc"]) > 0.8
 
 
+def test_fits_that_would_crowd_the_memory_take_turns(spark, made_up_data, monkeypatch):
+    rows = read_table(spark, made_up_data, "model_rows").selectExpr("*", "1 + row_id % 2 AS fold")
+    folded, events = TrainingSet.of(rows, "row_id"), []
+    assert folded.fits_at_once(10) == 10
+
+    class WatchedForest(RandomForest):
+        def fit(self, training):
+            events.append("begin")
+            model = super().fit(training)
+            events.append("end")
+            return model
+
+    monkeypatch.setattr(learners, "_CACHED_ROWS_PER_CORE", 1)
+    stacking.fit_stack(folded, {"forest_score": WatchedForest(2, 2)}, folds=2, inverse_penalties=[1.0])
+    assert events == ["begin", "end"] * 3
+
+
 def test_impurity_finds_the_telling_features(spark, made_up_data):
     importance = training.forest_feature_importance(spark, made_up_data, learner=SMALL_FOREST)
     ranked = importance.toPandas().set_index("feature")
