@@ -124,6 +124,18 @@ def test_a_blend_is_explained_against_another_background(spark, monkeypatch, tab
     np.testing.assert_allclose(contributions.sum(axis=1) + found[0].base_value, output(matrix[:12]), atol=1e-9)
 
 
+def test_the_steps_of_an_order_add_up_to_the_margins_of_its_hybrids():
+    model, matrix = random_model(4), random_rows(40)
+    orders = np.array(list(permutations(range(len(FEATURES)))))[:24]
+    partners, rows = matrix[: len(orders)], matrix[len(orders) :]
+    chunks = leaves_module.LeafChunks(list(leaves_module.leaves_of(model)), FEATURES)
+    margins = shapley_module._steps(chunks, rows.T, partners.T, orders).cumsum(axis=1)
+    for order, partner, found in zip(orders, partners, margins):
+        for size, own in enumerate(found):
+            hybrids = np.where(np.isin(np.arange(len(FEATURES)), order[:size]), rows, partner)
+            np.testing.assert_allclose(own, [walk(model, hybrid) for hybrid in hybrids.tolist()], atol=1e-12)
+
+
 def test_tiny_chunks_explain_like_one(spark, monkeypatch):
     model, rows = random_model(5), as_table(spark, random_rows(60))
 
