@@ -10,6 +10,7 @@ from tests.comparison import assert_rows, pairwise_auc
 from tests.tables import columns, read_arrow
 from underwright.domain import MODEL_FEATURES
 from underwright.errors import DataError
+from underwright.models import importance as importance_module
 from underwright.models import leaves as leaves_module
 from underwright.models import shapley as shapley_module
 from underwright.models import trees as trees_module
@@ -256,3 +257,11 @@ def test_drops_match_exact_aucs_under_any_batch_size(spark, small_data):
         aucs = [auc(with_column(matrix, position, matrix[own, position])) for own in donors]
         assert found[name].importance_mean == pytest.approx(found[name].baseline_auc - np.mean(aucs), abs=1e-4)
         assert found[name].importance_std == pytest.approx(np.std(aucs), abs=1e-4)
+
+
+def test_more_shuffles_take_more_tasks_not_larger_ones(spark):
+    numbered = spark.range(10).selectExpr("id", "1 AS bp", *(f"0D AS {name}" for name in FEATURES))
+    what_if = leaves_module.WhatIf(random_model(4), FEATURES)
+    for repeats in (40, 400):
+        donations = importance_module._donations(numbered, what_if, size=1_000_000, repeats=repeats, seed=1)
+        assert 1_000_000 * (repeats + 1) / donations.rdd.getNumPartitions() <= 2_000_000
